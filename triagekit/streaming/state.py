@@ -1,0 +1,102 @@
+"""The streamed ticket table: ticket columns plus the sequence numbers that make merges order-free.
+
+A stream may deliver a later request before an earlier one, replay a batch,
+or restart from its checkpoint. Keeping, per ticket, the seq of the change
+last applied (``last_request_seq``), the least request seq that created it
+(``first_request_seq``) and the seq of the review last applied
+(``last_review_seq``) makes each batch merge commutative and idempotent, so
+the table after any batching equals one merge of all arrivals.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from triagekit.operators.tickets import PREDICTION_FIELDS, REQUEST_FIELDS
+from triagekit.schemas import TICKET_COLUMNS
+from triagekit.sources.store import VersionedStore
+
+STATE_COLUMNS = ["last_request_seq", "first_request_seq", "last_review_seq"]
+
+
+def initial_state(tickets: DataFrame) -> DataFrame:
+    """The starting ticket table with empty bookkeeping columns."""
+    return tickets.select(*TICKET_COLUMNS, *[F.lit(None).cast("long").alias(c) for c in STATE_COLUMNS])
+
+
+def write_state(store: VersionedStore, state: DataFrame, batch_id: int | None, kind: str) -> None:
+    version = store.next_counter()
+    store.write_version(state.select(*TICKET_COLUMNS, *STATE_COLUMNS), version,
+                        meta={"batch_id": batch_id, "change": kind})
+
+
+def applied_batches(store: VersionedStore, kind: str) -> set[int]:
+    """Batch ids already committed by the stream ``kind`` (read from version metadata)."""
+    done = set()
+    for v in store.versions():
+        meta = store.meta(v)
+        if meta.get("change") == kind and meta.get("batch_id") is not None:
+            done.add(int(meta["batch_id"]))
+    return done
+
+
+def merge_requests(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply one batch of scored request changes (one row per ticket id).
+
+    ``changes``: ticket_id, the request and prediction fields, ``seq`` (greatest
+    in the batch), ``first_seq`` and ``first_submitted_at`` (least in the batch).
+    """
+    c = changes.select(
+        "ticket_id", F.lit(True).alias("_chg"),
+        *[F.col(x).alias(f"_n_{x}") for x in REQUEST_FIELDS + PREDICTION_FIELDS],
+        F.col("seq").alias("_n_seq"), F.col("first_seq").alias("_n_first"),
+        F.col("first_submitted_at").alias("_n_first_at"),
+    )
+    j = state.withColumn("_old", F.lit(True)).join(c, "ticket_id", "full_outer")
+    existed = F.col("_old").isNotNull()
+    changed = F.col("_chg").isNotNull()
+    newer = changed & (F.col("last_request_seq").isNull() | (F.col("_n_seq") > F.col("last_request_seq")))
+    created_by_stream = ~existed | F.col("first_request_seq").isNotNull()
+    earlier = changed & created_by_stream & (
+        ~existed | F.col("first_request_seq").isNull() | (F.col("_n_first") < F.col("first_request_seq")))
+    out = {}
+    for x in TICKET_COLUMNS:
+        if x in REQUEST_FIELDS + PREDICTION_FIELDS:
+            out[x] = F.when(newer, F.col(f"_n_{x}")).otherwise(F.col(x))
+        elif x == "source":
+            out[x] = F.when(existed, F.col(x)).otherwise(F.lit("Production"))
+        elif x == "created_at":
+            out[x] = F.when(earlier, F.col("_n_first_at")).otherwise(F.col(x))
+        elif x == "used_for_training":
+            out[x] = F.when(existed, F.col(x)).otherwise(F.lit(False))
+        else:
+            out[x] = F.col(x)
+    out["last_request_seq"] = F.when(newer, F.col("_n_seq")).otherwise(F.col("last_request_seq"))
+    out["first_request_seq"] = F.when(earlier, F.col("_n_first")).otherwise(F.col("first_request_seq"))
+    out["last_review_seq"] = F.col("last_review_seq")
+    return j.select(*[v.alias(k) for k, v in out.items()])
+
+
+def merge_reviews(state: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Apply one batch of valid reviews (one row per known ticket id, greatest seq)."""
+    r = reviews.select("ticket_id", F.lit(True).alias("_hit"), F.col("confirmed_category").alias("_c"),
+                       F.col("reviewed_at").alias("_r"), F.col("seq").alias("_s"))
+    j = state.join(r, "ticket_id", "left")
+    newer = F.col("_hit").isNotNull() & (F.col("last_review_seq").isNull() | (F.col("_s") > F.col("last_review_seq")))
+    cols = []
+    for x in TICKET_COLUMNS + STATE_COLUMNS:
+        if x == "confirmed_category":
+            cols.append(F.when(newer, F.col("_c")).otherwise(F.col(x)).alias(x))
+        elif x == "reviewed_at":
+            cols.append(F.when(newer, F.col("_r")).otherwise(F.col(x)).alias(x))
+        elif x == "last_review_seq":
+            cols.append(F.when(newer, F.col("_s")).otherwise(F.col(x)).alias(x))
+        else:
+            cols.append(F.col(x))
+    return j.select(*cols)
+
+
+def tickets_of(state: DataFrame) -> DataFrame:
+    return state.select(*TICKET_COLUMNS)
+
