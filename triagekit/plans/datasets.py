@@ -167,3 +167,59 @@ def dataset_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = dataset_store(spark, run_root(spark, "dataset_publish"))
     publish_dataset(store, combined_dataset(spark, tables_dir))
     return read_dataset(store)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+CLASSIFIER_TEXT_SQL = """
+SELECT ticket_id, category, coalesce(subcategory, '') || ' ' || coalesce(description, '') AS text
+FROM labelled_tickets
+"""
+
+# Unicode White_Space characters, for stripping.
+_WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace(coalesce({c}, ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+STRIP_FIELDS_SQL = f"""
+SELECT {_strip_sql('ticket_id')} AS ticket_id, {_strip_sql('category')} AS category,
+       {_strip_sql('subcategory')} AS subcategory, {_strip_sql('priority')} AS priority,
+       {_strip_sql('description')} AS description, {_strip_sql('source')} AS source
+FROM labelled_tickets
+"""
+
+CHECK_CATEGORY_SQL = f"""
+WITH s AS ({STRIP_FIELDS_SQL})
+SELECT 'error' AS severity, 'category' AS rule, 'Category' AS "column", ticket_id, category AS value
+FROM s WHERE category NOT IN ('Hardware', 'Software', 'Access', 'Network', 'Security')
+"""
+
+CHECK_PRIORITY_SQL = f"""
+WITH s AS ({STRIP_FIELDS_SQL})
+SELECT 'error' AS severity, 'priority' AS rule, 'Priority' AS "column", ticket_id, priority AS value
+FROM s WHERE priority <> '' AND priority NOT IN ('Low', 'Medium', 'High', 'Critical')
+"""
+
+CHECK_SOURCE_SQL = f"""
+WITH s AS ({STRIP_FIELDS_SQL})
+SELECT 'error' AS severity, 'source' AS rule, 'Source' AS "column", ticket_id, source AS value
+FROM s WHERE source NOT IN ('Public', 'Synthetic', 'Production')
+"""
+
+CHECK_REQUIRED_SQL = f"""
+WITH s AS ({STRIP_FIELDS_SQL})
+SELECT 'error' AS severity, 'required' AS rule, c AS "column", ticket_id, 'empty' AS value
+FROM (SELECT ticket_id, unnest([CASE WHEN ticket_id = '' THEN 'Ticket ID' END,
+                                CASE WHEN category = '' THEN 'Category' END,
+                                CASE WHEN description = '' THEN 'Description' END,
+                                CASE WHEN source = '' THEN 'Source' END]) AS c FROM s)
+WHERE c IS NOT NULL
+"""
+
+CHECK_DUPLICATE_IDS_SQL = f"""
+WITH s AS ({STRIP_FIELDS_SQL})
+SELECT 'error' AS severity, 'duplicate_id' AS rule, 'Ticket ID' AS "column", ticket_id, ticket_id AS value
+FROM (SELECT ticket_id, count(*) OVER (PARTITION BY ticket_id) AS n FROM s) WHERE n > 1
+"""

@@ -100,3 +100,9 @@ def index_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chunk_metadata(index: DataFrame) -> DataFrame:
     return index.select(*CHUNK_COLUMNS)
 
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+INDEX_SUMMARY_SQL = """
+SELECT count(*) AS chunks, CAST(max(len(embedding)) AS INTEGER) AS dimension FROM kb_chunks
+"""

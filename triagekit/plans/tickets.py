@@ -98,3 +98,97 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests set aside by validation, with their reason."""
     v = ops.validate_requests(table(spark, tables_dir, "ticket_requests"))
     return v.where(F.col("reject_reason").isNotNull())
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+REQUEST_VALIDATE_SQL = """
+SELECT seq, any_value(ticket_id) AS ticket_id,
+       any_value(CASE WHEN ticket_id IS NULL THEN 'missing_ticket_id'
+                      WHEN subcategory IS NULL THEN 'missing_subcategory'
+                      WHEN priority IS NULL OR priority NOT IN ('Low', 'Medium', 'High', 'Critical')
+                           THEN 'invalid_priority' END) AS reject_reason
+FROM ticket_requests GROUP BY seq
+"""
+
+REVIEW_VALIDATE_SQL = """
+SELECT seq, any_value(ticket_id) AS ticket_id, any_value(confirmed_category) AS confirmed_category,
+       any_value(CASE WHEN confirmed_category IS NULL
+                        OR confirmed_category NOT IN ('Hardware', 'Software', 'Access', 'Network', 'Security')
+                      THEN 'invalid_category' END) AS reject_reason
+FROM ticket_reviews GROUP BY seq
+"""
+
+LATEST_REQUESTS_SQL = """
+WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS k FROM ticket_requests) WHERE k = 1
+    AND ticket_id IS NOT NULL AND subcategory IS NOT NULL
+    AND priority IN ('Low', 'Medium', 'High', 'Critical')
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY seq DESC) AS last_rank,
+         first_value(submitted_at) OVER (PARTITION BY ticket_id ORDER BY seq) AS first_submitted_at,
+         count(*) OVER (PARTITION BY ticket_id) AS requests
+  FROM v
+)
+SELECT ticket_id, subcategory, priority, description, submitted_at, seq, first_submitted_at, requests
+FROM r WHERE last_rank = 1
+"""
+
+TICKET_REVIEW_SQL = """
+WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS k FROM ticket_reviews) WHERE k = 1
+    AND confirmed_category IN ('Hardware', 'Software', 'Access', 'Network', 'Security')
+), last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY seq DESC) AS r FROM v) WHERE r = 1
+)
+SELECT t.ticket_id, t.subcategory, t.priority, t.description, t.predicted_category, t.predicted_confidence,
+       CASE WHEN l.ticket_id IS NULL THEN t.confirmed_category ELSE l.confirmed_category END AS confirmed_category,
+       t.source, t.created_at,
+       CASE WHEN l.ticket_id IS NULL THEN t.reviewed_at ELSE l.reviewed_at END AS reviewed_at,
+       t.used_for_training
+FROM tickets t LEFT JOIN last l ON t.ticket_id = l.ticket_id
+"""
+
+REVIEW_UNMATCHED_SQL = """
+SELECT ticket_id, confirmed_category, reviewed_at, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY seq) AS k FROM ticket_reviews) r
+WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM tickets t WHERE t.ticket_id = r.ticket_id)
+"""
+
+TICKET_LOOKUP_SQL = """
+SELECT i.ticket_id, t.ticket_id IS NOT NULL AS found, t.subcategory, t.priority, t.description,
+       t.predicted_category, t.predicted_confidence, t.confirmed_category, t.source, t.created_at,
+       t.reviewed_at, t.used_for_training
+FROM (SELECT DISTINCT ticket_id FROM ticket_reviews) i LEFT JOIN tickets t ON t.ticket_id = i.ticket_id
+"""
+
+TICKET_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC, ticket_id) AS position, * FROM tickets
+"""
+
+SCORE_PERCENT_SQL = """
+SELECT ticket_id,
+       coalesce(CAST(round(CAST(printf('%.15g', predicted_confidence * 100) AS DECIMAL(38, 18)), 2)
+                     AS DECIMAL(38, 2))::VARCHAR || '%', 'Not available') AS display
+FROM tickets
+"""
+
+CLEAN_CATEGORY_SQL = """
+SELECT ticket_id,
+       CASE WHEN predicted_category IS NULL OR predicted_category = '' THEN 'Not available'
+            ELSE regexp_replace(predicted_category, '^\\[''(.*)''\\]$', '\\1', 's') END AS predicted_display,
+       CASE WHEN confirmed_category IS NULL OR confirmed_category = '' THEN 'Not available'
+            ELSE regexp_replace(confirmed_category, '^\\[''(.*)''\\]$', '\\1', 's') END AS confirmed_display
+FROM tickets
+"""
+
+REVIEW_VIEW_SQL = """
+SELECT ticket_id,
+       CASE WHEN reviewed_at IS NOT NULL THEN 'Reviewed' ELSE 'Pending Review' END AS status,
+       coalesce(confirmed_category, predicted_category) AS proposed_category,
+       coalesce(confirmed_category,
+                CASE WHEN reviewed_at IS NULL THEN 'Not corrected' ELSE 'Not available' END) AS confirmed_display,
+       coalesce(CAST(round(CAST(printf('%.15g', predicted_confidence * 100) AS DECIMAL(38, 18)), 2)
+                     AS DECIMAL(38, 2))::VARCHAR || '%', 'Not available') AS confidence_display,
+       coalesce(strftime(timezone('UTC', reviewed_at), '%Y-%m-%dT%H:%M:%S.%fZ'), 'Not available') AS reviewed_display
+FROM tickets
+"""

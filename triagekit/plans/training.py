@@ -121,3 +121,76 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         .checkpoint(eager=True)
     _, report = fit_and_report(keyed.where(F.col("split") == "train"), keyed.where(F.col("split") == "test"))
     return report
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# Terms: lower-cased runs of 2+ letters/digits/underscores, then adjacent pairs.
+_TERMS_OF = """
+  list_concat(tk, list_transform(range(len(tk) - 1), lambda i: tk[i + 1] || ' ' || tk[i + 2]))
+"""
+
+TEXT_NGRAMS_SQL = f"""
+SELECT ticket_id, {_TERMS_OF} AS terms
+FROM (SELECT ticket_id,
+             regexp_extract_all(lower(coalesce(subcategory, '') || ' ' || coalesce(description, '')),
+                                '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tk
+      FROM tickets)
+"""
+
+VOCABULARY_FIT_SQL = f"""
+WITH d AS (
+  SELECT row_number() OVER () AS doc,
+         regexp_extract_all(lower(coalesce(subcategory, '') || ' ' || coalesce(description, '')),
+                            '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tk
+  FROM labelled_tickets
+), n AS (SELECT count(*) AS n FROM d),
+t AS (SELECT DISTINCT doc, unnest({_TERMS_OF}) AS term FROM d),
+df AS (SELECT term, count(*) AS df FROM t GROUP BY term),
+kept AS (SELECT term, df FROM df, n WHERE df >= 2 AND df * 10 <= 9 * n)
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS index, df,
+       ln((1 + n) / (1 + df)) + 1 AS idf
+FROM kept, n
+"""
+
+_PRODUCTION = """
+mv AS (SELECT max(model_version) AS v FROM model_weights),
+w AS (SELECT term, idf, category, coefficient FROM model_weights, mv WHERE model_version = mv.v),
+vocab AS (SELECT term, max(idf) AS idf FROM w WHERE term IS NOT NULL GROUP BY term)
+"""
+
+PRODUCTION_VOCABULARY_SQL = f"""
+WITH {_PRODUCTION}
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS index, idf FROM vocab
+"""
+
+_TICKET_WEIGHTS = f"""
+d AS (SELECT ticket_id,
+             regexp_extract_all(lower(coalesce(subcategory, '') || ' ' || coalesce(description, '')),
+                                '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tk
+      FROM tickets),
+t AS (SELECT ticket_id, unnest({_TERMS_OF}) AS term FROM d),
+tf AS (SELECT ticket_id, term, count(*) AS tf FROM t GROUP BY ALL),
+raw AS (SELECT ticket_id, tf.term, (1 + ln(tf)) * idf AS raw FROM tf JOIN vocab USING (term)),
+wt AS (SELECT ticket_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY ticket_id)) AS weight FROM raw)
+"""
+
+TFIDF_TRANSFORM_SQL = f"""
+WITH {_PRODUCTION}, {_TICKET_WEIGHTS}
+SELECT ticket_id, term, weight FROM wt
+"""
+
+CLASSIFIER_PREDICT_SQL = f"""
+WITH {_PRODUCTION}, {_TICKET_WEIGHTS},
+cats AS (SELECT DISTINCT category FROM w),
+b AS (SELECT category, coefficient AS b FROM w WHERE term IS NULL),
+dot AS (SELECT wt.ticket_id, w.category, sum(wt.weight * w.coefficient) AS s
+        FROM wt JOIN w ON w.term = wt.term GROUP BY ALL),
+s AS (SELECT tk.ticket_id, c.category, coalesce(b.b, 0) + coalesce(dot.s, 0) AS s
+      FROM tickets tk CROSS JOIN cats c
+      LEFT JOIN b ON b.category = c.category
+      LEFT JOIN dot ON dot.ticket_id = tk.ticket_id AND dot.category = c.category),
+e AS (SELECT ticket_id, category, exp(s - max(s) OVER (PARTITION BY ticket_id)) AS e FROM s),
+p AS (SELECT ticket_id, category, e / sum(e) OVER (PARTITION BY ticket_id) AS p FROM e),
+r AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY p DESC, category) AS r FROM p)
+SELECT ticket_id, category AS predicted_category, p AS predicted_confidence FROM r WHERE r = 1
+"""
