@@ -14,6 +14,7 @@ from triagekit.functions.text import clean_category as clean_category_expr
 from triagekit.functions.text import score_percent as score_percent_expr
 from triagekit.operators import classifier, tickets as ops
 from triagekit.plans.common import commit_tickets, run_root, table, ticket_store
+from triagekit.plans.training import predict_sql
 
 
 def request_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,3 +193,24 @@ SELECT ticket_id,
        coalesce(strftime(timezone('UTC', reviewed_at), '%Y-%m-%dT%H:%M:%S.%fZ'), 'Not available') AS reviewed_display
 FROM tickets
 """
+
+TICKET_UPSERT_SQL = f"""
+WITH latest AS ({LATEST_REQUESTS_SQL}),
+{predict_sql("latest", "ticket_id")}
+SELECT coalesce(t.ticket_id, l.ticket_id) AS ticket_id,
+       CASE WHEN l.ticket_id IS NULL THEN t.subcategory ELSE l.subcategory END AS subcategory,
+       CASE WHEN l.ticket_id IS NULL THEN t.priority ELSE l.priority END AS priority,
+       CASE WHEN l.ticket_id IS NULL THEN t.description ELSE l.description END AS description,
+       CASE WHEN l.ticket_id IS NULL THEN t.predicted_category ELSE pred.predicted_category END
+         AS predicted_category,
+       CASE WHEN l.ticket_id IS NULL THEN t.predicted_confidence ELSE pred.predicted_confidence END
+         AS predicted_confidence,
+       t.confirmed_category,
+       CASE WHEN t.ticket_id IS NULL THEN 'Production' ELSE t.source END AS source,
+       CASE WHEN t.ticket_id IS NULL THEN l.first_submitted_at ELSE t.created_at END AS created_at,
+       t.reviewed_at,
+       CASE WHEN t.ticket_id IS NULL THEN false ELSE t.used_for_training END AS used_for_training
+FROM tickets t
+FULL OUTER JOIN latest l ON t.ticket_id = l.ticket_id
+LEFT JOIN pred ON pred.k = l.ticket_id
+"""

@@ -163,34 +163,44 @@ WITH {_PRODUCTION}
 SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS index, idf FROM vocab
 """
 
-_TICKET_WEIGHTS = f"""
-d AS (SELECT ticket_id,
+def _weights_sql(source: str, key: str) -> str:
+    """CTEs ``d``, ``t``, ``tf``, ``raw``, ``wt``: TF-IDF weights of ``source`` rows keyed by ``key``."""
+    return f"""
+d AS (SELECT {key} AS k,
              regexp_extract_all(lower(coalesce(subcategory, '') || ' ' || coalesce(description, '')),
                                 '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tk
-      FROM tickets),
-t AS (SELECT ticket_id, unnest({_TERMS_OF}) AS term FROM d),
-tf AS (SELECT ticket_id, term, count(*) AS tf FROM t GROUP BY ALL),
-raw AS (SELECT ticket_id, tf.term, (1 + ln(tf)) * idf AS raw FROM tf JOIN vocab USING (term)),
-wt AS (SELECT ticket_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY ticket_id)) AS weight FROM raw)
+      FROM {source}),
+t AS (SELECT k, unnest({_TERMS_OF}) AS term FROM d),
+tf AS (SELECT k, term, count(*) AS tf FROM t GROUP BY ALL),
+raw AS (SELECT k, tf.term, (1 + ln(tf)) * idf AS raw FROM tf JOIN vocab USING (term)),
+wt AS (SELECT k, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY k)) AS weight FROM raw)
 """
 
-TFIDF_TRANSFORM_SQL = f"""
-WITH {_PRODUCTION}, {_TICKET_WEIGHTS}
-SELECT ticket_id, term, weight FROM wt
-"""
 
-CLASSIFIER_PREDICT_SQL = f"""
-WITH {_PRODUCTION}, {_TICKET_WEIGHTS},
+def predict_sql(source: str, key: str) -> str:
+    """CTEs ending in ``pred(k, predicted_category, predicted_confidence)`` for ``source`` rows."""
+    return f"""{_PRODUCTION}, {_weights_sql(source, key)},
 cats AS (SELECT DISTINCT category FROM w),
 b AS (SELECT category, coefficient AS b FROM w WHERE term IS NULL),
-dot AS (SELECT wt.ticket_id, w.category, sum(wt.weight * w.coefficient) AS s
+dot AS (SELECT wt.k, w.category, sum(wt.weight * w.coefficient) AS s
         FROM wt JOIN w ON w.term = wt.term GROUP BY ALL),
-s AS (SELECT tk.ticket_id, c.category, coalesce(b.b, 0) + coalesce(dot.s, 0) AS s
-      FROM tickets tk CROSS JOIN cats c
+s AS (SELECT src.{key} AS k, c.category, coalesce(b.b, 0) + coalesce(dot.s, 0) AS s
+      FROM {source} src CROSS JOIN cats c
       LEFT JOIN b ON b.category = c.category
-      LEFT JOIN dot ON dot.ticket_id = tk.ticket_id AND dot.category = c.category),
-e AS (SELECT ticket_id, category, exp(s - max(s) OVER (PARTITION BY ticket_id)) AS e FROM s),
-p AS (SELECT ticket_id, category, e / sum(e) OVER (PARTITION BY ticket_id) AS p FROM e),
-r AS (SELECT *, row_number() OVER (PARTITION BY ticket_id ORDER BY p DESC, category) AS r FROM p)
-SELECT ticket_id, category AS predicted_category, p AS predicted_confidence FROM r WHERE r = 1
+      LEFT JOIN dot ON dot.k = src.{key} AND dot.category = c.category),
+e AS (SELECT k, category, exp(s - max(s) OVER (PARTITION BY k)) AS e FROM s),
+p AS (SELECT k, category, e / sum(e) OVER (PARTITION BY k) AS p FROM e),
+r AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY p DESC, category) AS r FROM p),
+pred AS (SELECT k, category AS predicted_category, p AS predicted_confidence FROM r WHERE r = 1)
+"""
+
+
+TFIDF_TRANSFORM_SQL = f"""
+WITH {_PRODUCTION}, {_weights_sql("tickets", "ticket_id")}
+SELECT k AS ticket_id, term, weight FROM wt
+"""
+
+CLASSIFIER_PREDICT_SQL = f"""
+WITH {predict_sql("tickets", "ticket_id")}
+SELECT k AS ticket_id, predicted_category, predicted_confidence FROM pred
 """
