@@ -9,6 +9,7 @@ without a Python worker. Fitting uses MLlib's distributed L-BFGS.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,14 +130,21 @@ def _sparse_vector(size: int) -> Column:
     return F.from_json(payload, T.StructType([T.StructField("v", VectorUDT())]))["v"]
 
 
+# Training rows per partition: enough work per task to outweigh the per-iteration
+# coefficient broadcast and gradient merge, while large inputs still spread out.
+ROWS_PER_TRAINING_PARTITION = 4096
+
+
 def fit(train: DataFrame, key: str, text_col: str, label_col: str, *, min_df: int = 2,
         max_df: float = 0.9, max_features: int | None = None, C: float = 1.0,
-        max_iter: int = 1000, tol: float = 1e-6) -> TextModel:
+        max_iter: int = 1000, tol: float = 1e-4) -> TextModel:
     """Fit vocabulary and an L2 logistic regression (``C`` as in the primal objective).
 
     ``C * sum(loss) + 0.5 * ||W||^2`` is minimised via MLlib with
     ``regParam = 1 / (C * n)`` and no feature standardisation; classes are
     sorted names; two classes use the binomial family, more the multinomial.
+    ``tol`` is the stopping tolerance of L-BFGS (1e-4, the usual default of
+    single-machine solvers for this objective).
     """
     vocab = vocabulary_fit(train, text_col, min_df=min_df, max_df=max_df, max_features=max_features)
     size = vocab.count()
@@ -151,6 +159,9 @@ def fit(train: DataFrame, key: str, text_col: str, label_col: str, *, min_df: in
         (F.array_position(cats, F.col(label_col)) - 1).cast("double").alias("label"),
     )
     n = train.count()
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    data = data.repartition(parts)
     lr = LogisticRegression(
         family="binomial" if len(categories) == 2 else "multinomial",
         regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
