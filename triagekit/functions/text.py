@@ -55,9 +55,9 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(col_(text)), F.lit(TOKEN), 0)
 
 
-def ngram_terms(text: Column | str) -> Column:
-    """Unigrams in text order, then adjacent-token bigrams joined by one space."""
-    toks = tokens(text)
+def ngrams_of(toks: Column | str) -> Column:
+    """Tokens in order, then adjacent-token bigrams joined by one space."""
+    toks = col_(toks)
     bigrams = F.filter(
         F.zip_with(toks, F.slice(toks, 2, F.size(toks)), lambda a, b: F.concat(a, F.lit(" "), b)),
         lambda x: x.isNotNull(),
@@ -65,6 +65,15 @@ def ngram_terms(text: Column | str) -> Column:
     return F.concat(toks, bigrams)
 
 
+def ngram_terms(text: Column | str) -> Column:
+    """Unigrams in text order, then adjacent-token bigrams joined by one space.
+
+    For large inputs prefer projecting :func:`tokens` once and applying
+    :func:`ngrams_of` to it, so the tokenizer runs once per text.
+    """
+    return ngrams_of(tokens(text))
+
+
 def slugify(c: Column | str) -> Column:
     """Lower-case, every character outside a-z0-9 becomes '_', outer '_' stripped."""
     return F.btrim(F.regexp_replace(F.lower(col_(c)), F.lit("[^a-z0-9]"), F.lit("_")), F.lit("_"))

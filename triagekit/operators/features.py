@@ -13,13 +13,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triagekit.functions.text import classifier_text, ngram_terms
+from triagekit.functions.text import classifier_text, ngrams_of, tokens
 from triagekit.operators.common import checked_broadcast, require_rows, with_position
 
 
 def text_ngrams(df: DataFrame, key: str = "ticket_id") -> DataFrame:
     """``(key, terms)``: unigrams in text order, then bigrams, of the classifier text."""
-    return df.select(key, ngram_terms(classifier_text()).alias("terms"))
+    return df.select(key, tokens(classifier_text()).alias("_tok")).select(key, ngrams_of("_tok").alias("terms"))
 
 
 def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max_df: float = 0.9,
@@ -31,7 +31,8 @@ def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max
     ``max_features`` only the terms of greatest df are kept (ties by term).
     """
     n = docs.count()
-    per_doc = docs.select(F.explode(F.array_distinct(ngram_terms(F.col(text_col)))).alias("term"))
+    toks = docs.select(tokens(F.col(text_col)).alias("_tok"))
+    per_doc = toks.select(F.explode(F.array_distinct(ngrams_of("_tok"))).alias("term"))
     dfs = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     upper = F.lit(Decimal(str(max_df))) * F.lit(n)
     kept = dfs.where((F.col("df") >= F.lit(min_df)) & (F.col("df") <= upper))
@@ -47,8 +48,10 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     """``(key, term, tf)`` per document; with ``keep_empty`` a document without terms keeps a null term."""
     text = F.col(text_col) if text_col else classifier_text()
     part = docs.select(key, text.alias("_text")).repartition(key)
+    # Tokenize once per document; the n-grams reuse the projected tokens.
+    toks = part.select(key, tokens(F.col("_text")).alias("_tok"))
     explode = F.explode_outer if keep_empty else F.explode
-    terms = part.select(key, explode(ngram_terms(F.col("_text"))).alias("term"))
+    terms = toks.select(key, explode(ngrams_of("_tok")).alias("term"))
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -56,23 +59,25 @@ def raw_weight(tf: str = "tf", idf: str = "idf"):
     return (F.lit(1.0) + F.log(F.col(tf))) * F.col(idf)
 
 
+def _known_weights(docs: DataFrame, vocab: DataFrame, key: str, text_col: str | None) -> DataFrame:
+    """``(key, term, <vocab columns>, weight)`` for known terms, normalised per document."""
+    tf = term_counts(docs, key, text_col)
+    known = tf.join(checked_broadcast(vocab), "term").withColumn("_raw", raw_weight())
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
+    return known.withColumn("weight", F.col("_raw") / norm)
+
+
 def tfidf_transform(docs: DataFrame, vocab: DataFrame, key: str, text_col: str | None = None) -> DataFrame:
     """``(key, term, weight)`` for known terms: ``(1 + ln tf) * idf``, L2-normalised per document.
 
     Unknown terms are ignored; a document without known terms gives no row.
     """
-    tf = term_counts(docs, key, text_col)
-    voc = checked_broadcast(vocab.select("term", "idf"))
-    known = tf.join(voc, "term").withColumn("_raw", raw_weight())
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(key)))
-    return known.select(key, "term", (F.col("_raw") / norm).alias("weight"))
+    return _known_weights(docs, vocab.select("term", "idf"), key, text_col).select(key, "term", "weight")
 
 
 def indexed_features(docs: DataFrame, vocab: DataFrame, key: str, text_col: str | None = None) -> DataFrame:
     """``(key, indices, values)``: sorted sparse TF-IDF coordinates per document."""
-    weights = tfidf_transform(docs, vocab, key, text_col)
-    voc = checked_broadcast(vocab.select("term", "index"))
-    coords = weights.join(voc, "term")
+    coords = _known_weights(docs, vocab.select("term", "idf", "index"), key, text_col)
     grouped = coords.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("index", "weight"))).alias("_c"))
     return grouped.select(
         key,
