@@ -10,14 +10,28 @@ from pyspark.sql import functions as F
 
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
-from triagekit.plans.common import ticket_store
 from triagekit.plans.tickets import scored_changes
 from triagekit.schemas import TICKET_COLUMNS
 from triagekit.streaming import analyze_stream, review_stream
+from triagekit.streaming.state import seed_store, stream_store
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.select(*TICKET_COLUMNS).collect())
+    """Rows with doubles at 9 decimals: per-document sums may add up in another order."""
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                  for r in df.select(*TICKET_COLUMNS).collect())
+
+
+def _diff(a, b):
+    """Fields that differ per ticket id, for a readable failure."""
+    ga, gb = {r[0]: r for r in a}, {r[0]: r for r in b}
+    out = []
+    for k in sorted(set(ga) | set(gb)):
+        x, y = ga.get(k), gb.get(k)
+        if x != y:
+            out.append((k, None if x is None or y is None else
+                        [(c, u, v) for c, u, v in zip(TICKET_COLUMNS, x, y) if u != v]))
+    return out[:3]
 
 
 def _split_files(src: str, dest: str, parts: int, order: list[int], replay: bool) -> list[str]:
@@ -47,8 +61,8 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
     incoming = f"{scratch}/incoming"
     # Later seqs (odd residues) arrive before earlier ones; one file replays rows.
     _split_files(f"{sf001}/ticket_requests.parquet", incoming, 4, [3, 1, 2, 0], replay=True)
-    store = ticket_store(spark, f"{scratch}/store")
-    analyze_stream.seed_store(store, tickets)
+    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
+    seed_store(store, tickets)
     checkpoint, rejects = f"{scratch}/ckpt", f"{scratch}/rejects"
 
     # First run sees only the first two files, then stops.
@@ -68,7 +82,8 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
     q = analyze_stream.start(analyze_stream.request_stream(spark, incoming, max_files_per_trigger=1),
                              model, store, checkpoint, rejects)
     q.awaitTermination()
-    assert _rows(store.read()) == expected
+    got = _rows(store.read())
+    assert got == expected, _diff(got, expected)
 
     # Every batch left one version tagged with its id; rejected requests were kept with a reason.
     batches = sorted(store.meta(v)["batch_id"] for v in store.versions() if store.meta(v).get("batch_id") is not None)
@@ -83,13 +98,15 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
 def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
     model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
-    store = ticket_store(spark, f"{scratch}/store")
-    analyze_stream.seed_store(store, tickets)
+    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
+    seed_store(store, tickets)
     batch = spark.read.parquet(f"{sf001}/ticket_requests.parquet")
     run = analyze_stream.process_batch(store, model, f"{scratch}/rejects")
     run(batch, 0)
     first = _rows(store.read())
+    versions = store.versions()
     run(batch, 0)  # same batch id: skipped
+    assert store.versions() == versions
     run(batch, 1)  # same rows under a new id: the seq-aware merge changes nothing
     assert _rows(store.read()) == first
 
@@ -100,10 +117,8 @@ def test_review_stream_equals_batch_review(spark, sf001, scratch):
     expected = _rows(tops.apply_reviews(tickets, tops.valid_only(tops.validate_reviews(reviews))))
     incoming = f"{scratch}/reviews"
     _split_files(f"{sf001}/ticket_reviews.parquet", incoming, 4, [2, 0, 3, 1], replay=True)
-    store = ticket_store(spark, f"{scratch}/store")
-    from triagekit.streaming.state import initial_state, write_state
-
-    write_state(store, initial_state(tickets), None, "initial")
+    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
+    seed_store(store, tickets)
     q = review_stream.start(review_stream.review_stream_source(spark, incoming, max_files_per_trigger=2),
                             store, f"{scratch}/ckpt", f"{scratch}/rejects")
     q.awaitTermination()

@@ -1,0 +1,87 @@
+"""A keyed table stored as hash buckets, where each version rewrites only the buckets it changes.
+
+A micro-batch of changes touches few ticket ids, so rewriting the whole ticket
+table per batch would cost O(table) every few seconds. Here rows live in
+``num_buckets`` folders by ``pmod(xxhash64(key), num_buckets)``. A new version
+writes fresh folders only for the buckets its changes touch and lists, in its
+manifest, the previous version's folders for all other buckets. Versions stay
+immutable, the pointer still moves last, and reading a version reads exactly
+the folders of its manifest.
+
+Layout::
+
+    <root>/data/<version>/bucket=<b>/     rows of bucket b written by that version
+    <root>/versions/<version>/meta.json   manifest {"buckets": {b: folder}, ...}
+    <root>/_pointer/<counter>             current version id
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from triagekit.sources.store import VersionedStore
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: Column, num_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(num_buckets)).cast("int")
+
+
+class BucketedStore(VersionedStore):
+    """Versioned keyed table that rewrites only touched buckets per version."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, num_buckets: int = 64):
+        super().__init__(spark, root, schema=schema)
+        self.key = key
+        self.num_buckets = num_buckets
+
+    def bucket_dir(self, version: str, b: int) -> str:
+        return f"{self.root}/data/{version}/{BUCKET}={b}"
+
+    def manifest(self, version: str | None = None) -> dict[int, str]:
+        version = version or self.current_version()
+        if version is None:
+            return {}
+        return {int(b): p for b, p in self.meta(version).get("buckets", {}).items()}
+
+    def read(self, version: str | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """Rows of a version, optionally only of some buckets (other folders are not read)."""
+        folders = self.manifest(version)
+        paths = [p for b, p in sorted(folders.items()) if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, keys: DataFrame) -> set[int]:
+        """Bucket ids of the distinct keys in ``keys`` (at most ``num_buckets`` values reach the driver)."""
+        rows = keys.select(bucket_of(F.col(self.key), self.num_buckets).alias("b")).distinct().collect()
+        return {r["b"] for r in rows}
+
+    def write_buckets(self, rows: DataFrame, buckets: set[int], meta: dict | None = None) -> str:
+        """Write ``rows`` (all rows of ``buckets``) as the next version; other buckets carry over."""
+        version = self.next_counter()
+        previous = self.manifest()
+        out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(F.col(self.key), self.num_buckets))
+        if buckets:
+            out.repartition(max(1, len(buckets)), BUCKET).write.mode("errorifexists") \
+                .partitionBy(BUCKET).parquet(f"{self.root}/data/{version}")
+        folders = dict(previous)
+        for b in buckets:
+            path = self.bucket_dir(version, b)
+            if self.files.exists(path):
+                folders[b] = path
+            else:
+                folders.pop(b, None)  # every row of that bucket is gone
+        manifest = {**(meta or {}), "buckets": {str(b): p for b, p in sorted(folders.items())}}
+        self.files.write_text(f"{self.version_path(version)}/meta.json", json.dumps(manifest, sort_keys=True))
+        self._move_pointer(version)
+        return version
+
+    def write_all(self, rows: DataFrame, meta: dict | None = None) -> str:
+        """Write a full table as the next version (every bucket)."""
+        return self.write_buckets(rows, set(range(self.num_buckets)), meta)

@@ -3,24 +3,27 @@
 Each micro-batch (``foreachBatch``) validates its requests, writes the
 rejected ones with their reason, scores the latest request per ticket id with
 the model fixed at start-up, and writes the next ticket-table version tagged
-with the batch id. The query's checkpoint records which input was consumed; a
-batch already committed (found by its id in the version metadata) is skipped
-on replay, and the seq-aware merge makes re-applying one harmless anyway.
+with the batch id. Only the hash buckets holding the batch's ticket ids are
+read and rewritten, so a batch costs in proportion to its own size, not the
+table's. The query's checkpoint records which input was consumed; a batch
+already committed (its id is in the current version's metadata) is skipped on
+replay, and the seq-aware merge makes re-applying one harmless anyway.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
-from triagekit.plans.common import run_root, table, ticket_store
+from triagekit.plans.common import run_root, table
 from triagekit.schemas import TICKET_REQUESTS
-from triagekit.sources.store import VersionedStore
+from triagekit.sources.bucketed import BucketedStore
 from triagekit.streaming.state import (
-    applied_batches, initial_state, merge_requests, tickets_of, write_state,
+    commit_batch, last_batch, merge_requests, seed_store, stream_store, tickets_of,
 )
 
 KIND = "analyze_stream"
@@ -40,18 +43,23 @@ def batch_changes(batch: DataFrame, model: classifier.TextModel) -> tuple[DataFr
     return rejected, latest.join(preds, "ticket_id")
 
 
-def process_batch(store: VersionedStore, model: classifier.TextModel, rejects_root: str):
+def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in applied_batches(store, KIND):
+        if batch_id <= last_batch(store, KIND):
             return
         rejected, changes = batch_changes(batch, model)
         rejected.write.mode("overwrite").parquet(f"{rejects_root}/batch_id={batch_id}")
-        state = store.read()
-        write_state(store, merge_requests(state, changes), batch_id, KIND)
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            buckets = store.touched(changes)
+            state = store.read(buckets=buckets)
+            commit_batch(store, merge_requests(state, changes), buckets, KIND, batch_id)
+        finally:
+            changes.unpersist()
     return run
 
 
-def start(requests: DataFrame, model: classifier.TextModel, store: VersionedStore, checkpoint: str,
+def start(requests: DataFrame, model: classifier.TextModel, store: BucketedStore, checkpoint: str,
           rejects_root: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the analysis stream over a streaming DataFrame of requests.
 
@@ -63,11 +71,6 @@ def start(requests: DataFrame, model: classifier.TextModel, store: VersionedStor
     return writer.start()
 
 
-def seed_store(store: VersionedStore, tickets: DataFrame) -> None:
-    if store.current_version() is None:
-        write_state(store, initial_state(tickets), None, "initial")
-
-
 def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests arriving as Parquet files in ``folder``."""
@@ -80,7 +83,7 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
 def analyze_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's requests into its ticket table; return the final table."""
     root = run_root(spark, KIND)
-    store = ticket_store(spark, root)
+    store = stream_store(spark, root)
     seed_store(store, table(spark, tables_dir, "tickets"))
     model = classifier.load_model(table(spark, tables_dir, "model_weights"))
     stream = request_stream(spark, tables_dir, "ticket_requests.parquet")

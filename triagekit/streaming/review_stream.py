@@ -10,38 +10,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.sql.streaming import StreamingQuery
 
 from triagekit.operators import tickets as tops
-from triagekit.plans.common import run_root, table, ticket_store
+from triagekit.plans.common import run_root, table
 from triagekit.schemas import TICKET_REVIEWS
-from triagekit.sources.store import VersionedStore
-from triagekit.streaming.state import applied_batches, initial_state, merge_reviews, tickets_of, write_state
+from triagekit.sources.bucketed import BucketedStore
+from triagekit.streaming.state import (
+    commit_batch, last_batch, merge_reviews, seed_store, stream_store, tickets_of,
+)
 
 KIND = "review_stream"
 
 
-def process_batch(store: VersionedStore, rejects_root: str):
+def process_batch(store: BucketedStore, rejects_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in applied_batches(store, KIND):
+        if batch_id <= last_batch(store, KIND):
             return
-        state = store.read()
-        validated = tops.validate_reviews(batch)
-        known = state.select("ticket_id", F.lit(True).alias("_known"))
-        tagged = validated.join(known, "ticket_id", "left").withColumn(
-            "reject_reason",
-            F.coalesce(F.col("reject_reason"),
-                       F.when(F.col("_known").isNull(), F.lit("unknown_ticket"))),
-        ).drop("_known")
-        tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite") \
-            .parquet(f"{rejects_root}/batch_id={batch_id}")
-        valid = tagged.where(F.col("reject_reason").isNull())
-        last = tops.latest_reviews(valid)
-        write_state(store, merge_reviews(state, last), batch_id, KIND)
+        validated = tops.validate_reviews(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Only the buckets holding the reviewed ids are read, checked and rewritten.
+            buckets = store.touched(validated)
+            state = store.read(buckets=buckets)
+            known = state.select("ticket_id", F.lit(True).alias("_known"))
+            tagged = validated.join(known, "ticket_id", "left").withColumn(
+                "reject_reason",
+                F.coalesce(F.col("reject_reason"),
+                           F.when(F.col("_known").isNull(), F.lit("unknown_ticket"))),
+            ).drop("_known")
+            tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite") \
+                .parquet(f"{rejects_root}/batch_id={batch_id}")
+            last = tops.latest_reviews(tagged.where(F.col("reject_reason").isNull()))
+            commit_batch(store, merge_reviews(state, last), buckets, KIND, batch_id)
+        finally:
+            validated.unpersist()
     return run
 
 
-def start(reviews: DataFrame, store: VersionedStore, checkpoint: str, rejects_root: str,
+def start(reviews: DataFrame, store: BucketedStore, checkpoint: str, rejects_root: str,
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     writer = reviews.writeStream.foreachBatch(process_batch(store, rejects_root)) \
         .option("checkpointLocation", checkpoint)
@@ -60,9 +67,8 @@ def review_stream_source(spark: SparkSession, folder: str, file_glob: str = "*.p
 def review_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's reviews into its ticket table; return the final table."""
     root = run_root(spark, KIND)
-    store = ticket_store(spark, root)
-    if store.current_version() is None:
-        write_state(store, initial_state(table(spark, tables_dir, "tickets")), None, "initial")
+    store = stream_store(spark, root)
+    seed_store(store, table(spark, tables_dir, "tickets"))
     stream = review_stream_source(spark, tables_dir, "ticket_reviews.parquet")
     query = start(stream, store, f"{root}/checkpoint", f"{root}/rejected_reviews")
     query.awaitTermination()

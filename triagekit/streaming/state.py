@@ -10,14 +10,24 @@ the table after any batching equals one merge of all arrivals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagekit.operators.tickets import PREDICTION_FIELDS, REQUEST_FIELDS
-from triagekit.schemas import TICKET_COLUMNS
-from triagekit.sources.store import VersionedStore
+from triagekit.schemas import TICKET_COLUMNS, TICKETS
+from triagekit.sources.bucketed import BucketedStore
 
 STATE_COLUMNS = ["last_request_seq", "first_request_seq", "last_review_seq"]
+STATE_SCHEMA = T.StructType(TICKETS.fields + [T.StructField(c, T.LongType(), True) for c in STATE_COLUMNS])
+
+# Buckets of the streamed ticket table; a micro-batch rewrites only those it touches.
+STREAM_BUCKETS = 64
+
+
+def stream_store(spark: SparkSession, root: str, num_buckets: int = STREAM_BUCKETS) -> BucketedStore:
+    """The streamed ticket table under ``root``: bucketed by ticket id, versioned per batch."""
+    return BucketedStore(spark, f"{root}/tickets", key="ticket_id", schema=STATE_SCHEMA, num_buckets=num_buckets)
 
 
 def initial_state(tickets: DataFrame) -> DataFrame:
@@ -25,20 +35,26 @@ def initial_state(tickets: DataFrame) -> DataFrame:
     return tickets.select(*TICKET_COLUMNS, *[F.lit(None).cast("long").alias(c) for c in STATE_COLUMNS])
 
 
-def write_state(store: VersionedStore, state: DataFrame, batch_id: int | None, kind: str) -> None:
-    version = store.next_counter()
-    store.write_version(state.select(*TICKET_COLUMNS, *STATE_COLUMNS), version,
-                        meta={"batch_id": batch_id, "change": kind})
+def seed_store(store: BucketedStore, tickets: DataFrame) -> None:
+    """Write the starting table as the first version, unless the store already has one."""
+    if store.current_version() is None:
+        store.write_all(initial_state(tickets), meta={"change": "initial", "last_batches": {}})
+
+
+def last_batch(store: BucketedStore, kind: str) -> int:
+    """Greatest batch id of stream ``kind`` already committed (-1 if none)."""
+    version = store.current_version()
+    if version is None:
+        return -1
+    return int(store.meta(version).get("last_batches", {}).get(kind, -1))
 
 
-def applied_batches(store: VersionedStore, kind: str) -> set[int]:
-    """Batch ids already committed by the stream ``kind`` (read from version metadata)."""
-    done = set()
-    for v in store.versions():
-        meta = store.meta(v)
-        if meta.get("change") == kind and meta.get("batch_id") is not None:
-            done.add(int(meta["batch_id"]))
-    return done
+def commit_batch(store: BucketedStore, rows: DataFrame, buckets: set[int], kind: str, batch_id: int) -> str:
+    """Write the merged rows of ``buckets`` as the next version, tagged with the batch id."""
+    version = store.current_version()
+    done = dict(store.meta(version).get("last_batches", {})) if version else {}
+    done[kind] = batch_id
+    return store.write_buckets(rows, buckets, meta={"change": kind, "batch_id": batch_id, "last_batches": done})
 
 
 def merge_requests(state: DataFrame, changes: DataFrame) -> DataFrame:
