@@ -122,3 +122,33 @@ def test_index_summary_fails_on_empty(spark):
         ops.index_summary(spark.createDataFrame([], schema)).collect()
     got = ops.index_summary(spark.createDataFrame([("a", [1.0, 0.0]), ("b", None)], schema)).first()
     assert (got["chunks"], got["dimension"]) == (2, 2)
+
+
+def test_reads_article_files_from_a_folder(spark, scratch):
+    import os
+
+    from triagekit.sources.markdown import read_article_files
+
+    os.makedirs(f"{scratch}/kb/net", exist_ok=True)
+    with open(f"{scratch}/kb/net/vpn drops.md", "w", encoding="utf-8", newline="") as fh:
+        fh.write("# VPN drops\r\n## Symptoms\r\nDisconnects hourly.\r\n")
+    with open(f"{scratch}/kb/net/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("ignored")
+    rows = read_article_files(spark, f"{scratch}/kb").collect()
+    assert [r["file_name"] for r in rows] == ["vpn drops.md"]
+    assert rows[0]["file_path"].endswith("/kb/net/vpn drops.md")
+    assert rows[0]["content"] == "# VPN drops\n## Symptoms\nDisconnects hourly.\n"
+
+
+def test_ticket_constraints_fail_loudly(spark):
+    import datetime as dt
+
+    from triagekit.operators.tickets import enforce_constraints
+    from triagekit.schemas import TICKETS
+
+    now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    good = ("1", "s", "Low", None, "Network", None, None, "Production", now, None, False)
+    bad = ("2", "s", "urgent", None, "Network", None, None, "Production", now, None, False)
+    assert enforce_constraints(spark.createDataFrame([good], TICKETS)).count() == 1
+    with pytest.raises(Exception):
+        enforce_constraints(spark.createDataFrame([good, bad], TICKETS)).collect()

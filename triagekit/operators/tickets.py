@@ -47,9 +47,12 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def latest_requests(valid_requests: DataFrame) -> DataFrame:
-    """Per ticket id: the greatest-seq valid request, its first ``submitted_at`` and request count."""
-    cols = REQUEST_FIELDS + ["submitted_at", "seq"]
+def latest_requests(valid_requests: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Per ticket id: the greatest-seq valid request, its first ``submitted_at`` and request count.
+
+    ``carry`` names extra columns (e.g. predictions) taken from the same latest request.
+    """
+    cols = REQUEST_FIELDS + ["submitted_at", "seq"] + list(carry)
     return (
         valid_requests.groupBy("ticket_id")
         .agg(
@@ -61,6 +64,25 @@ def latest_requests(valid_requests: DataFrame) -> DataFrame:
     )
 
 
+NOT_NULL_COLUMNS = ["ticket_id", "subcategory", "priority", "predicted_category", "source", "created_at"]
+
+
+def enforce_constraints(tickets: DataFrame) -> DataFrame:
+    """Fail the query if a row breaks the table's rules: required columns, priority domain.
+
+    The check is a projection evaluated while the rows are written, so it costs
+    no extra pass over the data.
+    """
+    ok = F.lit(True)
+    for c in NOT_NULL_COLUMNS:
+        ok = ok & F.col(c).isNotNull()
+    ok = ok & F.col("priority").isin(*PRIORITIES)
+    guard = F.when(ok, F.col("ticket_id")).otherwise(
+        F.raise_error(F.concat(F.lit("ticket row breaks the table constraints: "),
+                               F.coalesce(F.col("ticket_id"), F.lit("<null id>")))))
+    return tickets.select(*[guard.alias(c) if c == "ticket_id" else F.col(c) for c in tickets.columns])
+
+
 # --------------------------------------------------------------- keyed merges
 def upsert_tickets(tickets: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge one scored change per ticket id into the ticket table.

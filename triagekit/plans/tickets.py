@@ -47,7 +47,8 @@ def scored_changes(spark: SparkSession, tables_dir: str, model: classifier.TextM
 
 def ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge scored requests into the ticket table and write the result as the next version."""
-    merged = ops.upsert_tickets(table(spark, tables_dir, "tickets"), scored_changes(spark, tables_dir))
+    merged = ops.enforce_constraints(
+        ops.upsert_tickets(table(spark, tables_dir, "tickets"), scored_changes(spark, tables_dir)))
     return commit_tickets(ticket_store(spark, run_root(spark, "ticket_upsert")), merged,
                           meta={"change": "ticket_upsert"})
 
