@@ -128,3 +128,31 @@ def test_review_stream_equals_batch_review(spark, sf001, scratch):
     valid_unknown = tops.valid_only(tops.validate_reviews(unknown))
     got_unknown = rejects.where(F.col("reject_reason") == "unknown_ticket").select("seq").distinct().count()
     assert got_unknown == valid_unknown.count()
+
+
+def test_stream_results_equal_batch_analysis(spark, sf001, scratch):
+    from triagekit.plans.retrieval import analysis_results
+
+    tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
+    model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
+    qv = spark.read.parquet(f"{sf001}/query_vectors.parquet")
+    index = spark.read.parquet(f"{sf001}/kb_chunks.parquet")
+    requests = spark.read.parquet(f"{sf001}/ticket_requests.parquet")
+    valid = tops.valid_only(tops.validate_requests(requests))
+    scored = valid.join(classifier.predict(valid, model, key="seq"), "seq")
+    expected = {r["seq"]: (r["predicted_category"], round(r["predicted_confidence"], 9),
+                           [(h["rank"], h["chunk_id"]) for h in r["hits"]])
+                for r in analysis_results(scored, qv, index).collect()}
+    incoming = f"{scratch}/incoming"
+    _split_files(f"{sf001}/ticket_requests.parquet", incoming, 2, [1, 0], replay=False)
+    store = stream_store(spark, f"{scratch}/store", num_buckets=4)
+    seed_store(store, tickets)
+    q = analyze_stream.start(analyze_stream.request_stream(spark, incoming, max_files_per_trigger=1),
+                             model, store, f"{scratch}/ckpt", f"{scratch}/rejects",
+                             results_root=f"{scratch}/results", query_vectors=qv, index=index)
+    q.awaitTermination()
+    got = {r["seq"]: (r["predicted_category"], round(r["predicted_confidence"], 9),
+                      [(h["rank"], h["chunk_id"]) for h in r["hits"]])
+           for r in spark.read.parquet(f"{scratch}/results").collect()}
+    assert got == expected
+    assert _rows(store.read()) == _rows(tops.upsert_tickets(tickets, scored_changes(spark, sf001, model)))

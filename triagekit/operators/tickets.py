@@ -47,20 +47,25 @@ def valid_only(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def latest_requests(valid_requests: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def latest_requests(valid_requests: DataFrame, carry: list[str] | tuple[str, ...] = (),
+                    with_first_seq: bool = False) -> DataFrame:
     """Per ticket id: the greatest-seq valid request, its first ``submitted_at`` and request count.
 
-    ``carry`` names extra columns (e.g. predictions) taken from the same latest request.
+    ``carry`` names extra columns (e.g. predictions) taken from the same latest request;
+    ``with_first_seq`` adds the seq of the first valid request.
     """
     cols = REQUEST_FIELDS + ["submitted_at", "seq"] + list(carry)
     return (
         valid_requests.groupBy("ticket_id")
         .agg(
             F.max_by(F.struct(*cols), F.col("seq")).alias("_l"),
-            F.min_by(F.col("submitted_at"), F.col("seq")).alias("first_submitted_at"),
+            F.min_by(F.struct(F.col("seq").alias("first_seq"), F.col("submitted_at").alias("at")),
+                     F.col("seq")).alias("_f"),
             F.count(F.lit(1)).alias("requests"),
         )
-        .select("ticket_id", *[F.col(f"_l.{c}").alias(c) for c in cols], "first_submitted_at", "requests")
+        .select("ticket_id", *[F.col(f"_l.{c}").alias(c) for c in cols],
+                F.col("_f.at").alias("first_submitted_at"), "requests",
+                *([F.col("_f.first_seq").alias("first_seq")] if with_first_seq else []))
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
 from triagekit.plans.common import run_root, table
+from triagekit.plans.retrieval import analysis_results
 from triagekit.schemas import TICKET_REQUESTS
 from triagekit.sources.bucketed import BucketedStore
 from triagekit.streaming.state import (
@@ -33,21 +34,35 @@ def batch_changes(batch: DataFrame, model: classifier.TextModel) -> tuple[DataFr
     """(rejected requests, one scored change per ticket id) for one micro-batch."""
     validated = tops.validate_requests(batch)
     rejected = validated.where(F.col("reject_reason").isNotNull())
-    valid = tops.valid_only(validated)
-    latest = valid.groupBy("ticket_id").agg(
-        F.max_by(F.struct("subcategory", "priority", "description", "seq"), F.col("seq")).alias("_l"),
-        F.min_by(F.struct("seq", "submitted_at"), F.col("seq")).alias("_f"),
-    ).select("ticket_id", "_l.subcategory", "_l.priority", "_l.description", "_l.seq",
-             F.col("_f.seq").alias("first_seq"), F.col("_f.submitted_at").alias("first_submitted_at"))
+    latest = tops.latest_requests(tops.valid_only(validated), with_first_seq=True)
     preds = classifier.predict(latest, model, key="ticket_id")
     return rejected, latest.join(preds, "ticket_id")
 
 
-def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_root: str):
+def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_root: str,
+                  results_root: str | None = None, query_vectors: DataFrame | None = None,
+                  index: DataFrame | None = None):
+    """The per-batch function: rejects, optional analysis results, then the ticket-table merge.
+
+    With ``results_root`` every valid request is scored and its hits (from the
+    stored ``query_vectors`` against ``index``) are written per batch; the
+    ticket table then takes each id's latest scored request.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= last_batch(store, KIND):
             return
-        rejected, changes = batch_changes(batch, model)
+        if results_root is None:
+            rejected, changes = batch_changes(batch, model)
+        else:
+            validated = tops.validate_requests(batch)
+            rejected = validated.where(F.col("reject_reason").isNotNull())
+            valid = tops.valid_only(validated)
+            scored = valid.join(classifier.predict(valid, model, key="seq"), "seq") \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            analysis_results(scored, query_vectors, index).write.mode("overwrite") \
+                .parquet(f"{results_root}/batch_id={batch_id}")
+            changes = tops.latest_requests(scored, carry=("predicted_category", "predicted_confidence"),
+                                           with_first_seq=True)
         rejected.write.mode("overwrite").parquet(f"{rejects_root}/batch_id={batch_id}")
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -56,16 +71,23 @@ def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_roo
             commit_batch(store, merge_requests(state, changes), buckets, KIND, batch_id)
         finally:
             changes.unpersist()
+            if results_root is not None:
+                scored.unpersist()
     return run
 
 
 def start(requests: DataFrame, model: classifier.TextModel, store: BucketedStore, checkpoint: str,
-          rejects_root: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          rejects_root: str, available_now: bool = True, processing_time: str | None = None,
+          results_root: str | None = None, query_vectors: DataFrame | None = None,
+          index: DataFrame | None = None) -> StreamingQuery:
     """Start the analysis stream over a streaming DataFrame of requests.
 
-    ``store`` must already hold a version (see :func:`seed_store`).
+    ``store`` must already hold a version (see :func:`seed_store`). Give
+    ``results_root``, ``query_vectors`` and ``index`` to also write each
+    batch's predictions and nearest chunks.
     """
-    writer = requests.writeStream.foreachBatch(process_batch(store, model, rejects_root)) \
+    run = process_batch(store, model, rejects_root, results_root, query_vectors, index)
+    writer = requests.writeStream.foreachBatch(run) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start()
@@ -87,6 +109,8 @@ def analyze_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed_store(store, table(spark, tables_dir, "tickets"))
     model = classifier.load_model(table(spark, tables_dir, "model_weights"))
     stream = request_stream(spark, tables_dir, "ticket_requests.parquet")
-    query = start(stream, model, store, f"{root}/checkpoint", f"{root}/rejected_requests")
+    query = start(stream, model, store, f"{root}/checkpoint", f"{root}/rejected_requests",
+                  results_root=f"{root}/analysis", query_vectors=table(spark, tables_dir, "query_vectors"),
+                  index=table(spark, tables_dir, "kb_chunks"))
     query.awaitTermination()
     return tickets_of(store.read())

@@ -61,7 +61,8 @@ def merge_requests(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply one batch of scored request changes (one row per ticket id).
 
     ``changes``: ticket_id, the request and prediction fields, ``seq`` (greatest
-    in the batch), ``first_seq`` and ``first_submitted_at`` (least in the batch).
+    in the batch), ``first_seq`` and ``first_submitted_at`` (least in the batch),
+    as :func:`triagekit.operators.tickets.latest_requests` gives them.
     """
     c = changes.select(
         "ticket_id", F.lit(True).alias("_chg"),
