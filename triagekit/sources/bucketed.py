@@ -68,7 +68,8 @@ class BucketedStore(VersionedStore):
         previous = self.manifest()
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(F.col(self.key), self.num_buckets))
         if buckets:
-            out.repartition(max(1, len(buckets)), BUCKET).write.mode("errorifexists") \
+            # Spread rows by (bucket, key): a large bucket is written by many tasks, as several files.
+            out.repartition(F.col(BUCKET), F.col(self.key)).write.mode("errorifexists") \
                 .partitionBy(BUCKET).parquet(f"{self.root}/data/{version}")
         folders = dict(previous)
         for b in buckets:
