@@ -22,7 +22,7 @@ def usable_vector(v: Column | str, dimension: int) -> Column:
 
 
 def cosine_distance(a: Column | str, b: Column | str) -> Column:
-    """1 - cosine similarity, in double precision (reference scalar form)."""
+    """1 - cosine similarity, in double precision (scalar column form)."""
     dot = F.aggregate(F.zip_with(col_(a), col_(b), lambda x, y: x.cast("double") * y.cast("double")),
                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     return F.lit(1.0) - dot / (l2_norm(a) * l2_norm(b))

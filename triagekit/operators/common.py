@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from triagekit.session import checkpoint_dir
 
-# Rows a side may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows a side may hold and still be broadcast to every executor (a term table of
+# this size with its coefficients is about 100 MB).
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

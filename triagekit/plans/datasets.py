@@ -169,7 +169,7 @@ def dataset_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dataset(store)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 CLASSIFIER_TEXT_SQL = """
 SELECT ticket_id, category, coalesce(subcategory, '') || ' ' || coalesce(description, '') AS text
 FROM labelled_tickets

@@ -102,7 +102,7 @@ def chunk_metadata(index: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 INDEX_SUMMARY_SQL = """
 SELECT count(*) AS chunks, CAST(max(len(embedding)) AS INTEGER) AS dimension FROM kb_chunks
 """

@@ -102,7 +102,7 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.where(F.col("reject_reason").isNotNull())
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 REQUEST_VALIDATE_SQL = """
 SELECT seq, any_value(ticket_id) AS ticket_id,
        any_value(CASE WHEN ticket_id IS NULL THEN 'missing_ticket_id'

@@ -123,7 +123,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the tests.
+# Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 # Terms: lower-cased runs of 2+ letters/digits/underscores, then adjacent pairs.
 _TERMS_OF = """
   list_concat(tk, list_transform(range(len(tk) - 1), lambda i: tk[i + 1] || ' ' || tk[i + 2]))
