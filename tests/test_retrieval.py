@@ -69,3 +69,42 @@ def test_hashing_encoder_laws(spark):
     assert np.array_equal(vecs[0], vecs[1])
     local = unit_rows(HashingEncoder().encode(texts)).astype(np.float32)
     assert np.allclose(local[3], vecs[3])
+
+
+class _AxisEncoder:
+    """A made-up encoder for the test: every text maps to the first axis, scaled by its length."""
+
+    name = "axis-4-test"
+    dimension = 4
+
+    def encode(self, texts):
+        out = np.zeros((len(texts), 4))
+        out[:, 0] = [len(t) + 1 for t in texts]
+        return out
+
+
+def _axis_encoder():
+    return _AxisEncoder()
+
+
+def test_pluggable_encoder_and_idempotent_index(spark, sf001, scratch):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from triagekit.plans.common import index_store
+    from triagekit.plans.knowledge import refresh_index
+    from triagekit.sources.markdown import markdown_scan
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    articles = markdown_scan(spark.read.parquet(f"{sf001}/kb_articles.parquet"))
+    index = spark.read.parquet(f"{sf001}/kb_chunks.parquet")
+    store = index_store(spark, scratch)
+    first = refresh_index(store, index, articles, encoder_factory=_axis_encoder)
+    meta = store.meta(store.current_version())
+    assert meta["encoder"] == "axis-4-test" and meta["dimension"] == 4
+    rebuilt = {r["chunk_id"] for r in first.collect() if list(r["embedding"]) == [1.0, 0.0, 0.0, 0.0]}
+    assert rebuilt and all(len(r["embedding"]) == 384 for r in first.collect() if r["chunk_id"] not in rebuilt)
+    second = refresh_index(store, store.read(), articles, encoder_factory=_axis_encoder)
+    rows = lambda df: sorted((r["chunk_id"], r["chunk_text"], tuple(r["embedding"])) for r in df.collect())
+    assert rows(second) == rows(first)
