@@ -84,36 +84,40 @@ def _argmax_category(probs: Column, categories: list[str]) -> Column:
     return F.element_at(cats, F.array_position(probs, F.array_max(probs)).cast("int"))
 
 
-def predict(docs: DataFrame, model: TextModel, key: str, text_col: str | None = None) -> DataFrame:
+def predict(docs: DataFrame, model: TextModel, key: str, text_col: str | None = None,
+            clustered: bool = False, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """``(key, predicted_category, predicted_confidence, probabilities)`` for every document.
 
     Score per class = intercept + sum of normalised TF-IDF weight * coefficient;
     probabilities are their softmax. The greatest probability wins, ties going
     to the alphabetically first class. Documents without known terms are
     scored on the intercepts alone. ``text_col`` defaults to the classifier
-    text of ``subcategory`` and ``description``.
+    text of ``subcategory`` and ``description``. ``clustered`` and ``carry``
+    (document columns returned with the prediction, so no join back is needed)
+    as in :func:`triagekit.operators.features.term_counts`.
     """
     k = len(model.categories)
-    tf = term_counts(docs, key, text_col, keep_empty=True)
+    tf = term_counts(docs, key, text_col, keep_empty=True, clustered=clustered, carry=carry)
     voc = checked_broadcast(model.terms)
     joined = tf.join(voc, "term", "left").withColumn(
         "_raw", F.when(F.col("idf").isNotNull(), raw_weight()))
     sums = joined.groupBy(key).agg(
         F.sum(F.col("_raw") * F.col("_raw")).alias("_ss"),
         *[F.sum(F.col("_raw") * F.col("coefs")[i]).alias(f"_d{i}") for i in range(k)],
+        *[F.max(c).alias(c) for c in carry],
     )
     norm = F.sqrt(F.col("_ss"))
     scores = [
         F.lit(float(b)) + F.when(F.col("_ss") > 0, F.col(f"_d{i}") / norm).otherwise(F.lit(0.0))
         for i, b in enumerate(model.intercepts)
     ]
-    out = sums.select(key, F.array(*scores).alias("_s"))
+    out = sums.select(key, *carry, F.array(*scores).alias("_s"))
     top = F.array_max("_s")
     exp = F.transform("_s", lambda s: F.exp(s - top))
     total = F.aggregate(exp, F.lit(0.0), lambda a, x: a + x)
     out = out.withColumn("probabilities", F.transform(exp, lambda e: e / total))
     return out.select(
-        key,
+        key, *carry,
         _argmax_category(F.col("probabilities"), model.categories).alias("predicted_category"),
         F.array_max("probabilities").alias("predicted_confidence"),
         "probabilities",

@@ -44,15 +44,30 @@ def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max
                         "no term is left after pruning; lower min_df or raise max_df")
 
 
-def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_empty: bool = False) -> DataFrame:
-    """``(key, term, tf)`` per document; with ``keep_empty`` a document without terms keeps a null term."""
+def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_empty: bool = False,
+                clustered: bool = False, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``(key, term, tf, *carry)`` per document and term.
+
+    With ``keep_empty`` a document without terms keeps one row with a null term.
+    Documents are hash-partitioned by ``key`` once so every later per-document
+    step needs no further shuffle; pass ``clustered=True`` when ``docs`` is the
+    output of an aggregate on ``key`` (already partitioned that way).
+
+    ``carry`` names document columns to bring along: each value rides only on
+    the document's first term row (null elsewhere), so a long description is
+    not repeated per term; take it back with ``max`` per document.
+    """
     text = F.col(text_col) if text_col else classifier_text()
-    part = docs.select(key, text.alias("_text")).repartition(key)
+    part = docs.select(key, text.alias("_text"), *carry)
+    if not clustered:
+        part = part.repartition(key)
     # Tokenize once per document; the n-grams reuse the projected tokens.
-    toks = part.select(key, tokens(F.col("_text")).alias("_tok"))
-    explode = F.explode_outer if keep_empty else F.explode
-    terms = toks.select(key, explode(ngrams_of("_tok")).alias("term"))
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    toks = part.select(key, tokens(F.col("_text")).alias("_tok"), *carry)
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    terms = toks.select(key, explode(ngrams_of("_tok")).alias("_pos", "term"), *carry)
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    terms = terms.select(key, "term", *[F.when(first, F.col(c)).alias(c) for c in carry])
+    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), *[F.max(c).alias(c) for c in carry])
 
 
 def raw_weight(tf: str = "tf", idf: str = "idf"):

@@ -21,6 +21,15 @@ PREDICTION_FIELDS = ["predicted_category", "predicted_confidence"]
 
 
 # ---------------------------------------------------------------- validation
+def request_reject_reason():
+    """First failing rule: a null id, a null subject, a priority not exactly one of the four."""
+    return (
+        F.when(F.col("ticket_id").isNull(), F.lit("missing_ticket_id"))
+        .when(F.col("subcategory").isNull(), F.lit("missing_subcategory"))
+        .when(F.col("priority").isNull() | ~F.col("priority").isin(*PRIORITIES), F.lit("invalid_priority"))
+    )
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """All request columns plus ``reject_reason``, one row per distinct ``seq``.
 
@@ -28,12 +37,22 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     subject (``missing_subcategory``), a priority that is not exactly one of
     the four (``invalid_priority``). Values are never trimmed.
     """
-    reason = (
-        F.when(F.col("ticket_id").isNull(), F.lit("missing_ticket_id"))
-        .when(F.col("subcategory").isNull(), F.lit("missing_subcategory"))
-        .when(F.col("priority").isNull() | ~F.col("priority").isin(*PRIORITIES), F.lit("invalid_priority"))
-    )
-    return requests.dropDuplicates(["seq"]).withColumn("reject_reason", reason)
+    return requests.dropDuplicates(["seq"]).withColumn("reject_reason", request_reject_reason())
+
+
+def valid_requests(requests: DataFrame) -> DataFrame:
+    """Valid requests, one per distinct ``seq``, hash-partitioned by ``seq``.
+
+    Replays are exact copies, so rows are checked before de-duplication and only
+    valid rows are shuffled.
+    """
+    return requests.where(request_reject_reason().isNull()).dropDuplicates(["seq"])
+
+
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """Rejected requests with ``reject_reason``, one per distinct ``seq``; only they are shuffled."""
+    return requests.withColumn("reject_reason", request_reject_reason()) \
+        .where(F.col("reject_reason").isNotNull()).dropDuplicates(["seq"])
 
 
 def validate_reviews(reviews: DataFrame) -> DataFrame:

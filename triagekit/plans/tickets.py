@@ -31,18 +31,18 @@ def review_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticket id's most recent valid request, its first submission time and request count."""
-    valid = ops.valid_only(ops.validate_requests(table(spark, tables_dir, "ticket_requests")))
-    return ops.latest_requests(valid)
+    return ops.latest_requests(ops.valid_requests(table(spark, tables_dir, "ticket_requests")))
 
 
 def scored_changes(spark: SparkSession, tables_dir: str, model: classifier.TextModel | None = None) -> DataFrame:
     """One change per ticket id: its latest valid request scored by the production model."""
     if model is None:
         model = classifier.load_model(table(spark, tables_dir, "model_weights"))
-    valid = ops.valid_only(ops.validate_requests(table(spark, tables_dir, "ticket_requests")))
-    latest = ops.latest_requests(valid)
-    preds = classifier.predict(latest, model, key="ticket_id")
-    return latest.join(preds, "ticket_id")
+    latest = ops.latest_requests(ops.valid_requests(table(spark, tables_dir, "ticket_requests")))
+    # ``latest`` comes from an aggregate on ticket_id: scoring adds no shuffle and
+    # carries the request columns along, so nothing is joined back.
+    carry = [c for c in latest.columns if c != "ticket_id"]
+    return classifier.predict(latest, model, key="ticket_id", clustered=True, carry=carry)
 
 
 def ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +98,7 @@ def clean_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests set aside by validation, with their reason."""
-    v = ops.validate_requests(table(spark, tables_dir, "ticket_requests"))
-    return v.where(F.col("reject_reason").isNotNull())
+    return ops.rejected_requests(table(spark, tables_dir, "ticket_requests"))
 
 
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
 from triagekit.plans.common import run_root, table
-from triagekit.plans.retrieval import analysis_results
+from triagekit.plans.retrieval import analysis_results, score_requests
 from triagekit.schemas import TICKET_REQUESTS
 from triagekit.sources.bucketed import BucketedStore
 from triagekit.streaming.state import (
@@ -32,11 +32,10 @@ KIND = "analyze_stream"
 
 def batch_changes(batch: DataFrame, model: classifier.TextModel) -> tuple[DataFrame, DataFrame]:
     """(rejected requests, one scored change per ticket id) for one micro-batch."""
-    validated = tops.validate_requests(batch)
-    rejected = validated.where(F.col("reject_reason").isNotNull())
-    latest = tops.latest_requests(tops.valid_only(validated), with_first_seq=True)
-    preds = classifier.predict(latest, model, key="ticket_id")
-    return rejected, latest.join(preds, "ticket_id")
+    latest = tops.latest_requests(tops.valid_requests(batch), with_first_seq=True)
+    carry = [c for c in latest.columns if c != "ticket_id"]
+    return tops.rejected_requests(batch), classifier.predict(latest, model, key="ticket_id",
+                                                             clustered=True, carry=carry)
 
 
 def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_root: str,
@@ -54,11 +53,8 @@ def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_roo
         if results_root is None:
             rejected, changes = batch_changes(batch, model)
         else:
-            validated = tops.validate_requests(batch)
-            rejected = validated.where(F.col("reject_reason").isNotNull())
-            valid = tops.valid_only(validated)
-            scored = valid.join(classifier.predict(valid, model, key="seq"), "seq") \
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            rejected = tops.rejected_requests(batch)
+            scored = score_requests(tops.valid_requests(batch), model).persist(StorageLevel.MEMORY_AND_DISK)
             analysis_results(scored, query_vectors, index).write.mode("overwrite") \
                 .parquet(f"{results_root}/batch_id={batch_id}")
             changes = tops.latest_requests(scored, carry=("predicted_category", "predicted_confidence"),
