@@ -70,8 +70,7 @@ def split_for_training(dataset: DataFrame) -> DataFrame:
 def fit_and_report(train: DataFrame, test: DataFrame, **fit_options) -> tuple[classifier.TextModel, DataFrame]:
     """Fit on ``train``, score ``test`` and build the classification report."""
     model = classifier.fit(train, "row_key", "text", "category", **{**FIT_OPTIONS, **fit_options})
-    preds = classifier.predict(test, model, key="row_key", text_col="text")
-    scored = test.select("row_key", "category").join(preds, "row_key")
+    scored = classifier.predict(test, model, key="row_key", text_col="text", carry=["category"])
     return model, evaluation.classification_report(scored, label="category", prediction="predicted_category")
 
 
