@@ -108,3 +108,13 @@ def test_pluggable_encoder_and_idempotent_index(spark, sf001, scratch):
     second = refresh_index(store, store.read(), articles, encoder_factory=_axis_encoder)
     rows = lambda df: sorted((r["chunk_id"], r["chunk_text"], tuple(r["embedding"])) for r in df.collect())
     assert rows(second) == rows(first)
+
+
+def test_cosine_distance_column(spark):
+    from triagekit.functions.vectors import cosine_distance, l2_norm
+
+    a, b = [1.0, 2.0, 3.0], [3.0, -1.0, 0.5]
+    row = spark.createDataFrame([(a, b)], "a array<float>, b array<float>") \
+        .select(cosine_distance("a", "b").alias("d"), l2_norm("a").alias("n")).first()
+    want = 1 - np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
+    assert abs(row["d"] - want) < 1e-12 and abs(row["n"] - np.linalg.norm(a)) < 1e-12

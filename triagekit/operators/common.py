@@ -81,8 +81,3 @@ def with_position(df: DataFrame, order_by: list[Column], name: str = "position",
         .withColumn(name, (F.col("_offset") + local + F.lit(start)).cast("long"))
         .drop("_part", "_offset", "_row_id")
     )
-
-
-def stable_hash(*cols: Column) -> Column:
-    """64-bit hash that is the same on every executor and every run."""
-    return F.xxhash64(*cols)

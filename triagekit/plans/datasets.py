@@ -15,8 +15,6 @@ from triagekit.schemas import DATASET_COLUMNS, FINDINGS
 from triagekit.sources import csv_exports
 from triagekit.sources.store import VersionedStore
 
-FINDING_COLUMNS = FINDINGS.fieldNames()
-
 
 def dataset_store(spark: SparkSession, root: str) -> VersionedStore:
     """Dataset versions as headed CSV, named by UTC stamp."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triagekit.operators import knowledge as ops
 from triagekit.operators.embeddings import Encoder, default_encoder, embed_texts
 from triagekit.plans.common import index_store, run_root, table
-from triagekit.schemas import CHUNK_COLUMNS, INDEX_COLUMNS
+from triagekit.schemas import INDEX_COLUMNS
 from triagekit.sources.markdown import markdown_scan as scan
 from triagekit.sources.store import VersionedStore
 
@@ -97,10 +97,6 @@ def index_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunk_upsert(spark, tables_dir)
 
 
-def chunk_metadata(index: DataFrame) -> DataFrame:
-    return index.select(*CHUNK_COLUMNS)
-
-
 
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 INDEX_SUMMARY_SQL = """

@@ -9,11 +9,12 @@ bounded in size, so no unbounded group reaches one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triagekit.functions.text import strip_ws
-from triagekit.schemas import DATASET, DATASET_COLUMNS, DATASET_HEADER, MISSING_CELLS
+from triagekit.schemas import DATASET_COLUMNS, DATASET_HEADER, MISSING_CELLS
 
 # One CSV record: fields separated by commas; a quoted field may span lines.
 RECORD = r'(?:"(?:[^"]++|"")*+"|[^,\r\n]*+)(?:,(?:"(?:[^"]++|"")*+"|[^,\r\n]*+))*+'
@@ -50,22 +51,32 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _file_records(files: DataFrame) -> DataFrame:
+    """``(file_path, _recs)``: each file's records as strings; blank lines are skipped."""
+    records = F.filter(F.regexp_extract_all(F.col("content"), F.lit(RECORD), 0), lambda r: r != F.lit(""))
+    return files.select("file_path", records.alias("_recs"))
+
+
+def _fields(record):
+    parsed = F.from_csv(record, _FIELD_SCHEMA, _CSV_OPTIONS)
+    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+
+
+def _header(recs):
+    """The first record's names, each stripped of surrounding white space."""
+    return F.transform(_fields(F.element_at(recs, 1)), lambda x: strip_ws(x))
+
+
 def csv_records(files: DataFrame) -> DataFrame:
     """``(file_path, record_no, fields)``: record 0 is the header; blank lines are skipped."""
-    records = F.filter(F.regexp_extract_all(F.col("content"), F.lit(RECORD), 0), lambda r: r != F.lit(""))
-    parsed = files.select("file_path", F.posexplode(records).alias("record_no", "record"))
-    fields = F.from_csv(F.col("record"), _FIELD_SCHEMA, _CSV_OPTIONS)
-    return parsed.select(
-        "file_path", "record_no",
-        F.array(*[fields[f"c{i}"] for i in range(MAX_FIELDS)]).alias("fields"),
-    )
+    recs = _file_records(files).select("file_path", F.posexplode("_recs").alias("record_no", "record"))
+    return recs.select("file_path", "record_no", _fields(F.col("record")).alias("fields"))
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """``(file_path, header)``: the first record's names, each stripped of white space."""
-    rec = csv_records(files).where(F.col("record_no") == 0)
-    header = F.filter(F.transform(F.col("fields"), lambda x: strip_ws(x)), lambda x: x.isNotNull())
-    return rec.select("file_path", header.alias("header"))
+    return _file_records(files).where(F.size("_recs") > 0).select(
+        "file_path", F.filter(_header(F.col("_recs")), lambda x: x.isNotNull()).alias("header"))
 
 
 def _clean_cell(c):
@@ -78,20 +89,19 @@ def ingest_dataset_csv(files: DataFrame) -> DataFrame:
     Columns are found by their stripped header name, so padded headers and an
     extra column (dropped) are fine. Missing cells and ``NA``/``N/A``/``None``/
     ``null`` become empty strings, never null; everything else is kept exactly.
+    The header is parsed inside its file's row, so records need no join back to it.
     """
-    recs = csv_records(files)
-    headers = recs.where(F.col("record_no") == 0).select(
-        "file_path",
-        F.transform(F.col("fields"), lambda x: strip_ws(x)).alias("header"),
-    )
-    body = recs.where(F.col("record_no") > 0)
-    joined = body.join(headers, "file_path")
+    per_file = _file_records(files).select(
+        "file_path", _header(F.col("_recs")).alias("header"),
+        F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_body"))
+    rows = per_file.select("file_path", "header", F.posexplode("_body").alias("_pos", "record")) \
+        .withColumn("fields", _fields(F.col("record")))
     cols = []
     for name, header in zip(DATASET_COLUMNS, DATASET_HEADER):
         pos = F.array_position(F.col("header"), F.lit(header))
         value = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
         cols.append(_clean_cell(value).alias(name))
-    return joined.select("file_path", F.col("record_no").cast("int").alias("line"), *cols)
+    return rows.select("file_path", (F.col("_pos") + 1).cast("int").alias("line"), *cols)
 
 
 def write_dataset_csv(dataset: DataFrame, path: str) -> None:
@@ -100,14 +110,8 @@ def write_dataset_csv(dataset: DataFrame, path: str) -> None:
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_dataset_csv(spark, path: str) -> DataFrame:
+def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV written by :func:`write_dataset_csv` back into the six columns."""
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in DATASET_HEADER])
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return df.select(*[_clean_cell(F.col(h)).alias(c) for c, h in zip(DATASET_COLUMNS, DATASET_HEADER)])
-
-
-def dataset_schema():
-    return DATASET
