@@ -79,3 +79,18 @@ def test_fail_on_error_stops_publishing(spark, scratch):
     with pytest.raises(ValueError):
         plan.refresh(stores, fail_on_error=True)  # empty descriptions are errors
     assert stores.datasets.versions() == versions
+
+
+def test_validated_dataset_is_published_with_its_findings(spark, scratch):
+    from triagekit.plans.datasets import dataset_store, publish_validated, report_store
+
+    # Made-up rows: one clean, one with an unknown category.
+    rows = [("1", "Hardware", "s", "Low", "d", "Synthetic"), ("2", "Printers", "s", "Low", "d", "Synthetic")]
+    df = spark.createDataFrame(rows, DATASET)
+    with pytest.raises(ValueError):
+        publish_validated(f"{scratch}/strict", spark, df, fail_on_error=True)
+    assert dataset_store(spark, f"{scratch}/strict").current_version() is None
+    version, findings = publish_validated(f"{scratch}/lenient", spark, df)
+    assert [r["rule"] for r in findings.collect()] == ["category"]
+    assert dataset_store(spark, f"{scratch}/lenient").current_version() == version
+    assert report_store(spark, f"{scratch}/lenient").current_version() == version

@@ -102,9 +102,32 @@ def check_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.check_duplicate_ids(table(spark, tables_dir, "labelled_tickets"))
 
 
+def publish_validated(store_root: str, spark: SparkSession, dataset: DataFrame,
+                      fail_on_error: bool = False) -> tuple[str, DataFrame]:
+    """Validate ``dataset`` and publish it with its findings under one UTC stamp.
+
+    The findings are written first; with ``fail_on_error`` an error finding
+    stops before anything is published. Returns the stamp and the findings as
+    read back from the published report.
+    """
+    datasets, reports = dataset_store(spark, store_root), report_store(spark, store_root)
+    version = datasets.next_stamp()
+    reports.write_version(checks.validate(dataset), version, meta={"dataset_version": version},
+                          move_pointer=False)
+    findings = reports.read(version)
+    if fail_on_error and not findings.where(F.col("severity") == "error").isEmpty():
+        raise ValueError(f"validation errors in dataset version {version}; nothing published")
+    publish_dataset(datasets, dataset, meta={"validated": True}, version=version)
+    reports.publish(version)
+    return version, findings
+
+
 def validate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All checks in one pass over the labelled dataset."""
-    return checks.validate(table(spark, tables_dir, "labelled_tickets"))
+    """All checks in one pass over the labelled dataset; the report is published with the dataset."""
+    dataset = table(spark, tables_dir, "labelled_tickets")
+    _, findings = publish_validated(run_root(spark, "validate_dataset"), spark,
+                                    ops.as_dataset(dataset).select(*DATASET_COLUMNS))
+    return findings
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
