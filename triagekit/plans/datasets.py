@@ -190,6 +190,28 @@ def dataset_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_dataset(store)
 
 
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "ingest_dataset_csv",
+    "dataset_combine",
+    "classifier_text",
+    "strip_fields",
+    "check_required",
+    "check_category",
+    "check_priority",
+    "check_source",
+    "check_pii_email",
+    "check_pii_phone",
+    "check_pii_name",
+    "check_duplicate_ids",
+    "validate_dataset",
+    "check_columns",
+    "stratified_split",
+    "source_holdout",
+    "train_test_overlap",
+    "dataset_publish",
+)
+
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 CLASSIFIER_TEXT_SQL = """
 SELECT ticket_id, category, coalesce(subcategory, '') || ' ' || coalesce(description, '') AS text

@@ -97,6 +97,19 @@ def index_knowledge_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunk_upsert(spark, tables_dir)
 
 
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "markdown_scan",
+    "article_titles",
+    "article_sections",
+    "markdown_chunks",
+    "embedding_text",
+    "embed_chunks",
+    "index_summary",
+    "stale_chunks",
+    "chunk_upsert",
+    "index_knowledge_base",
+)
 
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 INDEX_SUMMARY_SQL = """

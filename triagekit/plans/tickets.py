@@ -101,6 +101,22 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.rejected_requests(table(spark, tables_dir, "ticket_requests"))
 
 
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "request_validate",
+    "review_validate",
+    "latest_requests",
+    "ticket_upsert",
+    "ticket_review",
+    "review_unmatched",
+    "ticket_lookup",
+    "ticket_history",
+    "review_view",
+    "score_percent",
+    "clean_category",
+    "rejected_requests",
+)
+
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 REQUEST_VALIDATE_SQL = """
 SELECT seq, any_value(ticket_id) AS ticket_id,

@@ -122,6 +122,19 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+# Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "text_ngrams",
+    "vocabulary_fit",
+    "tfidf_transform",
+    "classifier_predict",
+    "production_vocabulary",
+    "classifier_fit",
+    "train_model",
+    "model_publish",
+    "holdout_evaluation",
+)
+
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
 # Terms: lower-cased runs of 2+ letters/digits/underscores, then adjacent pairs.
 _TERMS_OF = """
