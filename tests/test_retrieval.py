@@ -22,8 +22,8 @@ def _brute(queries, chunks, k):
     return out
 
 
-@pytest.mark.parametrize("block_rows", [4096, 7])
-def test_knn_matches_brute_force(spark, block_rows):
+@pytest.mark.parametrize("block_rows,sub_queries,sub_chunks", [(65536, 1024, 8192), (7, 3, 4), (100, 5, 2)])
+def test_knn_matches_brute_force(spark, block_rows, sub_queries, sub_chunks):
     rng = np.random.default_rng(7)
     chunks = [(f"c{i:03d}", rng.normal(size=8).astype(np.float32).tolist()) for i in range(40)]
     chunks.append(("c900", chunks[3][1]))  # exact copy: ties with c003, smaller id first
@@ -33,7 +33,8 @@ def test_knn_matches_brute_force(spark, block_rows):
     q = spark.createDataFrame(queries, "seq long, embedding array<float>")
     c = spark.createDataFrame(chunks, "chunk_id string, embedding array<float>")
     got = {}
-    for r in retrieval.knn_join(q, c, k=5, block_rows=block_rows).collect():
+    for r in retrieval.knn_join(q, c, k=5, block_rows=block_rows, sub_queries=sub_queries,
+                                sub_chunks=sub_chunks).collect():
         got.setdefault(r["seq"], []).append((r["rank"], r["chunk_id"], r["distance"], r["similarity"]))
     want = _brute(queries, chunks, 5)
     for seq, hits in want.items():
