@@ -18,6 +18,7 @@ Layout::
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,36 @@ def bucket_of(key: Column, num_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(num_buckets)).cast("int")
 
 
+# Rows per bucket aimed at when the bucket count is chosen from the table's size.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A power of two giving about ``rows_per_bucket`` rows per bucket (at least 1)."""
+    return 1 << max(0, math.ceil(math.log2(max(1, rows) / rows_per_bucket)))
+
+
 class BucketedStore(VersionedStore):
-    """Versioned keyed table that rewrites only touched buckets per version."""
+    """Versioned keyed table that rewrites only touched buckets per version.
+
+    The bucket count is fixed by the first full write (from its row count unless
+    given) and recorded in every manifest.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, num_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
+                 num_buckets: int | None = None):
         super().__init__(spark, root, schema=schema)
         self.key = key
-        self.num_buckets = num_buckets
+        self._num_buckets = num_buckets
+
+    @property
+    def num_buckets(self) -> int:
+        if self._num_buckets is None:
+            version = self.current_version()
+            if version is None:
+                raise ValueError(f"{self.root} has no version yet; write the full table first")
+            self._num_buckets = int(self.meta(version)["num_buckets"])
+        return self._num_buckets
 
     def bucket_dir(self, version: str, b: int) -> str:
         return f"{self.root}/data/{version}/{BUCKET}={b}"
@@ -68,8 +92,9 @@ class BucketedStore(VersionedStore):
         previous = self.manifest()
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(F.col(self.key), self.num_buckets))
         if buckets:
-            # Spread rows by (bucket, key): a large bucket is written by many tasks, as several files.
-            out.repartition(F.col(BUCKET), F.col(self.key)).write.mode("errorifexists") \
+            # Rebalance by bucket: adaptive execution packs small buckets into few files and
+            # splits a large bucket over several tasks (and files).
+            out.hint("rebalance", BUCKET).write.mode("errorifexists") \
                 .partitionBy(BUCKET).parquet(f"{self.root}/data/{version}")
         folders = dict(previous)
         for b in buckets:
@@ -78,11 +103,14 @@ class BucketedStore(VersionedStore):
                 folders[b] = path
             else:
                 folders.pop(b, None)  # every row of that bucket is gone
-        manifest = {**(meta or {}), "buckets": {str(b): p for b, p in sorted(folders.items())}}
+        manifest = {**(meta or {}), "num_buckets": self.num_buckets,
+                    "buckets": {str(b): p for b, p in sorted(folders.items())}}
         self.files.write_text(f"{self.version_path(version)}/meta.json", json.dumps(manifest, sort_keys=True))
         self._move_pointer(version)
         return version
 
     def write_all(self, rows: DataFrame, meta: dict | None = None) -> str:
         """Write a full table as the next version (every bucket)."""
+        if self._num_buckets is None and self.current_version() is None:
+            self._num_buckets = buckets_for(rows.count())
         return self.write_buckets(rows, set(range(self.num_buckets)), meta)

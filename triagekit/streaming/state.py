@@ -21,12 +21,12 @@ from triagekit.sources.bucketed import BucketedStore
 STATE_COLUMNS = ["last_request_seq", "first_request_seq", "last_review_seq"]
 STATE_SCHEMA = T.StructType(TICKETS.fields + [T.StructField(c, T.LongType(), True) for c in STATE_COLUMNS])
 
-# Buckets of the streamed ticket table; a micro-batch rewrites only those it touches.
-STREAM_BUCKETS = 64
+def stream_store(spark: SparkSession, root: str, num_buckets: int | None = None) -> BucketedStore:
+    """The streamed ticket table under ``root``: bucketed by ticket id, versioned per batch.
 
-
-def stream_store(spark: SparkSession, root: str, num_buckets: int = STREAM_BUCKETS) -> BucketedStore:
-    """The streamed ticket table under ``root``: bucketed by ticket id, versioned per batch."""
+    A micro-batch rewrites only the buckets it touches; the bucket count follows
+    the starting table's size unless given.
+    """
     return BucketedStore(spark, f"{root}/tickets", key="ticket_id", schema=STATE_SCHEMA, num_buckets=num_buckets)
 
 
