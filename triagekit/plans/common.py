@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.schemas import KB_CHUNKS, MODEL_WEIGHTS, TICKET_COLUMNS, TICKETS
-from triagekit.sources.bucketed import BucketedStore
+from triagekit.sources.bucketed import BucketedStore, buckets_for
 from triagekit.session import fresh_store
 from triagekit.sources.store import VersionedStore
 from triagekit.sources.tables import load_table
@@ -15,6 +15,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
+def ticket_store_like(spark: SparkSession, root: str, tickets: DataFrame) -> BucketedStore:
+    """A ticket store whose bucket count follows the size of ``tickets`` (the table being changed).
+
+    Counting a stored table reads file metadata only, so sizing costs no pass
+    over the merge result that is about to be written.
+    """
+    return ticket_store(spark, root, num_buckets=buckets_for(tickets.count()))
+
+
 def ticket_store(spark: SparkSession, root: str, num_buckets: int | None = None) -> BucketedStore:
     """Ticket-table versions, bucketed by ticket_id (a change touching few tickets rewrites few
     buckets); the bucket count follows the table's size unless given. Version ids are counters."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.text import clean_category as clean_category_expr
 from triagekit.functions.text import score_percent as score_percent_expr
 from triagekit.operators import classifier, tickets as ops
-from triagekit.plans.common import commit_tickets, run_root, table, ticket_store
+from triagekit.plans.common import commit_tickets, run_root, table, ticket_store_like
 from triagekit.plans.training import predict_sql
 
 
@@ -47,17 +47,18 @@ def scored_changes(spark: SparkSession, tables_dir: str, model: classifier.TextM
 
 def ticket_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge scored requests into the ticket table and write the result as the next version."""
-    merged = ops.enforce_constraints(
-        ops.upsert_tickets(table(spark, tables_dir, "tickets"), scored_changes(spark, tables_dir)))
-    return commit_tickets(ticket_store(spark, run_root(spark, "ticket_upsert")), merged,
+    tickets = table(spark, tables_dir, "tickets")
+    merged = ops.enforce_constraints(ops.upsert_tickets(tickets, scored_changes(spark, tables_dir)))
+    return commit_tickets(ticket_store_like(spark, run_root(spark, "ticket_upsert"), tickets), merged,
                           meta={"change": "ticket_upsert"})
 
 
 def ticket_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply valid reviews of known tickets (last review wins) and write the next version."""
     valid = ops.valid_only(ops.validate_reviews(table(spark, tables_dir, "ticket_reviews")))
-    reviewed = ops.apply_reviews(table(spark, tables_dir, "tickets"), valid)
-    return commit_tickets(ticket_store(spark, run_root(spark, "ticket_review")), reviewed,
+    tickets = table(spark, tables_dir, "tickets")
+    reviewed = ops.apply_reviews(tickets, valid)
+    return commit_tickets(ticket_store_like(spark, run_root(spark, "ticket_review"), tickets), reviewed,
                           meta={"change": "ticket_review"})
 
 
