@@ -61,10 +61,12 @@ def load_model(weights: DataFrame, version: str | None = None) -> TextModel:
         if version is None:
             raise ValueError("the weights table holds no model")
     rows = weights.where(F.col("model_version") == F.lit(version))
-    heads = rows.where(F.col("term").isNull()).select("category", "coefficient").collect()
-    categories = sorted({r["category"] for r in rows.select("category").distinct().collect()})
-    intercept_of = {r["category"]: float(r["coefficient"]) for r in heads}
-    intercepts = [intercept_of.get(c, 0.0) for c in categories]
+    # One row per class (a handful): its name and intercept (null-term coefficient).
+    heads = rows.groupBy("category").agg(
+        F.max(F.when(F.col("term").isNull(), F.col("coefficient"))).alias("b")).collect()
+    categories = sorted(r["category"] for r in heads)
+    intercept_of = {r["category"]: r["b"] for r in heads}
+    intercepts = [float(intercept_of[c]) if intercept_of[c] is not None else 0.0 for c in categories]
     terms = (
         rows.where(F.col("term").isNotNull())
         .groupBy("term")
