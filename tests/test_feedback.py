@@ -50,6 +50,12 @@ def test_refresh_then_second_run_exports_nothing(spark, scratch):
     assert all(r["description"] == "" for r in exported.collect())
     data = read_dataset(stores.datasets)
     assert data.count() == 6
+    # The refreshed version wrote only the appended rows and lists the earlier part too.
+    from triagekit.sources.csv_exports import read_dataset_csv
+
+    current = stores.datasets.current_version()
+    assert len(stores.datasets.meta(current)["parts"]) == 2
+    assert read_dataset_csv(spark, stores.datasets.data_path(current)).count() == 5
     assert stores.reports.current_version() == stores.datasets.current_version()
     used = {r["ticket_id"]: r["used_for_training"] for r in stores.tickets.read().collect()}
     assert used == {**{f"e{i}": True for i in range(5)}, "n1": None, "u1": True, "p1": False}

@@ -178,9 +178,43 @@ def publish_dataset(store: VersionedStore, dataset: DataFrame, meta: dict | None
     return version
 
 
+def dataset_parts(store: VersionedStore, version: str) -> list[str]:
+    """Folders holding a dataset version's rows: its own data, or the parts listed in its manifest."""
+    return store.meta(version).get("parts") or [store.data_path(version)]
+
+
 def read_dataset(store: VersionedStore, version: str | None = None) -> DataFrame:
     version = version or store.current_version()
-    return csv_exports.read_dataset_csv(store.spark, store.data_path(version))
+    parts = dataset_parts(store, version)
+    return csv_exports.read_dataset_csv(store.spark, parts[0]) if len(parts) == 1 else \
+        _union_all([csv_exports.read_dataset_csv(store.spark, p) for p in parts])
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def publish_appended(store: VersionedStore, rows: DataFrame, meta: dict | None = None,
+                     version: str | None = None, move_pointer: bool = True) -> str:
+    """Publish the current version plus ``rows`` as a new version, writing only ``rows``.
+
+    The new version's manifest lists the previous version's parts and its own
+    folder, so earlier versions stay untouched and appending costs the new rows only.
+    """
+    base = store.current_version()
+    version = version or store.next_stamp()
+    if store.files.exists(store.version_path(version)):
+        raise FileExistsError(version)
+    csv_exports.write_dataset_csv(rows, store.data_path(version))
+    parts = (dataset_parts(store, base) if base else []) + [store.data_path(version)]
+    store.files.write_text(f"{store.version_path(version)}/meta.json",
+                           json.dumps({**(meta or {}), "parts": parts}, sort_keys=True))
+    if move_pointer:
+        store.publish(version)
+    return version
 
 
 def dataset_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
