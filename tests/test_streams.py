@@ -156,3 +156,28 @@ def test_stream_results_equal_batch_analysis(spark, sf001, scratch):
            for r in spark.read.parquet(f"{scratch}/results").collect()}
     assert got == expected
     assert _rows(store.read()) == _rows(tops.upsert_tickets(tickets, scored_changes(spark, sf001, model)))
+
+
+def test_review_before_its_ticket_is_rejected_then_applies(spark, sf001, scratch):
+    import datetime as dt
+
+    from triagekit.schemas import TICKET_REQUESTS, TICKET_REVIEWS
+
+    t0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
+    model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
+    store = stream_store(spark, f"{scratch}/store", num_buckets=4)
+    seed_store(store, tickets)
+    reviews = review_stream.process_batch(store, f"{scratch}/review_rejects")
+    requests = analyze_stream.process_batch(store, model, f"{scratch}/request_rejects")
+    # Made-up ticket id and texts for the test.
+    early = spark.createDataFrame([("T-NEW", "Network", t0, 900_001)], TICKET_REVIEWS)
+    reviews(early, 0)
+    assert spark.read.parquet(f"{scratch}/review_rejects").first()["reject_reason"] == "unknown_ticket"
+    request = spark.createDataFrame([("T-NEW", "VPN drops", "High", "hotel wifi", t0, 900_002)], TICKET_REQUESTS)
+    requests(request, 0)
+    late = spark.createDataFrame([("T-NEW", "Network", t0 + dt.timedelta(hours=1), 900_003)], TICKET_REVIEWS)
+    reviews(late, 1)
+    row = store.read().where("ticket_id = 'T-NEW'").first()
+    assert row["confirmed_category"] == "Network" and row["source"] == "Production"
+    assert row["reviewed_at"] is not None and row["used_for_training"] is False
