@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.llm.language_id import identify_language, learn_languages
+from triagekit.llm.pseudonyms import pseudonymise
 from triagekit.llm.repeated_passages import remove_repeated_passages
 from triagekit.llm.similar_documents import link_similar_documents
+from triagekit.llm.similar_vectors import link_similar_vectors
+from triagekit.llm.sentence_pieces import decode_pieces, encode_pieces
+from triagekit.llm.source_mixing import mix_sources
+from triagekit.llm.token_files import read_token_files, write_token_files
+from triagekit.llm.url_filter import filter_urls
+from triagekit.llm.vector_search import scaled_components, search_top_k
+from triagekit.session import fresh_store
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+PSEUDONYM_KEY_CONF = "triagekit.pseudonym.key"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the pseudonyms, from the session's settings."""
+    return spark.conf.get(PSEUDONYM_KEY_CONF, "change-me")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +43,55 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its set of five-word shingles and its group of near copies."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return link_similar_documents(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words a mix of all sources to their target weights takes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mix_sources(docs)[1].drop("_row")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host and path of its address, the rule that fits, and whether it is allowed."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its text with personal values replaced by linked pseudonyms."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, pseudonym_key(spark))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its near duplicates of the same label, their group, and whether it is the one to keep."""
+    return (link_similar_vectors(_table(spark, tables_dir, "embeddings"))
+            .select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language. A fifth of the documents is held out from learning."""
+    docs = (_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+            .withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0))
+    model = learn_languages(docs.where("not held_out"))
+    return identify_language(docs.drop("lang"), model).drop("text")
+
+
+def token_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where its token ids lie in the written files, and their checksum."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    files = write_token_files(docs, fresh_store(spark, "tokens"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
+    return read_token_files(files)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by whole-number inner product."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", scaled_components(F.col("embedding")).alias("vector"))
+    return search_top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its piece ids, and whether decoding them gives back the text."""
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(docs, model).select("doc_id", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))

@@ -11,8 +11,9 @@ The join is exact and aware of sizes:
 
 The boundary is the largest size for which listing subsets makes no more rows than
 scanning lists and comparing. Equal sets are one node throughout, whatever the number
-of copies. Within a list, every set is first compared with the list's head; only sets
-that are still in different components are then compared with each other.
+of copies. Every set is first compared with the heads of a few of its lists, which joins
+most near copies; only sets of lists that still hold different components are then compared
+with each other, in blocks.
 """
 
 from __future__ import annotations
@@ -29,9 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagekit.llm.components import connected_components
-from triagekit.llm.text_hashing import scramble, parts, read_words, run_hashes
+from triagekit.llm.text_hashing import parts, read_words, run_hashes, scramble
+from triagekit.operators.common import checked_broadcast
 from triagekit.session import checkpoint_dir
 
+FIRST_TRIES = 4  # items of a set on which it first meets others
+BLOCK_SETS = 256  # sets on each side of a block that is compared at once
+ITEMS_AT_ONCE = 8192
+BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes sent to every task at most; beyond, texts are shuffled
+
 _SUBSETS = "array<struct<key:bigint,smaller:boolean>>"
 
 
@@ -51,8 +58,8 @@ class Similarity:
         return -(-self.percent * n // 100)
 
     def spare(self, n):
-        """Shared items asked for beyond the first, so that one common passage links nothing."""
-        return np.maximum(1, n // 16)
+        """Shared items asked for, so that a common passage alone makes no candidates."""
+        return np.maximum(1, np.minimum(n // 4, 16 + n // 16))
 
     def listed(self, n):
         """Leading items of a set that go into inverted lists."""
@@ -181,24 +188,74 @@ def _large_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> D
                                                "sets binary, sizes binary")
               .groupBy("stripe").applyInArrow(_shared_items, "set_id long, n int, items binary, counts binary")
               .groupBy("set_id", "n").agg(F.collect_list(F.struct("items", "counts")).alias("found")))
-    listed = shared.mapInArrow(_rarest(similarity), "item long, set_id long, n int").checkpoint()
+    listed = shared.mapInArrow(_rarest(similarity), "set_id long, n int, items array<long>, few array<long>").checkpoint()
+    members = _members(texts, sets, listed, similarity).checkpoint()
 
-    heads = listed.groupBy("item").agg(F.min("set_id").alias("a"), F.min_by("n", "set_id").alias("n_a"))
+    few = listed.select("set_id", "n", F.explode("few").alias("item"))
+    heads = few.groupBy("item").agg(F.min("set_id").alias("a"), F.min_by("n", "set_id").alias("n_a"))
     fits = f"100 * least(n_a, n) >= {similarity.percent} * greatest(n_a, n)"
-    pairs = listed.join(heads, "item").where("a != set_id").where(fits).select("a", F.col("set_id").alias("b")).distinct()
-    members = _members(texts, sets, listed, similarity).checkpoint()
+    pairs = few.join(heads, "item").where("a != set_id").where(fits).select("a", F.col("set_id").alias("b")).distinct()
     links = _verified(pairs, members, similarity).checkpoint()
 
-    # Sets of one list that are still apart: each one outside the head's component meets all others.
+    # Only lists whose sets are still in several components matter now.
     groups = connected_components(links, "a", "b")
     placed = (listed.join(groups, listed["set_id"] == groups["node"], "left")
-              .select("item", "set_id", "n", F.coalesce("component", "set_id").alias("c")))
-    main = placed.groupBy("item").agg(F.min_by("c", "set_id").alias("main"), F.min("c").alias("lo"), F.max("c").alias("hi"))
-    split = placed.join(main.where("lo != hi").select("item", "main"), "item")
-    apart = split.where("c != main").select("item", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("c").alias("c_a"))
-    rest = (apart.join(split, "item").where("c_a != c and (c = main or a < set_id)").where(fits)
-            .select("a", F.col("set_id").alias("b")).distinct())
-    return links.unionByName(_verified(rest, members, similarity))
+              .select("set_id", F.coalesce("component", "set_id").alias("c"), F.explode("items").alias("item")))
+    mixed = (placed.groupBy("item").agg(F.min("set_id").alias("head"), F.min("c").alias("lo"), F.max("c").alias("hi"))
+             .where("lo != hi").select("item", "head"))
+    open_sets = placed.join(mixed, "item").select("head", "set_id", "c").distinct().checkpoint()
+    return links.unionByName(_links_within_groups(open_sets, members, similarity))
+
+
+def _links_within_groups(open_sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare sets that meet in lists, in blocks of ``BLOCK_SETS``.
+
+    Lists that have a set in common make one group. In a group, the sets outside its largest
+    component are compared with all others; a set travels once to each block of the other side.
+    """
+    joined = connected_components(open_sets, "head", "set_id")
+    sets = (open_sets.select("set_id", "c").distinct().join(joined, F.col("set_id") == F.col("node"))
+            .select("set_id", "c", F.col("component").alias("g")))
+    parts_of = sets.groupBy("g", "c").agg(F.count("*").alias("k"))
+    shape = (parts_of.groupBy("g").agg(F.max_by("c", F.struct("k", "c")).alias("main"), F.sum("k").alias("size"),
+                                       F.max("k").alias("largest"))
+             .select("g", "main", F.ceil((F.col("size") - F.col("largest")) / BLOCK_SETS).cast("int").alias("rows"),
+                     F.ceil(F.col("size") / BLOCK_SETS).cast("int").alias("columns")))
+    sets = sets.join(shape, "g").join(members, "set_id")
+    own, every = "int(pmod(xxhash64(set_id), {}))", "explode(sequence(0, {} - 1))"
+    row_side = sets.where("c != main").selectExpr("g", own.format("rows") + " AS i", every.format("columns") + " AS j",
+                                                  "true AS is_row", "set_id", "items")
+    column_side = sets.selectExpr("g", every.format("rows") + " AS i", own.format("columns") + " AS j",
+                                  "false AS is_row", "set_id", "items")
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids = block.column("set_id").to_numpy()
+        items = [np.frombuffer(x, np.uint64) for x in block.column("items").to_pylist()]
+        is_row = block.column("is_row").to_numpy()
+        sizes = np.array([len(x) for x in items])
+        known, codes = np.unique(np.concatenate(items), return_inverse=True)
+        owner = np.repeat(np.arange(len(items)), sizes)
+        order = np.argsort(codes, kind="stable")
+        codes, owner = codes[order], owner[order]
+        shared = np.zeros((len(items), len(items)), np.float32)
+        for start in range(0, len(known), ITEMS_AT_ONCE):
+            here = slice(*np.searchsorted(codes, [start, start + ITEMS_AT_ONCE]))
+            has = np.zeros((len(items), min(ITEMS_AT_ONCE, len(known) - start)), np.float32)
+            has[owner[here], codes[here] - start] = 1
+            shared += has @ has.T
+        similar = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
+        left, right = np.nonzero(similar & is_row[:, None] & ~is_row)
+        names, place = np.unique(ids, return_inverse=True)
+        left, right, label, before = place[left], place[right], np.arange(len(names)), None
+        while before is None or (label != before).any():
+            before = label.copy()
+            smaller = np.minimum(label[left], label[right])
+            np.minimum.at(label, left, smaller)
+            np.minimum.at(label, right, smaller)
+        linked = np.flatnonzero(label != np.arange(len(names)))
+        return pa.table({"a": names[label[linked]], "b": names[linked]})
+
+    return row_side.unionByName(column_side).groupBy("g", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def _list_items(similarity: Similarity, stripes: int):
@@ -261,21 +318,23 @@ def _shared_items(stripe: pa.Table) -> pa.Table:
 
 
 def _rarest(similarity: Similarity):
-    """Of sets that share enough listed items: the rarest of these, as many as a link must touch."""
+    """Of sets that share enough listed items: the rarest of these, as many as a link must touch,
+    and a few with the smallest hashes, which near copies mostly have in common."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, ids, sizes = [], [], []
+            rows = []
             for set_id, n, found in zip(*(batch.column(c).to_pylist() for c in ("set_id", "n", "found")), strict=True):
                 items = np.frombuffer(b"".join(f["items"] for f in found), np.uint64)
                 counts = np.frombuffer(b"".join(f["counts"] for f in found), np.int32)
                 take = len(items) - int(similarity.wanted(np.int64(n))) + 1
                 if take > 0:
-                    out.append(items[np.lexsort((items, counts))[:take]].view(np.int64))
-                    ids.append(np.full(take, set_id))
-                    sizes.append(np.full(take, n, np.int32))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (out, ids, sizes)],
-                                                 names=["item", "set_id", "n"])
+                    chosen = items[np.lexsort((items, counts))[:take]]
+                    few = np.sort(items)[:FIRST_TRIES]
+                    rows.append((set_id, n, chosen.view(np.int64), few.view(np.int64)))
+            if rows:
+                kinds = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                                 names=["set_id", "n", "items", "few"])
     return choose
 
 
@@ -292,7 +351,7 @@ def _members(texts: DataFrame, sets: DataFrame, listed: DataFrame, similarity: S
                 yield pa.RecordBatch.from_arrays([pa.array(found.ids), pa.array(values, pa.binary())],
                                                  names=["set_id", "items"])
 
-    return (texts.select("_row", "_text").join(wanted, "_row").select("_text")
+    return (texts.select("_row", "_text").join(checked_broadcast(wanted, BROADCAST_ROWS), "_row").select("_text")
             .mapInArrow(members, "set_id long, items binary").dropDuplicates(["set_id"]))
 
 
