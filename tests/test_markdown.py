@@ -1,77 +1,50 @@
-"""Article parsing and chunking against a plain-Python reading of the same rules."""
+"""Article parsing, chunking and the chunk index on small made-up articles."""
 
 from __future__ import annotations
 
-import re
-
-import pyarrow.parquet as pq
 import pytest
 
 from triagekit.operators import knowledge as ops
-from triagekit.schemas import ARTICLE_SECTIONS, CHUNK_SECTIONS
 from triagekit.sources.markdown import markdown_scan
 
 
-def _title(content: str, file_name: str) -> str:
-    m = re.search(r"^#\s+(.+)$", content, re.M)
-    if m:
-        return m.group(1).strip()
-    return re.sub(r"\.md$", "", file_name).replace("_", " ").title()
-
-
-def _slug(text: str) -> str:
-    return re.sub(r"[^a-z0-9]", "_", text.lower()).strip("_")
-
-
-def _section(content: str, name: str) -> str:
-    m = re.search(rf"^##\s+{re.escape(name)}\s*$\n(.*?)(?=^##\s+|\Z)", content, re.M | re.S)
-    return m.group(1).strip() if m else ""
-
-
-def _chunks(articles: list[dict]) -> dict[str, dict]:
-    out: dict[str, dict] = {}
-    for a in articles:
-        if not a["file_name"].endswith(".md"):
-            continue
-        content = a["content"].replace("\r\n", "\n")
-        title = _title(content, a["file_name"])
-        stem = re.sub(r"\.md$", "", a["file_name"])
-        for i, name in enumerate(CHUNK_SECTIONS):
-            body = _section(content, name)
-            if not body:
-                continue
-            cid = "__".join([stem, _slug(title), _slug(name), str(i)])
-            row = dict(chunk_id=cid, file_name=a["file_name"], file_path=a["file_path"], title=title,
-                       category=_section(content, "Category"), subcategory=_section(content, "Subcategory"),
-                       section=name, chunk_index=i, chunk_text=body)
-            if cid not in out or a["file_path"] > out[cid]["file_path"]:
-                out[cid] = row
-    return out
-
-
-def _articles(path: str) -> list[dict]:
-    return pq.read_table(f"{path}/kb_articles.parquet").to_pylist()
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_chunks_titles_sections_match_python(spark, request, which):
-    folder = request.getfixturevalue(which)
-    arts = _articles(folder)
-    df = spark.read.parquet(f"{folder}/kb_articles.parquet")
-    scanned = markdown_scan(df)
-    expected = _chunks(arts)
-    got = {r["chunk_id"]: r.asDict() for r in ops.markdown_chunks(scanned).collect()}
-    assert got == expected
+ARTICLE = """Intro before any heading
+#NoBlank is not a title
+# VPN drops / often  
+## Category
+Network
+
+## Symptoms
+
+Disconnects hourly.
+### Seen on
+Laptops
+##Likely Causes
+stays in the body
+## Likely Causes   
+Old client.
+## Symptoms
+a second section of this name is ignored
+## symptoms
+so is one in lower case
+"""
+
+
+def test_title_and_sections_of_an_article(spark):
+    rows = [("kb/vpn_drops.md", "vpn_drops.md", ARTICLE),
+            ("kb/old_printer.md", "old_printer.md", "## Symptoms\nPaper jam\n"),
+            ("kb/blank.md", "blank.md", "#\n\nNot a title\n## \nSymptoms\nNot a section\n")]
+    scanned = markdown_scan(spark.createDataFrame(rows, "file_path string, file_name string, content string"))
     titles = {r["file_path"]: (r["title"], r["slug"]) for r in ops.article_titles(scanned).collect()}
-    for a in arts:
-        if a["file_name"].endswith(".md"):
-            t = _title(a["content"].replace("\r\n", "\n"), a["file_name"])
-            assert titles[a["file_path"]] == (t, _slug(t))
-    sections = {(r["file_path"], r["name"]): r["body"] for r in ops.article_sections(scanned).collect()}
-    for a in arts:
-        if a["file_name"].endswith(".md"):
-            for name in ARTICLE_SECTIONS:
-                assert sections[(a["file_path"], name)] == _section(a["content"].replace("\r\n", "\n"), name)
+    assert titles == {"kb/vpn_drops.md": ("VPN drops / often", "vpn_drops___often"),
+                      "kb/old_printer.md": ("Old Printer", "old_printer"), "kb/blank.md": ("Blank", "blank")}
+    bodies = {(r["file_path"], r["name"]): r["body"] for r in ops.article_sections(scanned).collect() if r["body"]}
+    assert bodies == {
+        ("kb/vpn_drops.md", "Category"): "Network",
+        ("kb/vpn_drops.md", "Symptoms"): "Disconnects hourly.\n### Seen on\nLaptops\n##Likely Causes\nstays in the body",
+        ("kb/vpn_drops.md", "Likely Causes"): "Old client.",
+        ("kb/old_printer.md", "Symptoms"): "Paper jam",
+    }
 
 
 def test_edge_cases(spark):

@@ -10,7 +10,7 @@ the folders of its manifest.
 
 Layout::
 
-    <root>/data/<version>/bucket=<b>/     rows of bucket b written by that version
+    <root>/data/<version>-<attempt>/_bucket=<b>/   rows of bucket b written by that version
     <root>/versions/<version>/meta.json   manifest {"buckets": {b: folder}, ...}
     <root>/_pointer/<counter>             current version id
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,6 @@ class BucketedStore(VersionedStore):
             self._num_buckets = int(self.meta(version)["num_buckets"])
         return self._num_buckets
 
-    def bucket_dir(self, version: str, b: int) -> str:
-        return f"{self.root}/data/{version}/{BUCKET}={b}"
-
     def manifest(self, version: str | None = None) -> dict[int, str]:
         version = version or self.current_version()
         if version is None:
@@ -87,18 +85,23 @@ class BucketedStore(VersionedStore):
         return {r["b"] for r in rows}
 
     def write_buckets(self, rows: DataFrame, buckets: set[int], meta: dict | None = None) -> str:
-        """Write ``rows`` (all rows of ``buckets``) as the next version; other buckets carry over."""
+        """Write ``rows`` (all rows of ``buckets``) as the next version; other buckets carry over.
+
+        Each attempt writes a folder of its own, which the manifest then claims, so what a
+        crashed attempt left behind is never in the way.
+        """
         version = self.next_counter()
         previous = self.manifest()
+        data = f"{self.root}/data/{version}-{uuid.uuid4().hex[:12]}"
         out = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of(F.col(self.key), self.num_buckets))
         if buckets:
             # Rebalance by bucket: adaptive execution packs small buckets into few files and
             # splits a large bucket over several tasks (and files).
             out.hint("rebalance", BUCKET).write.mode("errorifexists") \
-                .partitionBy(BUCKET).parquet(f"{self.root}/data/{version}")
+                .partitionBy(BUCKET).parquet(data)
         folders = dict(previous)
         for b in buckets:
-            path = self.bucket_dir(version, b)
+            path = f"{data}/{BUCKET}={b}"
             if self.files.exists(path):
                 folders[b] = path
             else:

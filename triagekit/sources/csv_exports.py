@@ -2,9 +2,9 @@
 
 Exports arrive as a table of whole files (``file_path``, ``content``). Each
 file is split into records with a quote-aware pattern (a quoted field may hold
-commas, newlines and doubled quotes), and each record's fields are parsed by
-Spark's own CSV parser (``from_csv``). Files parse in parallel; a file is
-bounded in size, so no unbounded group reaches one task.
+commas, newlines and doubled quotes), and each record into an array of fields,
+so it may have any number of them. Files parse in parallel; a file is bounded
+in size, so no unbounded group reaches one task.
 """
 
 from __future__ import annotations
@@ -18,15 +18,8 @@ from triagekit.schemas import DATASET_COLUMNS, DATASET_HEADER, MISSING_CELLS
 
 # One CSV record: fields separated by commas; a quoted field may span lines.
 RECORD = r'(?:"(?:[^"]++|"")*+"|[^,\r\n]*+)(?:,(?:"(?:[^"]++|"")*+"|[^,\r\n]*+))*+'
-MAX_FIELDS = 32
-_FIELD_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+# One field with the comma before it.
+FIELD = r',("(?:[^"]++|"")*+"|[^,\r\n]*+)'
 
 # Options that make Spark's CSV reader and writer round-trip every value:
 # header line, doubled quotes, no trimming, quoted newlines.
@@ -58,13 +51,17 @@ def _file_records(files: DataFrame) -> DataFrame:
 
 
 def _fields(record):
-    parsed = F.from_csv(record, _FIELD_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """All fields of a record; quotes around a field are removed and doubled ones inside halved."""
+    def value(field):
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.rlike('(?s)^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1), value)
 
 
 def _header(recs):
     """The first record's names, each stripped of surrounding white space."""
-    return F.transform(_fields(F.element_at(recs, 1)), lambda x: strip_ws(x))
+    return F.transform(_fields(F.coalesce(F.get(recs, 0), F.lit(""))), lambda x: strip_ws(x))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -74,9 +71,11 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """``(file_path, header)``: the first record's names, each stripped of white space."""
-    return _file_records(files).where(F.size("_recs") > 0).select(
-        "file_path", F.filter(_header(F.col("_recs")), lambda x: x.isNotNull()).alias("header"))
+    """``(file_path, header)``: the first record's names, each stripped of white space.
+
+    An empty file has one empty name, so every expected column counts as missing.
+    """
+    return _file_records(files).select("file_path", _header(F.col("_recs")).alias("header"))
 
 
 def _clean_cell(c):

@@ -91,11 +91,11 @@ def start(requests: DataFrame, model: classifier.TextModel, store: BucketedStore
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(TICKET_REQUESTS).option("pathGlobFilter", file_glob)
+    """Requests arriving in ``folder`` as Parquet files, or as folders of part files."""
+    reader = spark.readStream.schema(TICKET_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def analyze_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +104,7 @@ def analyze_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = stream_store(spark, root)
     seed_store(store, table(spark, tables_dir, "tickets"))
     model = classifier.load_model(table(spark, tables_dir, "model_weights"))
-    stream = request_stream(spark, tables_dir, "ticket_requests.parquet")
-    query = start(stream, model, store, f"{root}/checkpoint", f"{root}/rejected_requests",
-                  results_root=f"{root}/analysis", query_vectors=table(spark, tables_dir, "query_vectors"),
-                  index=table(spark, tables_dir, "kb_chunks"))
+    stream = request_stream(spark, tables_dir, "ticket_requests.parquet*")
+    query = start(stream, model, store, f"{root}/checkpoint", f"{root}/rejected_requests")
     query.awaitTermination()
     return tickets_of(store.read())

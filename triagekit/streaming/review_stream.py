@@ -58,10 +58,10 @@ def start(reviews: DataFrame, store: BucketedStore, checkpoint: str, rejects_roo
 
 def review_stream_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TICKET_REVIEWS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TICKET_REVIEWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def review_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def review_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_root(spark, KIND)
     store = stream_store(spark, root)
     seed_store(store, table(spark, tables_dir, "tickets"))
-    stream = review_stream_source(spark, tables_dir, "ticket_reviews.parquet")
+    stream = review_stream_source(spark, tables_dir, "ticket_reviews.parquet*")
     query = start(stream, store, f"{root}/checkpoint", f"{root}/rejected_reviews")
     query.awaitTermination()
     return tickets_of(store.read())
