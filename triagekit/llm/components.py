@@ -21,8 +21,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     low, high = F.least(left, right), F.greatest(left, right)
     usable = F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))
     edges = links.where(usable).select(high.alias("u"), low.alias("v")).distinct().checkpoint()
-    state = _state(edges)
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         edges = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
@@ -30,13 +29,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         hung = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = hung.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
-        last, state = state, _state(edges)
-        if state == last:
-            break
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def _state(edges: DataFrame) -> tuple:
-    """The number of edges and a digest that doesn't depend on their order."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other, and that one on none."""
+    rows, nodes = edges.agg(F.count("*"), F.count_distinct("u")).first()
+    return rows == nodes and edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").isEmpty()

@@ -56,8 +56,9 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     slim = keyed.select("_row_a", "_row_b", texts.alias("_text"))
 
     anchors = _repeated(slim.mapInArrow(_anchor_blocks(window, stripes), _BLOCK))
-    suspects = _with_places(slim, anchors)
-    windows = _repeated(suspects.mapInArrow(_window_blocks(window, stripes), _BLOCK))
+    # The same rows meet the places twice, so Spark shuffles the texts once for both.
+    suspects = _with_places(keyed, anchors)
+    windows = _repeated(suspects.mapInArrow(_window_blocks(text_col, window, stripes), _BLOCK))
 
     schema = T.StructType([*out.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
@@ -109,15 +110,15 @@ def _anchor_blocks(window: int, stripes: int):
     return blocks
 
 
-def _window_blocks(window: int, stripes: int):
+def _window_blocks(text_col: str, window: int, stripes: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("_places").is_valid())
-            for part in parts(batch, "_text"):
-                words = read_words(part.column("_text"))
+            for part in parts(batch, text_col):
+                words = read_words(part.column(text_col))
                 starts, anchor, _ = _anchors(words, window)
                 starts = starts[_marks(part, words)[anchor]]
-                other = read_words(part.column("_text"), seed=1)
+                other = read_words(part.column(text_col), seed=1)
                 yield from _deal(run_hashes(words.hashes, window)[starts],
                                  run_hashes(other.hashes, window)[starts], words, starts, part, stripes)
     return blocks

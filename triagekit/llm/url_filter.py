@@ -43,9 +43,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _grams(host: Column, path: Column) -> Column:
     """Character n-grams of ``^host path$``; host and path are kept apart by a blank."""
     text = F.concat(F.lit("^"), host, F.lit(" "), path, F.lit("$"))
-    return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
-        for n in GRAM_LENGTHS]))
+
+    def grams(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    return F.flatten(F.array(*map(grams, GRAM_LENGTHS)))
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, url_col: str = "url",
@@ -80,7 +83,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | N
     model = Pipeline(stages=[
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_block", probabilityCol="_p",
-                           rawPredictionCol="_raw", regParam=0.001, maxIter=50),
+                           rawPredictionCol="_raw", regParam=0.001, maxIter=50, standardization=False),
     ]).fit(known)
     known.unpersist()
     scored = model.transform(judged.withColumn("_grams", _grams(F.col("host"), F.col("path"))))
