@@ -11,6 +11,7 @@ from triagekit.operators.common import with_position
 from triagekit.plans.common import model_store, run_root, table
 from triagekit.plans.datasets import combined_dataset, dataset_store, publish_dataset
 from triagekit.schemas import MODEL_WEIGHTS
+from triagekit.session import checkpoint_dir
 from triagekit.sources.store import VersionedStore
 
 # Training keeps every term within the document-frequency bounds by default;
@@ -57,6 +58,7 @@ def _keyed(dataset: DataFrame) -> DataFrame:
     """Dataset rows with classifier text and a row key, fixed by a reliable checkpoint."""
     rows = dataset.select("category", "source", classifier_text_expr().alias("text"),
                           "ticket_id", "subcategory", "priority", "description")
+    checkpoint_dir(rows.sparkSession)
     return dops.with_row_key(rows).checkpoint(eager=True)
 
 
@@ -115,6 +117,7 @@ def model_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on Public rows, report on Synthetic rows (cross-source accuracy)."""
+    checkpoint_dir(spark)
     tagged = dops.source_holdout(combined_dataset(spark, tables_dir))
     keyed = dops.with_row_key(tagged.select("category", "split", classifier_text_expr().alias("text"))) \
         .checkpoint(eager=True)
