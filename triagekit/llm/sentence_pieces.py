@@ -36,62 +36,73 @@ class PieceModel:
         self.byte_ids = {int(names[i][3:-1], 16): i for i in ids if model.is_byte(i)}
         self.ids = {names[i]: i for i in ids if i not in special and not model.is_byte(i)}
         self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
         self.texts = [b"" if i in special else names[i].replace(MARK, " ").encode() for i in ids]
         for byte, i in self.byte_ids.items():
             self.texts[i] = bytes([byte])
         if any(MARK in p.lstrip(MARK) for p in self.ids):
             raise ValueError("the model has pieces that cross the start of a word")
+        self.codes = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
+        self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.apart = lru_cache(maxsize=1 << 20)(self._apart)
         self.whole = cache(lambda piece: self._merged(piece) == [piece])
         self.words = WordEncoder(self.encode_words, lambda w: not w)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until none can be merged."""
-        parts = list(text)
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
-            best = min(ranks)
-            if best == np.inf:
-                break
+        parts, rank = list(text), self.ranks.get
+        ranks = [rank(a + b, np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+        while ranks and (best := min(ranks)) < np.inf:
             i = ranks.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            for j in (i - 1, i):  # the new part's neighbours
+                if 0 <= j < len(ranks):
+                    ranks[j] = rank(parts[j] + parts[j + 1], np.inf)
         return parts
 
     def _apart(self, left: str, right: str) -> bool:
         return self._merged(left + right) == [left, right]
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        """The piece that ends the encoding of ``word[:end]``, given those of all shorter prefixes."""
-        if word[end - 1] not in self.ids:
-            return word[end - 1]
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in self.ids and self.whole(piece) and (
-                    start == 0 or last[start] not in self.ids or self.apart(last[start], piece)):
-                return piece
-        raise AssertionError("every prefix has an encoding")
+    def _extend(self, word: str, known: int, last: list[str], reach: list[int]) -> None:
+        """Add the states of the prefixes of ``word`` that are longer than ``known``.
+
+        ``last[end]`` is the piece that ends the encoding of ``word[:end]``, and ``reach[end]``
+        the first place from which ``word[:end]`` could still be the beginning of a piece.
+        """
+        ids, beginnings, whole, apart = self.ids, self.beginnings, self.whole, self.apart
+        start = reach[known]
+        for end in range(known + 1, len(word) + 1):
+            while start < end and word[start:end] not in beginnings:
+                start += 1
+            reach.append(start)
+            for at in range(start, end):
+                piece = word[at:end]
+                if piece in ids and whole(piece) and (at == 0 or last[at] not in ids or apart(last[at], piece)):
+                    last.append(piece)
+                    break
+            else:  # a character outside the vocabulary becomes its bytes
+                char = word[end - 1]
+                last.append(char)
+                self.codes[char] = np.array([self.byte_ids[b] for b in char.encode()], np.int32).tobytes()
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids (32 bits each) of marked words or texts."""
         marked = [w.replace(" ", MARK) for w in words]
         codes: dict[str, bytes] = {}
-        before, last = "", [""]
+        before, last, reach = "", [""], [0]
         for word in sorted(set(marked)):
             common = 0
             for a, b in zip(before, word, strict=False):
                 if a != b:
                     break
                 common += 1
-            del last[common + 1:]
-            for end in range(common + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
-            before, ids, end = word, [], len(word)
+            del last[common + 1:], reach[common + 1:]
+            self._extend(word, common, last, reach)
+            before, found, end = word, [], len(word)
             while end:
-                piece = last[end]
-                ids.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-                end -= len(piece)
-            codes[word] = np.array([i for piece in reversed(ids) for i in piece], np.int32).tobytes()
+                found.append(self.codes[last[end]])
+                end -= len(last[end])
+            codes[word] = b"".join(reversed(found))
         return [codes[w] for w in marked]
 
     def encode(self, texts: list[str]) -> list[bytes]:
