@@ -72,6 +72,18 @@ def test_fit_minimises_the_objective(spark, train_df):
     assert acc > 1 / 3
 
 
+def test_two_classes_and_a_bound_on_the_rows(spark, train_df):
+    two = train_df.where("category != 'Access'")
+    model = classifier.fit(two, "row_key", "text", "category", min_df=1, max_df=1.0)
+    assert model.categories == ["Hardware", "Network"] and model.intercepts[0] == 0.0
+    preds = classifier.predict(two, model, key="row_key", text_col="text")
+    assert evaluation.accuracy(two.join(preds, "row_key"), label="category").first()["accuracy"] == 1.0
+    part = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0, max_rows=12)
+    assert 0 < part.terms.count() < features.vocabulary_fit(train_df, "text", min_df=1, max_df=1.0).count()
+    with pytest.raises(ValueError, match="classes"):
+        classifier.fit(train_df.where("category = 'Access'"), "row_key", "text", "category", min_df=1, max_df=1.0)
+
+
 def test_published_model_reloads_and_predicts_the_same(spark, train_df, scratch):
     model = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0)
     store = model_store(spark, scratch)

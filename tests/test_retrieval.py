@@ -119,3 +119,27 @@ def test_cosine_distance_column(spark):
         .select(cosine_distance("a", "b").alias("d"), l2_norm("a").alias("n")).first()
     want = 1 - np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
     assert abs(row["d"] - want) < 1e-12 and abs(row["n"] - np.linalg.norm(a)) < 1e-12
+
+
+def test_text_search_finds_sections_by_their_own_wording(spark):
+    from triagekit.functions.markdown import embedding_text
+    from triagekit.plans.retrieval import search_texts
+
+    # Made-up articles of one section each.
+    bodies = ["restart the vpn client", "replace the toner", "unlock the account", "order a new laptop",
+              "join the guest wifi", "restart the vpn client"]
+    chunks = spark.createDataFrame(
+        [(f"c{i}", f"{i}.md", f"{i}.md", "Guide", "Help", "", "Resolution", 3, body) for i, body in enumerate(bodies)],
+        "chunk_id string, file_name string, file_path string, title string, category string, subcategory string, "
+        "section string, chunk_index int, chunk_text string")
+    own = [r["text"] for r in chunks.orderBy("chunk_id").select(embedding_text().alias("text")).collect()]
+    texts = [own[0], own[2], own[2], "", None]
+    queries = spark.createDataFrame([(i, f"T{i}", t) for i, t in enumerate(texts)], "seq long, ticket_id string, text string")
+    found = {}
+    for r in search_texts(queries, chunks).orderBy("seq", "rank").collect():
+        found.setdefault(r["seq"], []).append(r)
+    assert {seq: [r["rank"] for r in hits] for seq, hits in found.items()} == dict.fromkeys(range(5), [1, 2, 3, 4, 5])
+    assert [r["chunk_id"] for r in found[0][:2]] == ["c0", "c5"]  # equal texts: the smaller id first
+    assert found[1][0]["chunk_text"] == "unlock the account" and abs(found[1][0]["distance"]) < 1e-5
+    assert [r["chunk_id"] for r in found[1]] == [r["chunk_id"] for r in found[2]]
+    assert found[3][0]["ticket_id"] == "T3"

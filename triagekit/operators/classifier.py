@@ -4,7 +4,7 @@ A model is stored as one long table ``(model_version, term, idf, category,
 coefficient)``, with a null term for the intercepts. Scoring joins each
 document's term counts to that table (broadcast after a size check) and sums
 per document, so a model of any vocabulary size scores any number of tickets
-without a Python worker. Fitting uses MLlib's distributed L-BFGS.
+without a Python worker. Fitting sums gradients over the cluster once per pass.
 """
 
 from __future__ import annotations
@@ -14,15 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from triagekit.operators.common import checked_broadcast
 from triagekit.operators.features import indexed_features, raw_weight, term_counts, vocabulary_fit
+from triagekit.operators.solver import fit_softmax
 from triagekit.schemas import MODEL_WEIGHTS
 
 
@@ -126,66 +123,41 @@ def predict(docs: DataFrame, model: TextModel, key: str, text_col: str | None =
     )
 
 
-def _sparse_vector(size: int) -> Column:
-    payload = F.to_json(F.struct(F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices"),
-        F.coalesce(F.col("values"), F.array().cast("array<double>")).alias("values"),
-    ).alias("v")))
-    return F.from_json(payload, T.StructType([T.StructField("v", VectorUDT())]))["v"]
-
-
-# Training rows per partition: enough work per task to outweigh the per-iteration
-# coefficient broadcast and gradient merge, while large inputs still spread out.
+# Training rows per partition: enough work per task to outweigh the coefficient
+# broadcast and gradient merge of each pass, while large inputs still spread out.
 ROWS_PER_TRAINING_PARTITION = 4096
+MAX_CLASSES = 1000
 
 
 def fit(train: DataFrame, key: str, text_col: str, label_col: str, *, min_df: int = 2,
-        max_df: float = 0.9, max_features: int | None = None, C: float = 1.0,
-        max_iter: int = 1000, tol: float = 1e-4) -> TextModel:
+        max_df: float = 0.9, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-4,
+        max_rows: int = 500_000) -> TextModel:
     """Fit vocabulary and an L2 logistic regression (``C`` as in the primal objective).
 
-    ``C * sum(loss) + 0.5 * ||W||^2`` is minimised via MLlib with
-    ``regParam = 1 / (C * n)`` and no feature standardisation; classes are
-    sorted names; two classes use the binomial family, more the multinomial.
-    ``tol`` is the stopping tolerance of L-BFGS (1e-4, the usual default of
-    single-machine solvers for this objective).
+    ``C * sum(loss) + 0.5 * ||W||^2`` is minimised until no part of its gradient
+    exceeds ``tol``; classes are sorted names, ``MAX_CLASSES`` at most.
+
+    ``max_rows`` bounds the labelled rows to learn from, and with them the vocabulary and
+    the model that the driver holds. Beyond it, about that many rows are drawn by a hash of ``key``.
     """
-    vocab = vocabulary_fit(train, text_col, min_df=min_df, max_df=max_df, max_features=max_features)
+    n = train.count()
+    if n > max_rows:
+        train = train.where(F.pmod(F.xxhash64(key, F.lit("fit")), F.lit(1 << 30)) < F.lit(int(max_rows / n * (1 << 30))))
+    vocab = vocabulary_fit(train, text_col, min_df=min_df, max_df=max_df)
     size = vocab.count()
-    categories = sorted(r[0] for r in train.select(label_col).distinct().collect())
-    if len(categories) < 2:
-        raise ValueError("at least two classes are needed to fit the classifier")
+    categories = sorted(r[0] for r in train.select(label_col).distinct().limit(MAX_CLASSES + 1).collect())
+    if not 2 <= len(categories) <= MAX_CLASSES:
+        raise ValueError(f"the classifier needs 2 to {MAX_CLASSES} classes")
     feats = indexed_features(train, vocab, key, text_col)
-    labelled = train.select(key, label_col).join(feats, key, "left")
     cats = F.array(*[F.lit(c) for c in categories])
-    data = labelled.select(
-        _sparse_vector(size).alias("features"),
-        (F.array_position(cats, F.col(label_col)) - 1).cast("double").alias("label"),
+    data = train.select(key, label_col).join(feats, key, "left").select(
+        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
+        (F.array_position(cats, F.col(label_col)) - 1).cast("int").alias("label"),
     )
-    n = train.count()
     parallelism = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-    data = data.repartition(parts)
-    lr = LogisticRegression(
-        family="binomial" if len(categories) == 2 else "multinomial",
-        regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, maxIter=max_iter, tol=tol,
-    )
-    # L-BFGS passes over the features once per iteration: keep them materialised.
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = lr.fit(data)
-    finally:
-        data.unpersist()
-    if len(categories) == 2:
-        beta = fitted.coefficients.toArray()
-        coef = np.vstack([np.zeros_like(beta), beta])
-        intercepts = [0.0, float(fitted.intercept)]
-    else:
-        coef = fitted.coefficientMatrix.toArray()
-        intercepts = [float(x) for x in fitted.interceptVector.toArray()]
+    parts = max(1, min(parallelism, math.ceil(min(n, max_rows) / ROWS_PER_TRAINING_PARTITION)))
+    coef, intercepts = fit_softmax(data.repartition(parts), len(categories), size, C, tol, max_iter)
     spark = train.sparkSession
     # The coefficient matrix is the fitted model itself (classes x vocabulary),
     # already held by the driver; it goes back to the cluster once, via Arrow.
@@ -197,4 +169,4 @@ def fit(train: DataFrame, key: str, text_col: str, label_col: str, *, min_df: in
     })
     coefs = spark.createDataFrame(arrow)
     terms = vocab.join(coefs, "index").select("term", "idf", "coefs")
-    return TextModel(None, categories, intercepts, terms)
+    return TextModel(None, categories, intercepts.tolist(), terms)

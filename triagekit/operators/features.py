@@ -22,13 +22,11 @@ def text_ngrams(df: DataFrame, key: str = "ticket_id") -> DataFrame:
     return df.select(key, tokens(classifier_text()).alias("_tok")).select(key, ngrams_of("_tok").alias("terms"))
 
 
-def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max_df: float = 0.9,
-                   max_features: int | None = None) -> DataFrame:
+def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max_df: float = 0.9) -> DataFrame:
     """``(term, index, df, idf)`` fitted on the documents of ``docs``.
 
     Keeps terms with ``min_df <= df <= max_df * n``; ``index`` numbers kept terms
-    from 0 in code-point order; ``idf = ln((1 + n) / (1 + df)) + 1``. With
-    ``max_features`` only the terms of greatest df are kept (ties by term).
+    from 0 in code-point order; ``idf = ln((1 + n) / (1 + df)) + 1``.
     """
     n = docs.count()
     toks = docs.select(tokens(F.col(text_col)).alias("_tok"))
@@ -36,8 +34,6 @@ def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max
     dfs = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     upper = F.lit(Decimal(str(max_df))) * F.lit(n)
     kept = dfs.where((F.col("df") >= F.lit(min_df)) & (F.col("df") <= upper))
-    if max_features is not None:
-        kept = kept.orderBy(F.desc("df"), "term").limit(max_features)
     kept = kept.withColumn("idf", F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
     vocab = with_position(kept, [F.col("term")], name="index", start=0).withColumn("index", F.col("index").cast("int"))
     return require_rows(vocab.select("term", "index", "df", "idf"),

@@ -7,8 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triagekit.functions.markdown import embedding_text as embedding_text_expr
 from triagekit.operators import knowledge as ops
-from triagekit.operators.embeddings import Encoder, default_encoder, embed_texts
+from triagekit.operators.embeddings import Encoder, default_encoder, embed_column, embed_texts
 from triagekit.plans.common import index_store, run_root, table
 from triagekit.schemas import INDEX_COLUMNS
 from triagekit.sources.markdown import markdown_scan as scan
@@ -46,8 +47,7 @@ def embedding_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embedded_chunks(chunks: DataFrame, encoder_factory: Callable[[], Encoder] = default_encoder) -> DataFrame:
     """Chunks with an ``embedding`` column from the encoder."""
-    vecs = embed_texts(ops.chunk_embedding_texts(chunks), "chunk_id", "text", encoder_factory)
-    return chunks.join(vecs, "chunk_id")
+    return chunks.withColumn("embedding", embed_column(embedding_text_expr(), encoder_factory))
 
 
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:

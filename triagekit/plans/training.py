@@ -14,10 +14,6 @@ from triagekit.schemas import MODEL_WEIGHTS
 from triagekit.session import checkpoint_dir
 from triagekit.sources.store import VersionedStore
 
-# Training keeps every term within the document-frequency bounds by default;
-# a bound on the vocabulary is a model choice, passed in when wanted.
-FIT_OPTIONS: dict = {}
-
 
 def production_model(spark: SparkSession, tables_dir: str) -> classifier.TextModel:
     return classifier.load_model(table(spark, tables_dir, "model_weights"))
@@ -71,7 +67,7 @@ def split_for_training(dataset: DataFrame) -> DataFrame:
 
 def fit_and_report(train: DataFrame, test: DataFrame, **fit_options) -> tuple[classifier.TextModel, DataFrame]:
     """Fit on ``train``, score ``test`` and build the classification report."""
-    model = classifier.fit(train, "row_key", "text", "category", **{**FIT_OPTIONS, **fit_options})
+    model = classifier.fit(train, "row_key", "text", "category", **fit_options)
     scored = classifier.predict(test, model, key="row_key", text_col="text", carry=["category"])
     return model, evaluation.classification_report(scored, label="category", prediction="predicted_category")
 
@@ -89,7 +85,7 @@ def publish_model(store: VersionedStore, model: classifier.TextModel, report: Da
 def classifier_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the classifier on the training split; return its weights (not published)."""
     split = split_for_training(combined_dataset(spark, tables_dir))
-    model = classifier.fit(split.where(F.col("split") == "train"), "row_key", "text", "category", **FIT_OPTIONS)
+    model = classifier.fit(split.where(F.col("split") == "train"), "row_key", "text", "category")
     return model.weights_table("unpublished")
 
 
@@ -109,7 +105,7 @@ def model_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and publish a model version; return the production weights read back from the pointer."""
     root = run_root(spark, "model_publish")
     split = split_for_training(combined_dataset(spark, tables_dir))
-    model = classifier.fit(split.where(F.col("split") == "train"), "row_key", "text", "category", **FIT_OPTIONS)
+    model = classifier.fit(split.where(F.col("split") == "train"), "row_key", "text", "category")
     store = model_store(spark, root)
     publish_model(store, model)
     return store.read().select(*MODEL_WEIGHTS.fieldNames())
