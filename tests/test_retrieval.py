@@ -143,3 +143,21 @@ def test_text_search_finds_sections_by_their_own_wording(spark):
     assert found[1][0]["chunk_text"] == "unlock the account" and abs(found[1][0]["distance"]) < 1e-5
     assert [r["chunk_id"] for r in found[1]] == [r["chunk_id"] for r in found[2]]
     assert found[3][0]["ticket_id"] == "T3"
+
+
+def test_reencoding_gives_every_row_a_vector_of_one_encoder(spark, scratch):
+    from triagekit.plans.common import index_store
+    from triagekit.plans.knowledge import reencode
+    from triagekit.schemas import KB_CHUNKS
+
+    old = [0.5] * 3  # left by another encoder
+    rows = [("a", "a.md", "a.md", "Vpn", "Network", None, "Resolution", 3, "restart", old),
+            ("b", "b.md", "b.md", "Vpn", "Network", "", "Resolution", 3, "restart", None),
+            ("c", "c.md", None, None, None, None, None, None, "toner", old)]
+    store = index_store(spark, scratch)
+    got = {r["chunk_id"]: r for r in reencode(store, spark.createDataFrame(rows, KB_CHUNKS)).collect()}
+    assert [tuple(got[r[0]])[:-1] for r in rows] == [r[:-1] for r in rows]
+    assert all(len(r["embedding"]) == 384 and abs(np.linalg.norm(r["embedding"]) - 1) < 1e-5 for r in got.values())
+    assert got["a"]["embedding"] == got["b"]["embedding"] != got["c"]["embedding"]
+    again = {r["chunk_id"]: r for r in reencode(store, store.read()).collect()}
+    assert again == got

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triagekit.functions.markdown import embedding_text as embedding_text_expr
 from triagekit.operators import knowledge as ops
@@ -65,18 +66,13 @@ def stale_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.stale_chunks(table(spark, tables_dir, "kb_chunks"), markdown_chunks(spark, tables_dir))
 
 
-def refresh_index(store: VersionedStore, index: DataFrame, articles: DataFrame,
-                  encoder_factory: Callable[[], Encoder] = default_encoder) -> DataFrame:
-    """Chunk and embed ``articles``, upsert them into ``index`` and write the next index version.
+def write_index(store: VersionedStore, index: DataFrame, encoder: Encoder) -> DataFrame:
+    """Write ``index`` as the next version and return it as read back from storage.
 
-    The version's metadata records the encoder name and dimension and the
-    chunk summary. Returns the new version as read back from storage.
+    The version's metadata records the encoder name and dimension and the chunk summary.
     """
-    encoder = encoder_factory()
-    fresh = embedded_chunks(ops.markdown_chunks(articles), encoder_factory)
-    merged = ops.chunk_upsert(index, fresh)
     version = store.next_counter()
-    store.write_version(merged.select(*INDEX_COLUMNS), version, move_pointer=False)
+    store.write_version(index.select(*INDEX_COLUMNS), version, move_pointer=False)
     written = store.read(version)
     summary = ops.index_summary(written).first()
     meta = {"encoder": encoder.name, "dimension": encoder.dimension,
@@ -86,6 +82,26 @@ def refresh_index(store: VersionedStore, index: DataFrame, articles: DataFrame,
     return written
 
 
+def refresh_index(store: VersionedStore, index: DataFrame, articles: DataFrame,
+                  encoder_factory: Callable[[], Encoder] = default_encoder) -> DataFrame:
+    """Chunk and embed ``articles``, upsert them into ``index`` and write the next index version."""
+    fresh = embedded_chunks(ops.markdown_chunks(articles), encoder_factory)
+    return write_index(store, ops.chunk_upsert(index, fresh), encoder_factory())
+
+
+def reencode(store: VersionedStore, index: DataFrame,
+             encoder_factory: Callable[[], Encoder] = default_encoder) -> DataFrame:
+    """Embed every row of ``index`` anew from its own text (nulls count as empty) and write the next version."""
+    text = embedding_text_expr(*[F.coalesce(c, F.lit("")) for c in
+                                 ("title", "category", "subcategory", "section", "chunk_text")])
+    return write_index(store, index.withColumn("embedding", embed_column(text, encoder_factory)), encoder_factory())
+
+
+def reencode_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chunk index with vectors of one encoder, as needed when the encoder changes."""
+    return reencode(index_store(spark, run_root(spark, "reencode_index")), table(spark, tables_dir, "kb_chunks"))
+
+
 def chunk_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly built and embedded chunks into the existing index; write the next version."""
     store = index_store(spark, run_root(spark, "chunk_upsert"))
@@ -109,6 +125,7 @@ JOBS = (
     "stale_chunks",
     "chunk_upsert",
     "index_knowledge_base",
+    "reencode_index",
 )
 
 # Expected-result SQL (DuckDB, tables as views under their names), checked by the tests.
