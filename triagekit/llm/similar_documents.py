@@ -35,8 +35,9 @@ from triagekit.operators.common import checked_broadcast
 from triagekit.session import checkpoint_dir
 
 FIRST_TRIES = 4  # items of a set on which it first meets others
-BLOCK_SETS = 256  # sets on each side of a block that is compared at once
-ITEMS_AT_ONCE = 8192
+BLOCK_SETS = 1024  # sets on each side of a block that is compared at once, on average
+BLOCK_ITEMS = 1 << 20  # their items, on average
+ITEMS_AT_ONCE = 4096
 BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes sent to every task at most; beyond, texts are shuffled
 
 _SUBSETS = "array<struct<key:bigint,smaller:boolean>>"
@@ -200,62 +201,77 @@ def _large_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     # Only lists whose sets are still in several components matter now.
     groups = connected_components(links, "a", "b")
     placed = (listed.join(groups, listed["set_id"] == groups["node"], "left")
-              .select("set_id", F.coalesce("component", "set_id").alias("c"), F.explode("items").alias("item")))
+              .select("set_id", "n", F.coalesce("component", "set_id").alias("c"), F.explode("items").alias("item")))
     mixed = (placed.groupBy("item").agg(F.min("set_id").alias("head"), F.min("c").alias("lo"), F.max("c").alias("hi"))
              .where("lo != hi").select("item", "head"))
-    open_sets = placed.join(mixed, "item").select("head", "set_id", "c").distinct().checkpoint()
+    open_sets = placed.join(mixed, "item").select("head", "set_id", "n", "c").distinct().checkpoint()
     return links.unionByName(_links_within_groups(open_sets, members, similarity))
 
 
 def _links_within_groups(open_sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare sets that meet in lists, in blocks of ``BLOCK_SETS``.
+    """Compare sets that meet in lists, in blocks of ``BLOCK_SETS`` sets or ``BLOCK_ITEMS`` items.
 
-    Lists that have a set in common make one group. In a group, the sets outside its largest
-    component are compared with all others; a set travels once to each block of the other side.
+    Lists that have a set in common make one group. A group is cut into bands of sizes, from one
+    power of two to the next; a set also joins the band of its smallest possible partner, so both
+    ends of a link share a band. There, the sets outside the largest component are compared with
+    all others; a set travels once to each block that needs it.
     """
     joined = connected_components(open_sets, "head", "set_id")
-    sets = (open_sets.select("set_id", "c").distinct().join(joined, F.col("set_id") == F.col("node"))
-            .select("set_id", "c", F.col("component").alias("g")))
-    parts_of = sets.groupBy("g", "c").agg(F.count("*").alias("k"))
-    shape = (parts_of.groupBy("g").agg(F.max_by("c", F.struct("k", "c")).alias("main"), F.sum("k").alias("size"),
-                                       F.max("k").alias("largest"))
-             .select("g", "main", F.ceil((F.col("size") - F.col("largest")) / BLOCK_SETS).cast("int").alias("rows"),
-                     F.ceil(F.col("size") / BLOCK_SETS).cast("int").alias("columns")))
-    sets = sets.join(shape, "g").join(members, "set_id")
-    own, every = "int(pmod(xxhash64(set_id), {}))", "explode(sequence(0, {} - 1))"
-    row_side = sets.where("c != main").selectExpr("g", own.format("rows") + " AS i", every.format("columns") + " AS j",
-                                                  "true AS is_row", "set_id", "items")
-    column_side = sets.selectExpr("g", every.format("rows") + " AS i", own.format("columns") + " AS j",
-                                  "false AS is_row", "set_id", "items")
+    band = "int(floor(log2({})))"
+    smallest = f"ceil(n * {similarity.percent} / 100)"
+    sets = (open_sets.select("set_id", "n", "c").distinct().join(joined, F.col("set_id") == F.col("node"))
+            .selectExpr("set_id", "n", "c", "component AS g",
+                        f"explode(array_distinct(array({band.format('n')}, {band.format(smallest)}))) AS band"))
+    parts_of = sets.groupBy("g", "band", "c").agg(F.count("*").alias("k"), F.sum("n").alias("m"))
+    size = F.struct("k", "m", "c")
+    shape = (parts_of.groupBy("g", "band").agg(F.max(size).alias("main"), F.sum("k").alias("k"), F.sum("m").alias("m"))
+             .where("k > main.k")
+             .selectExpr("g", "band", "main.c AS main", f"{_blocks('k - main.k', 'm - main.m')} AS rows",
+                         f"{_blocks('k', 'm')} AS columns"))
+    cells = """explode(concat(
+        if(c != main, transform(sequence(0, columns - 1), x -> struct(own_i AS i, x AS j, true AS is_row, x = own_j AS is_column)),
+           array()),
+        transform(filter(sequence(0, rows - 1), x -> c = main OR x != own_i),
+                  x -> struct(x AS i, own_j AS j, false AS is_row, true AS is_column)))) AS cell"""
+    placed = (sets.join(shape, ["g", "band"])
+              .selectExpr("*", "int(pmod(xxhash64(set_id), rows)) AS own_i", "int(pmod(xxhash64(set_id, 1), columns)) AS own_j")
+              .selectExpr("set_id", "g", "band", cells).select("set_id", "g", "band", "cell.*"))
 
     def compare(block: pa.Table) -> pa.Table:
         ids = block.column("set_id").to_numpy()
         items = [np.frombuffer(x, np.uint64) for x in block.column("items").to_pylist()]
-        is_row = block.column("is_row").to_numpy()
+        rows, columns = (np.flatnonzero(block.column(c).to_numpy()) for c in ("is_row", "is_column"))
         sizes = np.array([len(x) for x in items])
-        known, codes = np.unique(np.concatenate(items), return_inverse=True)
-        owner = np.repeat(np.arange(len(items)), sizes)
+        _, codes, counts = np.unique(np.concatenate(items), return_inverse=True, return_counts=True)
+        common = counts > 1  # an item of one set alone adds to no overlap
+        kept = common[codes]
+        codes, owner = (np.cumsum(common) - 1)[codes[kept]], np.repeat(np.arange(len(items)), sizes)[kept]
         order = np.argsort(codes, kind="stable")
         codes, owner = codes[order], owner[order]
-        shared = np.zeros((len(items), len(items)), np.float32)
-        for start in range(0, len(known), ITEMS_AT_ONCE):
+        shared = np.zeros((len(rows), len(columns)), np.float32)
+        for start in range(0, int(common.sum()), ITEMS_AT_ONCE):
             here = slice(*np.searchsorted(codes, [start, start + ITEMS_AT_ONCE]))
-            has = np.zeros((len(items), min(ITEMS_AT_ONCE, len(known) - start)), np.float32)
+            has = np.zeros((len(items), ITEMS_AT_ONCE), np.float32)
             has[owner[here], codes[here] - start] = 1
-            shared += has @ has.T
-        similar = 100 * shared >= similarity.percent * (sizes[:, None] + sizes - shared)
-        left, right = np.nonzero(similar & is_row[:, None] & ~is_row)
-        names, place = np.unique(ids, return_inverse=True)
-        left, right, label, before = place[left], place[right], np.arange(len(names)), None
+            shared += has[rows] @ has[columns].T
+        similar = (100 + similarity.percent) * shared.astype(np.int64) >= similarity.percent * (
+            sizes[rows][:, None] + sizes[columns])
+        left, right = np.nonzero(similar)
+        left, right, label, before = rows[left], columns[right], np.arange(len(ids)), None
         while before is None or (label != before).any():
             before = label.copy()
             smaller = np.minimum(label[left], label[right])
             np.minimum.at(label, left, smaller)
             np.minimum.at(label, right, smaller)
-        linked = np.flatnonzero(label != np.arange(len(names)))
-        return pa.table({"a": names[label[linked]], "b": names[linked]})
+        linked = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.table({"a": ids[label[linked]], "b": ids[linked]})
 
-    return row_side.unionByName(column_side).groupBy("g", "i", "j").applyInArrow(compare, "a long, b long")
+    return placed.join(members, "set_id").groupBy("g", "band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _blocks(sets: str, items: str) -> str:
+    """Number of blocks that hold so many sets and items (SQL)."""
+    return f"int(greatest(ceil(({sets}) / {BLOCK_SETS}), ceil(({items}) / {BLOCK_ITEMS})))"
 
 
 def _list_items(similarity: Similarity, stripes: int):
