@@ -185,12 +185,12 @@ def _small_links(sets: DataFrame) -> DataFrame:
 
 def _large_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     stripes = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = (texts.select("_text").mapInArrow(_list_items(similarity, stripes), "stripe int, items binary, owner binary, "
-                                               "sets binary, sizes binary")
+    shared = (texts.select("_text").mapInArrow(_list_items(similarity, stripes), "stripe int, low binary, high binary, "
+                                               "owner binary, sets binary, sizes binary")
               .groupBy("stripe").applyInArrow(_shared_items, "set_id long, n int, items binary, counts binary")
               .groupBy("set_id", "n").agg(F.collect_list(F.struct("items", "counts")).alias("found")))
     listed = shared.mapInArrow(_rarest(similarity), "set_id long, n int, items array<long>, few array<long>").checkpoint()
-    members = _members(texts, sets, listed, similarity).checkpoint()
+    members = _members(texts, sets, listed, similarity).checkpoint().dropDuplicates(["set_id"])
 
     few = listed.select("set_id", "n", F.explode("few").alias("item"))
     heads = few.groupBy("item").agg(F.min("set_id").alias("a"), F.min_by("n", "set_id").alias("n_a"))
@@ -275,7 +275,10 @@ def _blocks(sets: str, items: str) -> str:
 
 
 def _list_items(similarity: Similarity, stripes: int):
-    """The leading items of every distinct set that a task meets, one block for each stripe."""
+    """The leading items of every distinct set that a task meets, one block for each stripe.
+
+    Here an item is the first 40 bits of its hash and its stripe; two that clash only make more candidates.
+    """
     smallest = similarity.least(similarity.boundary() + 1)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,25 +296,27 @@ def _list_items(similarity: Similarity, stripes: int):
                 if not len(chosen):
                     continue
                 items, owner = sets.items[chosen], sets.text_of[chosen]
-                stripe = (scramble(items) % np.uint64(stripes)).astype(np.int32)
+                stripe = (items % np.uint64(1 << 24) % np.uint64(stripes)).astype(np.int32)
                 order = np.argsort(stripe, kind="stable")
                 items, owner, stripe = items[order], owner[order], stripe[order]
                 cuts = np.flatnonzero(np.diff(stripe)) + 1
                 rows = []
                 for its, own in zip(np.split(items, cuts), np.split(owner, cuts), strict=True):
                     used, own = np.unique(own, return_inverse=True)
-                    rows.append((its.tobytes(), own.astype(np.int32).tobytes(), sets.ids[used].tobytes(),
+                    rows.append(((its >> np.uint64(24)).astype(np.uint32).tobytes(), (its >> np.uint64(56)).astype(np.uint8).tobytes(),
+                                 own.astype(np.int32).tobytes(), sets.ids[used].tobytes(),
                                  sets.sizes[used].astype(np.int32).tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(stripe[np.append(0, cuts)]), *[pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]],
-                    names=["stripe", "items", "owner", "sets", "sizes"])
+                    names=["stripe", "low", "high", "owner", "sets", "sizes"])
     return blocks
 
 
 def _shared_items(stripe: pa.Table) -> pa.Table:
     """Items listed by two sets or more, gathered by set, with the number of sets that list them."""
     blocks = stripe.to_pydict()
-    items = np.frombuffer(b"".join(blocks["items"]), np.uint64)
+    low, high = np.frombuffer(b"".join(blocks["low"]), np.uint32), np.frombuffer(b"".join(blocks["high"]), np.uint8)
+    items = high.astype(np.uint64) << np.uint64(56) | low.astype(np.uint64) << np.uint64(24) | np.uint64(blocks["stripe"][0])
     ids, sizes = [], []
     for own, known, n in zip(blocks["owner"], blocks["sets"], blocks["sizes"], strict=True):
         own = np.frombuffer(own, np.int32)
@@ -355,7 +360,7 @@ def _rarest(similarity: Similarity):
 
 
 def _members(texts: DataFrame, sets: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full sets of all candidates, each taken from one row that has it."""
+    """The full sets of all candidates, each taken from one row that has it and the copies of that row."""
     wanted = (sets.groupBy("set_id").agg(F.min("_row").alias("_row"))
               .join(listed.select("set_id").distinct(), "set_id").select("_row"))
 
@@ -368,7 +373,7 @@ def _members(texts: DataFrame, sets: DataFrame, listed: DataFrame, similarity: S
                                                  names=["set_id", "items"])
 
     return (texts.select("_row", "_text").join(checked_broadcast(wanted, BROADCAST_ROWS), "_row").select("_text")
-            .mapInArrow(members, "set_id long, items binary").dropDuplicates(["set_id"]))
+            .mapInArrow(members, "set_id long, items binary"))
 
 
 def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
