@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from triagekit.session import checkpoint_dir
 
+LINKS_PER_TASK = 250_000  # unless that leaves cores idle; small graphs then make few small shuffle files
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Return ``node, component`` for every linked node; a component is named by its smallest node.
@@ -21,14 +23,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     low, high = F.least(left, right), F.greatest(left, right)
     usable = F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))
     edges = links.where(usable).select(high.alias("u"), low.alias("v")).distinct().checkpoint()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, edges.count() // LINKS_PER_TASK + 1)
+    edges = edges.coalesce(tasks)
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m"))
         edges = (both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
-                 .distinct())
+                 .coalesce(tasks).distinct().coalesce(tasks))
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         hung = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = hung.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+        edges = hung.unionByName(least.withColumnRenamed("m", "v")).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
