@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from triagekit.llm import similar_documents
 from triagekit.llm.language_id import identify_language, learn_languages
 from triagekit.llm.pseudonyms import pseudonymise
 from triagekit.llm.repeated_passages import remove_repeated_passages
@@ -52,6 +53,27 @@ def test_similar_documents(docs, no_docs, rows):
     assert link_similar_documents(no_docs).count() == 0
 
 
+def test_families_of_edited_copies_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BLOCK_SETS", 3)
+    random = np.random.default_rng(5)
+    texts = []
+    for i in range(60):  # made-up copies of one text, each with up to six words changed
+        w = [f"w{j}" for j in range(120)]
+        for j in random.integers(0, 120, i % 7):
+            w[j] = f"x{i}"
+        texts.append(w)
+    sets = [{tuple(w[j:j + 5]) for j in range(116)} for w in texts]
+    group = list(range(60))
+    for _ in group:
+        for a in range(60):
+            for b in range(60):
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    group[a] = min(group[a], group[b])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in link_similar_documents(docs).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) > 3
+
+
 def test_overlap_bounds():
     rule = Similarity()
     for n in range(1, 60):

@@ -35,9 +35,9 @@ from triagekit.operators.common import checked_broadcast
 from triagekit.session import checkpoint_dir
 
 FIRST_TRIES = 4  # items of a set on which it first meets others
-BLOCK_SETS = 1024  # sets on each side of a block that is compared at once, on average
-BLOCK_ITEMS = 1 << 20  # their items, on average
-ITEMS_AT_ONCE = 4096
+BLOCK_SETS = 512  # sets on each side of a block that is compared at once, on average
+BLOCK_ITEMS = 1 << 18  # their items, on average
+ITEMS_AT_ONCE = 2048
 BROADCAST_ROWS = 1_000_000  # row keys of 8 bytes sent to every task at most; beyond, texts are shuffled
 
 _SUBSETS = "array<struct<key:bigint,smaller:boolean>>"
