@@ -121,6 +121,23 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [got[i]["n_pseudonyms"] for i in (1, 2, 3, 4, 5)] == [5, 2, 0, 0, 0]
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Made-up texts around well-known test card numbers; {} stands for the card.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"]
+    around = ["{} 12/27", "{} 123", "order 12 {}", "12 {} 12/27 123", "{} 1227 900", "{} 12th", "{}-123", "no. 7 8 {}, paid"]
+    both = "4111111111111111 5500 0000 0000 0004 123-45-6789 4111111111111111 10.0.0.1"
+    # In threes, a grouping that no issuer uses; the long row of numbers has no card.
+    texts = [a.format(c) for c in cards for a in ["{}", *around]] + [both, "411 111 111 111 111 1", "7 " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [(r["text"], r["n_pseudonyms"]) for r in pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    for i, card in enumerate(cards):
+        alone, *others = got[i * (len(around) + 1):(i + 1) * (len(around) + 1)]
+        assert alone[0] != card and re.sub(r"\d", "0", alone[0]) == re.sub(r"\d", "0", card)
+        assert others == [(a.format(alone[0]), 1) for a in around]
+    assert got[-3][1] == 5 and not set(got[-3][0].split()) & set(both.split())
+    assert got[-2][1] == 1 and got[-2][0] != texts[-2]
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, no_docs):
     table = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -17,10 +17,18 @@ _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-
 _PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?![\w-])"
           r"|(?<![\w(+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])")
 _SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
-_CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 _ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"
 _DATE = r"(?<![\w./-])\d{4}-\d{2}-\d{2}(?![\w/-])"
-_ANY = "|".join([_EMAIL, _DATE, _SOCIAL, _PHONE, _CARD, _ADDRESS])
+# Numbers in a row, up to where a value of another kind begins: cards are looked for inside, as an expiry date, a
+# security code or an order number may stand next to them. The bound keeps the work on tables of numbers linear.
+_NUMBER = r"\d++(?:-\d++)*+(?![\w-])"
+_NUMBERS = (rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_NUMBER}"
+            rf"(?: (?!{_DATE}|{_SOCIAL}|{_PHONE}|{_ADDRESS}){_NUMBER}){{0,999}}+")
+_ANY = "|".join([_EMAIL, _DATE, _SOCIAL, _PHONE, _NUMBERS, _ADDRESS])
+
+# Card numbers as they are usually grouped, wherever one can begin; then any other grouping.
+_USUAL_CARD = r"(?<!\d)(?=((?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)))"
+_OTHER_CARD = r"(?<![\w.-])(\d(?:[ -]?\d){12,18})(?![\w-])"
 
 # 1901 to 2096 are seven cycles of 28 years: 147 * 487 days.
 _FIRST_DAY, _DATE_HALVES = "1901-01-01", (147, 487)
@@ -71,13 +79,30 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - _luhn_sum(digits) % 10) % 10).cast("string")
 
 
+def _without_cards(numbers: Column, key: str) -> Column:
+    """Replace the card numbers among ``numbers``; a struct of the new text and how many there were.
+
+    Of readings that overlap and both have a right check digit, the first counts, usual groupings before others.
+    """
+    def body(card: Column) -> Column:
+        digits = F.regexp_replace(card, r"[^0-9]", "")
+        return F.substring(digits, F.lit(1), F.length(digits) - 1)
+
+    def step(x: Column, card: Column) -> Column:
+        new = _permuted_digits(body(card), key, "card")
+        whole = F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)"))
+        return F.struct(F.regexp_replace(x["new"], whole, _with_digits(card, F.concat(new, _check_digit(new)))).alias("new"),
+                        (x["n"] + F.regexp_count(x["new"], whole)).alias("n"))
+
+    readings = F.concat(*[F.regexp_extract_all(numbers, F.lit(p), F.lit(1)) for p in (_USUAL_CARD, _OTHER_CARD)])
+    valid = F.filter(readings, lambda card: _check_digit(body(card)) == F.substring(card, -1, 1))
+    return F.aggregate(valid, F.struct(numbers.alias("new"), F.lit(0).alias("n")), step)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match; values that fail their format's validation stay as they are."""
+    """The new text of one match and the number of values replaced in it, as a struct; values that fail
+    their format's validation stay as they are."""
     digits = F.regexp_replace(value, r"[^0-9]", "")
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new_body = _permuted_digits(body, key, "card")
-    card = F.when(_check_digit(body) == F.substring(digits, -1, 1),
-                  _with_digits(value, F.concat(new_body, _check_digit(new_body)))).otherwise(value)
     country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])[ .-]?)?", 0)
     national = F.substring(value, F.length(country) + 1, F.length(value))
     phone = F.concat(country, _with_digits(national, _permuted_digits(F.regexp_replace(national, r"[^0-9]", ""), key, "phone")))
@@ -91,9 +116,13 @@ def pseudonym(value: Column, key: str) -> Column:
         F.lit(_FIRST_DAY).cast("date"), (moved["h"] * _DATE_HALVES[1] + moved["l"]).cast("int")).cast("string")).otherwise(value)
     email = F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(value)), 256), 1, 16),
                      F.lit("@mail.invalid"))
-    return (F.when(value.contains("@"), email).when(value.rlike(f"^{_DATE}$"), date)
-            .when(value.rlike(f"^{_SOCIAL}$"), social).when(value.rlike(f"^(?:{_PHONE})$"), phone)
-            .when(value.rlike(f"^{_ADDRESS}$"), address).otherwise(card))
+
+    def one(new: Column) -> Column:
+        return F.struct(new.alias("new"), (new != value).cast("int").alias("n"))
+
+    return (F.when(value.contains("@"), one(email)).when(value.rlike(f"^{_DATE}$"), one(date))
+            .when(value.rlike(f"^{_SOCIAL}$"), one(social)).when(value.rlike(f"^(?:{_PHONE})$"), one(phone))
+            .when(value.rlike(f"^{_ADDRESS}$"), one(address)).otherwise(_without_cards(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -107,7 +136,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     found = docs.drop("n_pseudonyms").withColumn("_found", F.when(text.rlike(_ANY), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))))
     found = found.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
     gaps = F.split(text, _ANY, -1)
-    whole = F.array_join(F.flatten(F.zip_with(gaps, "_new", lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
+    whole = F.array_join(F.flatten(F.zip_with(gaps, F.col("_new.new"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
+    changed = F.aggregate("_new.n", F.lit(0), lambda a, b: a + b)
     return found.withColumns({text_col: F.when(F.col("_found").isNull(), text).otherwise(whole),
                               "n_pseudonyms": F.when(F.col("_found").isNull(), 0).otherwise(changed)}).drop("_found", "_new")
