@@ -53,6 +53,11 @@ def test_similar_documents(docs, no_docs, rows):
     assert link_similar_documents(no_docs).count() == 0
 
 
+def test_three_words_in_all(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string").coalesce(1)
+    assert [tuple(r) for r in link_similar_documents(docs).select("doc_id", "n_shingles", "component_id").collect()] == [(1, 1, 1)]
+
+
 def test_families_of_edited_copies_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_documents, "BLOCK_SETS", 3)
     random = np.random.default_rng(5)

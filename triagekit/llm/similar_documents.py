@@ -129,7 +129,7 @@ class _Sets:
 
 def _item_sets(texts: pa.Array, length: int) -> _Sets:
     words = read_words(texts, lower=True)
-    starts = np.flatnonzero(words.text_of[:len(words.text_of) - length + 1] == words.text_of[length - 1:])
+    starts = np.flatnonzero(words.text_of[:max(0, len(words.text_of) - length + 1)] == words.text_of[length - 1:])
     items, owner = [run_hashes(words.hashes, length)[starts]], [words.text_of[starts]]
     counts = np.diff(words.first)
     for size in range(1, length):
