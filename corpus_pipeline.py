@@ -15,7 +15,7 @@ from triagekit.llm.jobs import pseudonym_key
 from triagekit.llm.language_id import identify_language, learn_languages
 from triagekit.llm.pseudonyms import pseudonymise
 from triagekit.llm.sentence_pieces import encode_pieces
-from triagekit.llm.similar_documents import link_similar_documents
+from triagekit.llm.similar_documents import keep_one_of_similar_documents
 from triagekit.llm.source_mixing import mix_sources, mixed_documents
 from triagekit.session import fresh_store
 
@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return link_similar_documents(docs).where("doc_id = component_id").select(docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id if any has one."""
+    return keep_one_of_similar_documents(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

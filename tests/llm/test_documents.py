@@ -16,7 +16,7 @@ from triagekit.llm.language_id import identify_language, learn_languages
 from triagekit.llm.pseudonyms import pseudonymise
 from triagekit.llm.repeated_passages import remove_repeated_passages
 from triagekit.llm.sentence_pieces import decode_pieces, encode_pieces
-from triagekit.llm.similar_documents import Similarity, link_similar_documents
+from triagekit.llm.similar_documents import Similarity, keep_one_of_similar_documents, link_similar_documents
 from triagekit.llm.source_mixing import mix_sources, mixed_documents, source_targets
 from triagekit.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
 
@@ -58,6 +58,18 @@ def test_three_words_in_all(spark):
     assert [tuple(r) for r in link_similar_documents(docs).select("doc_id", "n_shingles", "component_id").collect()] == [(1, 1, 1)]
 
 
+def test_one_of_similar_documents_stays_whatever_the_ids(spark):
+    rows = [(None, "alone and without an id", "a"), (None, "both lack an id", "a"), (None, "Both lack an id", "b"),
+            (7, "the same row twice", "a"), (7, "the same row twice", "a"), (7, "one id for another text", "a"),
+            (None, "only one has an id", "a"), (9, "only one has an id", "b"), (3, None, "a"), (None, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = keep_one_of_similar_documents(docs)
+    got = [tuple(r) for r in kept.collect()]
+    both = [r for r in got if r in rows[1:3]]
+    assert kept.columns == docs.columns and len(both) == 1
+    assert Counter(got) == Counter([rows[0], *both, *rows[4:6], *rows[7:]])
+
+
 def test_families_of_edited_copies_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(similar_documents, "BLOCK_SETS", 3)
     random = np.random.default_rng(5)

@@ -25,7 +25,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,16 +94,8 @@ def link_similar_documents(docs: DataFrame, text_col: str = "text", id_col: str
     an id take part in links but never name a component. Input columns with the added names
     are replaced. Sets and items are told apart by 64-bit hashes.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_shingles", "component_id").withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col)))
-    texts = docs.select("_row", F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    sets = texts.mapInArrow(_describe(similarity), f"_row long, _id {docs.schema[id_col].dataType.simpleString()}, "
-                            f"set_id long, n int, subsets {_SUBSETS}").checkpoint()
-    links = _small_links(sets).unionByName(_large_links(texts, sets, similarity))
-    groups = connected_components(links, "a", "b")
-    named = (sets.where("n > 0").groupBy("set_id").agg(F.min("_id").alias("_id"))
-             .join(groups, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "_id", F.coalesce("component", "set_id").alias("component")))
+    sets, named = _grouped_sets(docs, text_col, id_col, similarity, F.min("_id").alias("_id"))
     names = named.groupBy("component").agg(F.min("_id").alias("component_id"))
     rows = sets.groupBy("_row").agg(F.first("set_id").alias("set_id"), F.first("n").alias("n"))
     found = (rows.join(named.drop("_id").join(names, "component"), "set_id", "left")
@@ -113,6 +105,35 @@ def link_similar_documents(docs: DataFrame, text_col: str = "text", id_col: str
                         .otherwise(F.col(id_col))))
 
 
+def keep_one_of_similar_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
+                                  similarity: Similarity = Similarity()) -> DataFrame:
+    """Return one row of ``docs`` for each group that ``link_similar_documents`` joins.
+
+    It is the row with the smallest id, or any one if no row of the group has an id. Ids may be
+    missing or repeated. Null and wordless texts are in no group and all stay.
+    """
+    has_words = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    worded = docs.where(has_words).withColumn("_row", F.xxhash64(F.col(id_col), F.col(text_col)))
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_row")).alias("first")
+    _, named = _grouped_sets(worded, text_col, id_col, similarity, first)
+    chosen = named.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    # Rows alike in id and text become one before the join, so that many copies are no large key.
+    rows = worded.groupBy("_row").agg(F.min(F.struct(*docs.columns)).alias("_doc"))
+    return rows.join(chosen, "_row").select("_doc.*").unionByName(docs.where(~has_words))
+
+
+def _grouped_sets(docs: DataFrame, text_col: str, id_col: str, similarity: Similarity, of_rows: Column) -> tuple[DataFrame, DataFrame]:
+    """The set of each row, and the component of each distinct set with an aggregate of its rows' ``_id`` and ``_row``."""
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select("_row", F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    sets = texts.mapInArrow(_describe(similarity), f"_row long, _id {docs.schema[id_col].dataType.simpleString()}, "
+                            f"set_id long, n int, subsets {_SUBSETS}").checkpoint()
+    links = _small_links(sets).unionByName(_large_links(texts, sets, similarity))
+    groups = connected_components(links, "a", "b")
+    return sets, (sets.where("n > 0").groupBy("set_id").agg(of_rows).join(groups, F.col("set_id") == F.col("node"), "left")
+                  .drop("node").withColumn("component", F.coalesce("component", "set_id")))
+
+
 @dataclass
 class _Sets:
     """Sorted distinct items of some texts; those of text i are ``items[first[i]:first[i + 1]]``."""
