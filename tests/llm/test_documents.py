@@ -167,6 +167,15 @@ def test_languages_of_held_out_documents(spark, sf001, docs, no_docs):
     assert {r["lang_pred"] for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_of_few_texts_with_many_copies(spark):
+    # Made-up words; every text has so many copies that a sample of rows would mostly miss it.
+    texts = [(f"{word} {word}{end}", word) for word in ("kalo", "miste", "rufa", "ónka") for end in ("ta", "ne")]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    model = learn_languages(docs.crossJoin(spark.range(200)), sample_texts=2)
+    assert len(model.languages) == len(texts)
+    assert all(r["lang_pred"] == r["lang"] for r in identify_language(docs, model).collect())
+
+
 def test_token_files_round_trip(docs, no_docs, rows, scratch):
     from tokenizers import Tokenizer
 

@@ -104,7 +104,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     texts = found.get(FEATURES, 0)
     idf = np.array([np.log((1 + texts) / (1 + found.get(f, 0))) + 1 for f in range(FEATURES)], np.float32)
 
-    sizes = {r["_lang"]: r["n"] for r in known.groupBy("_lang").agg(F.count("*").alias("n")).collect()}
+    # Copies of a text count once, else a text repeated often could fill the sample or leave it empty.
+    sizes = {r["_lang"]: r["n"] for r in known.groupBy("_lang").agg(F.count_distinct(F.xxhash64("_text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.zeros(0, np.float32), idf)
     share = F.element_at(F.create_map(*[x for lang, n in sizes.items() for x in (F.lit(lang), F.lit(sample_texts / n))]), F.col("_lang"))
@@ -117,7 +118,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         return pa.table({"lang": [key[0].as_py()] * len(centres), "lowest": lowest.astype(float),
                          "centre": pa.array([c.tobytes() for c in centres], pa.binary())})
 
-    rows = (known.where(chance < share).groupBy("_lang").applyInArrow(cluster, "lang string, lowest double, centre binary")
+    rows = (known.where(chance < share).distinct().groupBy("_lang").applyInArrow(cluster, "lang string, lowest double, centre binary")
             .orderBy("lang", "centre").collect())
     return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["centre"], np.float32) for r in rows]).reshape(-1, FEATURES),
                          np.array([r["lowest"] * REJECT_BELOW for r in rows], np.float32), idf)
