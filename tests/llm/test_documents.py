@@ -167,6 +167,13 @@ def test_languages_of_held_out_documents(spark, sf001, docs, no_docs):
     assert {r["lang_pred"] for r in identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_no_labelled_document_is_rejected(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null").select("text", "lang")
+    short = table.selectExpr("substring_index(trim(text), ' ', 1) AS text", "lang").where(r"text rlike '\\p{L}'")
+    docs = table.where(r"text rlike '\\p{L}'").union(short)
+    assert identify_language(docs, learn_languages(docs, sample_texts=20)).where("rejected").isEmpty()
+
+
 def test_languages_of_few_texts_with_many_copies(spark):
     # Made-up words; every text has so many copies that a sample of rows would mostly miss it.
     texts = [(f"{word} {word}{end}", word) for word in ("kalo", "miste", "rufa", "ónka") for end in ("ta", "ne")]

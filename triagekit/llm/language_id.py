@@ -3,7 +3,7 @@
 A text is the vector of its hashed byte trigrams, weighted by TF-IDF and normalised. Each
 language has several centroids, found by spherical k-means on a bounded sample, because
 languages hold distinct kinds of text. The nearest centroid by cosine names the language.
-A text that lies much farther from it than all texts it was made of is rejected.
+A text that lies much farther from it than all labelled texts nearest to it is rejected.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ FEATURES = 4096
 CENTROIDS = 4
 SAMPLE_TEXTS = 1000  # texts of each language that centroids are made of, about
 TEXTS_AT_ONCE = 256
-REJECT_BELOW = 0.25  # share of the lowest cosine seen in the sample
+REJECT_BELOW = 0.25  # share of the lowest cosine of a labelled text
 
 _LETTERS = np.zeros(256, dtype=np.uint32)  # all other ASCII characters count as blanks
 _LETTERS[97:123] = np.arange(97, 123)
@@ -68,8 +68,19 @@ def _blocks(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.Rec
                 yield part.slice(start, TEXTS_AT_ONCE)
 
 
-def _centroids(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from far-apart starts; also the lowest cosine in each cluster."""
+def _has_letters(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
+def _nearest(texts: pa.Array, idf: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centroid of each text, and the cosine with it."""
+    cosines = _vectors(texts, idf) @ centroids.T
+    nearest = np.argmax(cosines, axis=1)
+    return nearest, np.clip(cosines[np.arange(len(nearest)), nearest], 0, 1)
+
+
+def _centroids(vectors: np.ndarray) -> np.ndarray:
+    """Spherical k-means from far-apart starts."""
     chosen = [int(np.argmax(vectors @ vectors.mean(axis=0)))]
     while len(chosen) < min(CENTROIDS, len(vectors)):
         chosen.append(int(np.argmin((vectors @ vectors[chosen].T).max(axis=1))))
@@ -79,10 +90,7 @@ def _centroids(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sums = np.stack([vectors[nearest == i].sum(axis=0) for i in range(len(centres))])
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centres).astype(np.float32)
-    cosines = vectors @ centres.T
-    nearest = np.argmax(cosines, axis=1)
-    lowest = np.array([cosines[nearest == i, i].min(initial=1.0) for i in range(len(centres))], np.float32)
-    return centres, lowest
+    return centres
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -113,15 +121,26 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     def cluster(key: tuple, group: pa.Table) -> pa.Table:
         column = group.column("_text").combine_chunks()
-        centres, lowest = _centroids(np.concatenate([_vectors(column.slice(i, TEXTS_AT_ONCE), idf)
-                                                     for i in range(0, len(column), TEXTS_AT_ONCE)]))
-        return pa.table({"lang": [key[0].as_py()] * len(centres), "lowest": lowest.astype(float),
-                         "centre": pa.array([c.tobytes() for c in centres], pa.binary())})
+        centres = _centroids(np.concatenate([_vectors(column.slice(i, TEXTS_AT_ONCE), idf)
+                                             for i in range(0, len(column), TEXTS_AT_ONCE)]))
+        return pa.table({"lang": [key[0].as_py()] * len(centres), "centre": pa.array([c.tobytes() for c in centres], pa.binary())})
 
-    rows = (known.where(chance < share).distinct().groupBy("_lang").applyInArrow(cluster, "lang string, lowest double, centre binary")
+    rows = (known.where(chance < share).distinct().groupBy("_lang").applyInArrow(cluster, "lang string, centre binary")
             .orderBy("lang", "centre").collect())
-    return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["centre"], np.float32) for r in rows]).reshape(-1, FEATURES),
-                         np.array([r["lowest"] * REJECT_BELOW for r in rows], np.float32), idf)
+    centroids = np.array([np.frombuffer(r["centre"], np.float32) for r in rows]).reshape(-1, FEATURES)
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.ones(len(centroids))
+        for block in _blocks(batches, "_text"):
+            letters = _has_letters(block.column("_text"))
+            nearest, score = _nearest(block.column("_text"), idf, centroids)
+            np.minimum.at(least, nearest[letters], score[letters])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(least))), pa.array(least)], names=["i", "least"])
+
+    # Over all labelled texts: a centroid made of few texts of the sample may be the nearest of quite different ones.
+    least = dict(known.select("_text").mapInArrow(lowest, "i long, least double").groupBy("i").agg(F.min("least")).collect())
+    return LanguageModel([r["lang"] for r in rows], centroids,
+                         np.array([least[i] * REJECT_BELOW for i in range(len(rows))], np.float32), idf)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -138,11 +157,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, text_col):
             texts = block.column(text_col)
-            letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            letters = _has_letters(texts)
             if len(model.languages):
-                cosines = _vectors(texts, model.idf) @ model.centroids.T
-                nearest = np.argmax(cosines, axis=1)
-                score = np.clip(cosines[np.arange(len(nearest)), nearest], 0, 1)
+                nearest, score = _nearest(texts, model.idf, model.centroids)
                 labels = np.array(model.languages, dtype=object)[nearest]
                 rejected = ~letters | (score < model.limits[nearest])
             else:
