@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
+from triagekit.operators.evaluation import exact_quantiles
+from triagekit.plans.evaluation import review_turnaround
 
 
 def _plan(df, capsys) -> str:
@@ -32,3 +37,12 @@ def test_scoring_a_table_shuffles_it_once(spark, sf001, capsys):
     assert _exchanges_on(plan, "ticket_id") == 1
     assert "BroadcastExchange" in plan
     assert not re.search(r"hashpartitioning\(ticket_id#\d+, term", plan)
+
+
+def test_waiting_times_are_not_gathered_by_category(spark, sf001, capsys):
+    assert "percentile(" not in _plan(review_turnaround(spark, sf001), capsys)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, null, id % 3) AS g", "if(id % 7 = 0, null, id * id % 1009 - 300) AS v")
+    want = {r["g"]: (r["a"], r["b"]) for r in rows.groupBy("g").agg(F.percentile("v", 0.5).alias("a"), F.percentile("v", 0.9).alias("b")).collect()}
+    for bits in (0, 4, 24):
+        got = {r["g"]: (r["a"], r["b"]) for r in exact_quantiles(rows, "g", "v", {"a": 0.5, "b": 0.9}, bits).collect()}
+        assert got.keys() == want.keys() and all(got[g] == pytest.approx(want[g]) for g in want)
