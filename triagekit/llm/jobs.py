@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagekit.llm.filter_audit import audit_filters
 from triagekit.llm.language_id import identify_language, learn_languages
+from triagekit.llm.phrases import mine_phrases
 from triagekit.llm.pseudonyms import pseudonymise
+from triagekit.llm.quality_rules import STATISTICS, apply_quality_rules, describe_texts, learn_quality
 from triagekit.llm.repeated_passages import remove_repeated_passages
 from triagekit.llm.similar_documents import link_similar_documents
 from triagekit.llm.similar_vectors import link_similar_vectors
@@ -17,7 +20,7 @@ from triagekit.llm.source_mixing import mix_sources
 from triagekit.llm.token_files import read_token_files, write_token_files
 from triagekit.llm.url_filter import filter_urls
 from triagekit.llm.vector_search import scaled_components, search_top_k
-from triagekit.session import fresh_store
+from triagekit.session import checkpoint_dir, fresh_store
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 PSEUDONYM_KEY_CONF = "triagekit.pseudonym.key"
@@ -95,3 +98,23 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     docs = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return decode_pieces(docs, model).select("doc_id", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language, order of five filters and step: what the step removes, and what that costs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return audit_filters(docs, _table(spark, tables_dir, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: statistics of its text, and whether rules learnt from labelled documents keep it."""
+    checkpoint_dir(spark)
+    docs = describe_texts(_table(spark, tables_dir, "documents").select("doc_id", "text")).checkpoint()
+    labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return (apply_quality_rules(docs, learn_quality(docs.join(labels, "doc_id")))
+            .select("doc_id", *STATISTICS[:5], "base_failed", "kept", "quality_score"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the phrases whose words keep together most."""
+    return mine_phrases(_table(spark, tables_dir, "documents").select("text", "lang"))

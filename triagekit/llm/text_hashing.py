@@ -2,7 +2,7 @@
 
 Spark tasks hand over Arrow batches; the functions here work on the UTF-8 bytes
 of a whole batch, so no Python code runs per word. Words are maximal runs of
-bytes other than space and 0x09 to 0x0D.
+bytes other than space and 0x09 to 0x0D unless other breaks are given.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 4 << 20  # text handled at once; temporary arrays take about 30 times as much
+PART_BYTES = 1 << 20  # text handled at once; temporary arrays take about 30 times as much
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-_BREAKS = np.zeros(256, dtype=bool)
-_BREAKS[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -32,22 +31,42 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _byte_values(seed: int, lower: bool) -> np.ndarray:
+def byte_set(members: bytes) -> np.ndarray:
+    """One flag for each byte value: whether it is among ``members``."""
+    flags = np.zeros(256, dtype=bool)
+    flags[list(members)] = True
+    return flags
+
+
+def _byte_values(seed: int, lower: bool, breaks: np.ndarray) -> np.ndarray:
     values = scramble((np.arange(256, dtype=np.uint64) + np.uint64(1 + 256 * seed)) * _STEP) | np.uint64(1)
     if lower:
         values = values[_LOWER]
-    values[_BREAKS] = 0
+    values[breaks] = 0
     return values
 
 
 @dataclass
 class Words:
     """The words of some texts: ``hashes[i]`` belongs to text ``text_of[i]``, which starts at word
-    ``first[text_of[i]]``."""
+    ``first[text_of[i]]``. Word i starts at ``data[starts[i]]``; text t at ``data[offsets[t]]``."""
 
     hashes: np.ndarray
     text_of: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    offsets: np.ndarray
+
+    def count_in_words(self, chosen: np.ndarray) -> np.ndarray:
+        """Per word: how many bytes from its start to the next word's start are among the ``chosen`` 256 flags."""
+        if not len(self.starts):
+            return np.zeros(0, np.int64)
+        return np.add.reduceat(chosen[self.data], self.starts, dtype=np.int64)
+
+    def count_in_texts(self, chosen: np.ndarray) -> np.ndarray:
+        """Per text: how many of its bytes are among the ``chosen`` 256 flags."""
+        return np.diff(np.append(0, np.cumsum(chosen[self.data]))[self.offsets])
 
 
 def parts(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
@@ -60,14 +79,17 @@ def parts(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
-def read_words(texts: pa.Array, seed: int = 0, lower: bool = False) -> Words:
-    """Hash every word of ``texts`` (null counts as empty). ``lower`` folds A-Z first."""
+def read_words(texts: pa.Array, seed: int = 0, lower: bool = False, breaks: bytes = WHITE_SPACE) -> Words:
+    """Hash every word of ``texts`` (null counts as empty), a run of bytes other than ``breaks``.
+
+    ``lower`` folds A-Z first."""
+    is_break = byte_set(breaks)
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]] if size else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    begins = ~_BREAKS[data]
+    begins = ~is_break[data]
     ends_before = np.ones(size, dtype=bool)
     ends_before[1:] = ~begins[:-1]
     ends_before[offsets[:-1][offsets[:-1] < size]] = True
@@ -75,13 +97,12 @@ def read_words(texts: pa.Array, seed: int = 0, lower: bool = False) -> Words:
     first = np.searchsorted(starts, offsets)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), text_of, first)
-    data = data[starts[0]:]
+        return Words(np.zeros(0, np.uint64), text_of, first, data, starts, offsets)
     reach = np.diff(np.append(starts, size))
-    place = np.arange(len(data)) - np.repeat(starts - starts[0], reach)
+    place = np.arange(size - starts[0]) - np.repeat(starts - starts[0], reach)
     powers = np.cumprod(np.full(int(reach.max()), _STEP))
-    hashes = np.add.reduceat(_byte_values(seed, lower)[data] * powers[place], starts - starts[0])
-    return Words(scramble(hashes), text_of, first)
+    hashes = np.add.reduceat(_byte_values(seed, lower, is_break)[data[starts[0]:]] * powers[place], starts - starts[0])
+    return Words(scramble(hashes), text_of, first, data, starts, offsets)
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
