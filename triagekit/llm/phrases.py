@@ -27,6 +27,7 @@ from triagekit.session import checkpoint_dir
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BITMAP_BITS = 26  # 8 MB
 SLICES = 16  # a stripe is added up in so many places, so that a very common prefix is no single large key
+HELD_ENTRIES = 1 << 20  # counted by a task before it passes them on
 OTHER = 0  # stands for the end of a piece and for all words that can't make a frequent phrase
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -79,7 +80,8 @@ def _read(part: pa.RecordBatch) -> tuple:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part: the distinct words of each group with their counts, and its count of all words (word null)."""
+    """The distinct words of each group with their counts, and the group's count of all words (id 0, word null)."""
+    held: list[pa.Table] = []
     for batch in batches:
         for part in parts(batch, "_text"):
             words, ids, _ = _read(part)
@@ -88,12 +90,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stops = np.append(words.starts, len(data))[at + 1]
             names = [data[a:b].rstrip(WHITE_SPACE + PIECE_ENDS).lower().decode()
                      for a, b in zip(words.starts[at].tolist(), stops.tolist(), strict=True)]
-            totals = pa.table({"g": part.column("_group"), "n": np.diff(words.first)}).group_by("g").aggregate([("n", "sum")])
-            groups = pa.concat_arrays([part.column("_group").take(pa.array(words.text_of[at])), totals["g"].combine_chunks()])
-            yield pa.RecordBatch.from_arrays(
-                [groups, pa.array(np.append(found, np.zeros(len(totals), np.uint64)).view(np.int64)),
-                 pa.array(names + [None] * len(totals), pa.string()), pa.array(np.append(counts, totals["n_sum"].to_numpy()))],
-                names=["lang", "id", "word", "f"])
+            groups = pa.concat_arrays([part.column("_group").take(pa.array(words.text_of[at])), part.column("_group")])
+            totals = np.diff(words.first)
+            held.append(pa.table({"lang": groups, "id": np.append(found.view(np.int64), np.zeros(len(totals), np.int64)),
+                                  "word": pa.array(names + [None] * len(totals), pa.string()), "f": np.append(counts, totals)}))
+            if sum(t.num_rows for t in held) > HELD_ENTRIES:
+                yield from _summed_words(held)
+                held = []
+    if held:
+        yield from _summed_words(held)
+
+
+def _summed_words(held: list[pa.Table]) -> list[pa.RecordBatch]:
+    table = pa.concat_tables(held).group_by(["lang", "id", "word"]).aggregate([("f", "sum")])
+    return table.rename_columns({"f_sum": "f"}).select(["lang", "id", "word", "f"]).to_batches()
 
 
 def _keys(words: list[np.ndarray]) -> np.ndarray:
@@ -134,6 +144,7 @@ def _stripes(texts: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
     size, bitmap = first["n"], spark.sparkContext.broadcast(_bitmap(frequent))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for part in parts(batch, "_text"):
                 _, ids, piece = _read(part)
@@ -145,34 +156,49 @@ def _stripes(texts: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
                 usable = (bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool) & (piece[:total] == piece[size - 1:])
                 follows = np.append(usable[1:] & (piece[:total - 1] == piece[size:]), False)
                 nexts = np.where(follows, np.append(ids[size:], np.uint64(0)), np.uint64(OTHER))
-                yield from _blocks(ids, np.flatnonzero(usable), keys, nexts, size, buckets)
+                at = np.flatnonzero(usable)
+                first, counts = _sum_equal(keys[at], nexts[at], np.ones(len(at), np.int64))
+                at = at[first]
+                held.append((np.stack([ids[at + i] for i in range(size)], axis=1), nexts[at], counts))
+                if sum(len(counts) for *_, counts in held) > HELD_ENTRIES:
+                    yield from _blocks(held, buckets)
+                    held = []
+        if held:
+            yield from _blocks(held, buckets)
 
     blocks = texts.mapInArrow(count, _BLOCK)
     return blocks.groupBy("bucket").applyInArrow(lambda table: _add_up(table, size, least), _STRIPE).checkpoint()
 
 
-def _blocks(ids: np.ndarray, at: np.ndarray, keys: np.ndarray, nexts: np.ndarray, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Count the stripes that start ``at`` some words, and cut them into a block for each bucket."""
-    if not len(at):
-        return
-    key, following = keys[at], nexts[at]
-    bucket = scramble(key + following % np.uint64(SLICES)) % np.uint64(buckets)
-    order = np.lexsort((following, key, bucket))
-    at, key, following, bucket = at[order], key[order], following[order], bucket[order]
-    stripe = np.append(True, (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1]))
-    entries = np.flatnonzero(stripe | np.append(True, following[1:] != following[:-1]))
-    counts = np.diff(np.append(entries, len(key)))
-    stripes = np.flatnonzero(stripe[entries])
-    reach = np.diff(np.append(stripes, len(entries)))
-    words = np.stack([ids[at[entries[stripes]] + i] for i in range(size)], axis=1)
-    owner = bucket[entries[stripes]]
-    cuts = np.append(np.flatnonzero(np.append(True, owner[1:] != owner[:-1])), len(stripes))
-    edges = np.append(stripes, len(entries))[cuts]
-    columns = [owner[cuts[:-1]].astype(np.int32), [words[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-               [reach[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-               [following[entries[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)],
-               [counts[a:b].astype(np.int32).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]]
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0]), *[pa.array(c, pa.binary()) for c in columns[1:]]],
+def _sum_equal(keys: np.ndarray, nexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct pair, in the order of the pairs, and the sum of its counts."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.lexsort((nexts, keys))
+    keys, nexts = keys[order], nexts[order]
+    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (nexts[1:] != nexts[:-1])))
+    return order[new], np.add.reduceat(counts[order], new, dtype=np.int64)
+
+
+def _blocks(held: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Add up the stripes held by a task and cut them into a block for each bucket."""
+    words, nexts, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+    keys = _keys(list(words.T))
+    at, counts = _sum_equal(keys, nexts, counts)
+    bucket = (scramble(keys[at] + nexts[at] % np.uint64(SLICES)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    at, counts, bucket = at[order], counts[order].astype(np.int32), bucket[order]
+    keys, nexts = keys[at], nexts[at]
+    stripes = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (bucket[1:] != bucket[:-1]))[:len(at)])
+    reach = np.diff(np.append(stripes, len(at))).astype(np.int32)
+    words, owner = words[at[stripes]], bucket[stripes]
+    cuts = np.append(np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)]), len(owner))
+    edges = np.append(stripes, len(at))[cuts]
+
+    def cut(values: np.ndarray, places: np.ndarray) -> pa.Array:
+        return pa.array([values[a:b].tobytes() for a, b in zip(places[:-1], places[1:], strict=True)], pa.binary())
+
+    yield pa.RecordBatch.from_arrays([pa.array(owner[cuts[:-1]]), cut(words, cuts), cut(reach, cuts), cut(nexts, edges), cut(counts, edges)],
                                      names=["bucket", "words", "reach", "nexts", "counts"])
 
 
@@ -182,16 +208,13 @@ def _add_up(table: pa.Table, size: int, least: int) -> pa.Table:
                                    (("words", np.uint64), ("reach", np.int32), ("nexts", np.uint64), ("counts", np.int32)))
     words = words.reshape(-1, size)
     stripe = np.repeat(np.arange(len(words)), reach)
-    key = _keys(list(words.T))[stripe]
-    order = np.lexsort((nexts, key))
-    key, nexts, counts, stripe = key[order], nexts[order], counts[order], stripe[order]
-    new = np.append(True, key[1:] != key[:-1])
-    entries = np.flatnonzero(new | np.append(True, nexts[1:] != nexts[:-1]))
-    counts, nexts = np.add.reduceat(counts, entries, dtype=np.int64), nexts[entries]
-    first = np.flatnonzero(new[entries])
+    keys = _keys(list(words.T))[stripe]
+    at, counts = _sum_equal(keys, nexts, counts)
+    keys, nexts, stripe = keys[at], nexts[at], stripe[at]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     kept = (nexts != OTHER) & (counts >= least)
     offsets = np.append(0, np.cumsum(kept))[np.append(first, len(kept))].astype(np.int32)
-    found = words[stripe[entries[first]]]
+    found = words[stripe[first]]
     return pa.table({
         "words": pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * np.int32(size)),
                                           pa.array(found.ravel().view(np.int64))),
