@@ -15,7 +15,7 @@ from triagekit.llm.quality_rules import STATISTICS, apply_quality_rules, describ
 from triagekit.llm.repeated_passages import remove_repeated_passages
 from triagekit.llm.similar_documents import link_similar_documents
 from triagekit.llm.similar_vectors import link_similar_vectors
-from triagekit.llm.sentence_pieces import decode_pieces, encode_pieces
+from triagekit.llm.sentence_pieces import encode_pieces
 from triagekit.llm.source_mixing import mix_sources
 from triagekit.llm.token_files import read_token_files, write_token_files
 from triagekit.llm.url_filter import filter_urls
@@ -96,8 +96,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its piece ids, and whether decoding them gives back the text."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    docs = encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return decode_pieces(docs, model).select("doc_id", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, model, restored_col="restored").select("doc_id", "piece_ids", "restored")
 
 
 def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from triagekit.llm.text_hashing import parts
 from triagekit.llm.word_pieces import WordEncoder
 
 MARK = "▁"
+ROWS_DECODED = 256  # at once
 
 
 class PieceModel:
@@ -118,43 +119,54 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def _with_converted(docs: DataFrame, source: str, column: str, kind: T.DataType, convert, cut) -> DataFrame:
-    """Add ``column``, converted from ``source`` in the blocks that ``cut`` makes of a batch."""
-    kept = docs.drop(column)
-    schema, names = T.StructType([*kept.schema.fields, T.StructField(column, kind)]), kept.columns
+def _with_columns(docs: DataFrame, added: dict[str, T.DataType], source: str, convert, cut) -> DataFrame:
+    """Add columns that ``convert`` makes of ``source``, in the blocks that ``cut`` makes of a batch."""
+    kept = docs.drop(*added)
+    schema = T.StructType([*kept.schema.fields, *[T.StructField(c, kind) for c, kind in added.items()]])
+    names = kept.columns
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in cut(batch):
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], convert(part.column(source))],
-                                                 names=[*names, column])
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in names], *convert(part.column(source))], names=[*names, *added])
 
     return kept.mapInArrow(change, schema)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids",
+                  restored_col: str | None = None) -> DataFrame:
     """Add ``ids_col`` (array of int) with the piece ids of each whole text.
 
     Characters outside the vocabulary become byte pieces. Null texts get null, empty texts no ids.
-    An input column ``ids_col`` is replaced. ``model_file`` must be readable by every executor.
+    With ``restored_col``, that column tells whether decoding the ids gives back the text, checked in
+    the same pass. Input columns with the added names are replaced. ``model_file`` must be readable by
+    every executor.
     """
-    def convert(texts: pa.Array) -> pa.Array:
-        codes = piece_model(model_file).encode([t or "" for t in texts.to_pylist()])
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        model = piece_model(model_file)
+        given = [t or "" for t in texts.to_pylist()]
+        codes = model.encode(given)
         offsets = np.append(0, np.cumsum([len(c) // 4 for c in codes])).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(codes), np.int32))
         missing = texts.is_null().to_numpy(zero_copy_only=False)
-        return pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(missing))
+        ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(missing))
+        if restored_col is None:
+            return [ids]
+        return [ids, pa.array([model.decode(np.frombuffer(c, np.int32)) == t for c, t in zip(codes, given, strict=True)], pa.bool_())]
 
-    return _with_converted(docs, text_col, ids_col, T.ArrayType(T.IntegerType()), convert, lambda b: parts(b, text_col))
+    added = {ids_col: T.ArrayType(T.IntegerType()), **({restored_col: T.BooleanType()} if restored_col else {})}
+    return _with_columns(docs, added, text_col, convert, lambda b: parts(b, text_col))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col`` with the text of each row's piece ids; null ids get null.
 
-    Decoding an encoded text gives exactly that text, except that the mark U+2581 comes back as a blank. An input column ``text_col`` is replaced.
+    Decoding an encoded text gives exactly that text, except that the mark U+2581 comes back as a blank.
+    An input column ``text_col`` is replaced.
     """
-    def convert(ids: pa.Array) -> pa.Array:
+    def convert(ids: pa.Array) -> list[pa.Array]:
         model = piece_model(model_file)
-        return pa.array([None if x.values is None else model.decode(x.values.to_numpy()) for x in ids], pa.string())
+        return [pa.array([None if x.values is None else model.decode(x.values.to_numpy()) for x in ids], pa.string())]
 
-    return _with_converted(docs, ids_col, text_col, T.StringType(), convert, lambda b: [b])
+    return _with_columns(docs, {text_col: T.StringType()}, ids_col, convert,
+                         lambda b: (b.slice(i, ROWS_DECODED) for i in range(0, b.num_rows, ROWS_DECODED)))
