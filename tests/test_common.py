@@ -39,26 +39,3 @@ def test_store_versions_and_pointer(spark, scratch):
     store.write_version(spark.range(1), s1)
     s2 = store.next_stamp()
     assert s2 > s1 and len(s2) == len("20250101T000000Z")
-
-
-def test_bucketed_store_rewrites_only_touched_buckets(spark, scratch):
-    from pyspark.sql import types as T
-
-    from triagekit.sources.bucketed import BucketedStore
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    store = BucketedStore(spark, f"{scratch}/b", key="k", schema=schema, num_buckets=8)
-    rows = spark.createDataFrame([(f"id{i}", i) for i in range(100)], schema)
-    first = store.write_all(rows)
-    before = store.manifest(first)
-    change = spark.createDataFrame([("id7", 700), ("new", 1)], schema)
-    touched = store.touched(change)
-    state = store.read(buckets=touched)
-    merged = state.join(change.withColumnRenamed("v", "nv"), "k", "full_outer") \
-        .select("k", F.coalesce("nv", "v").alias("v"))
-    second = store.write_buckets(merged, touched)
-    after = store.manifest(second)
-    assert {b for b in after if after[b] != before.get(b)} == touched
-    got = {r["k"]: r["v"] for r in store.read().collect()}
-    assert got["id7"] == 700 and got["new"] == 1 and got["id8"] == 8 and len(got) == 101
-    assert {r["k"]: r["v"] for r in store.read(first).collect()}["id7"] == 7  # old version intact

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from triagekit.operators import validation
 from triagekit.operators.datasets import stratified_split
 from triagekit.plans import evaluation, feedback
+from triagekit.plans.common import commit_tickets, ticket_store
 from triagekit.schemas import TICKETS
 from triagekit.sources import csv_exports
-from triagekit.sources.bucketed import BucketedStore
 from triagekit.streaming import review_stream
 
 
@@ -50,12 +50,12 @@ def test_split_tells_null_places_apart(spark):
 
 def test_store_writes_after_a_crash(spark, sf001, scratch, monkeypatch):
     tickets = spark.read.schema(TICKETS).parquet(f"{sf001}/tickets.parquet")
-    store = BucketedStore(spark, f"{scratch}/tickets", key="ticket_id", schema=TICKETS, num_buckets=2)
+    store = ticket_store(spark, scratch)
     with monkeypatch.context() as broken:
         broken.setattr(store.files, "write_text", lambda *a: (_ for _ in ()).throw(OSError("lost")))
         with pytest.raises(OSError):
-            store.write_all(tickets)
-    store.write_all(tickets)
+            commit_tickets(store, tickets)
+    commit_tickets(store, tickets)
     assert store.read().count() == tickets.count()
 
 

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
 from triagekit.plans.tickets import scored_changes
-from triagekit.schemas import TICKET_COLUMNS
-from triagekit.streaming import analyze_stream, review_stream
-from triagekit.streaming.state import seed_store, stream_store
+from triagekit.plans.retrieval import score_requests
+from triagekit.schemas import TICKET_COLUMNS, TICKET_REQUESTS, TICKET_REVIEWS
+from triagekit.streaming import analyze_stream, review_stream, service_stream
+from triagekit.streaming.service_stream import arriving, run_stream
+from triagekit.streaming.ticket_log import TicketLog
+
+
+def _log(spark, root, tickets):
+    log = TicketLog(spark, root)
+    log.seed(tickets)
+    return log
 
 
 def _rows(df):
@@ -61,8 +69,7 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
     incoming = f"{scratch}/incoming"
     # Later seqs (odd residues) arrive before earlier ones; one file replays rows.
     _split_files(f"{sf001}/ticket_requests.parquet", incoming, 4, [3, 1, 2, 0], replay=True)
-    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
-    seed_store(store, tickets)
+    log = _log(spark, f"{scratch}/store", tickets)
     checkpoint, rejects = f"{scratch}/ckpt", f"{scratch}/rejects"
 
     # First run sees only the first two files, then stops.
@@ -70,25 +77,25 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
     held = sorted(os.listdir(incoming))[2:]
     for name in held:
         os.rename(f"{incoming}/{name}", f"{scratch}/held/{name}")
-    q = analyze_stream.start(analyze_stream.request_stream(spark, incoming, max_files_per_trigger=1),
-                             model, store, checkpoint, rejects)
-    q.awaitTermination()
-    partial = _rows(store.read())
+    each = analyze_stream.process_batch(log, model, rejects)
+    run_stream(arriving(spark, incoming, max_files_per_trigger=1), each, checkpoint).awaitTermination()
+    partial = _rows(log.tickets())
     assert partial != expected
 
     # Restart from the checkpoint with the rest of the files.
     for name in held:
         os.rename(f"{scratch}/held/{name}", f"{incoming}/{name}")
-    q = analyze_stream.start(analyze_stream.request_stream(spark, incoming, max_files_per_trigger=1),
-                             model, store, checkpoint, rejects)
-    q.awaitTermination()
-    got = _rows(store.read())
+    each = analyze_stream.process_batch(log, model, rejects)
+    run_stream(arriving(spark, incoming, max_files_per_trigger=1), each, checkpoint).awaitTermination()
+    got = _rows(log.tickets())
     assert got == expected, _diff(got, expected)
 
-    # Every batch left one version tagged with its id; rejected requests were kept with a reason.
-    batches = sorted(store.meta(v)["batch_id"] for v in store.versions() if store.meta(v).get("batch_id") is not None)
-    assert batches == list(range(5))
-    rejected = spark.read.parquet(rejects)
+    # Every batch is on record under its id, and reading up to the second gives the table of then.
+    assert log.batches() == {"analyze": 4}
+    assert _rows(log.tickets({"analyze": 1})) == partial
+    log.compact()
+    assert log.events("requests").isEmpty() and _rows(log.tickets()) == expected
+    rejected = spark.read.parquet(f"{rejects}/requests")
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
     assert rejected.select("seq").distinct().count() == \
         tops.validate_requests(spark.read.parquet(f"{sf001}/ticket_requests.parquet")) \
@@ -98,17 +105,15 @@ def test_analyze_stream_equals_batch_upsert(spark, sf001, scratch):
 def test_replayed_batch_changes_nothing(spark, sf001, scratch):
     tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
     model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
-    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
-    seed_store(store, tickets)
+    log = _log(spark, f"{scratch}/store", tickets)
     batch = spark.read.parquet(f"{sf001}/ticket_requests.parquet")
-    run = analyze_stream.process_batch(store, model, f"{scratch}/rejects")
+    run = analyze_stream.process_batch(log, model, f"{scratch}/rejects")
     run(batch, 0)
-    first = _rows(store.read())
-    versions = store.versions()
-    run(batch, 0)  # same batch id: skipped
-    assert store.versions() == versions
+    first = _rows(log.tickets())
+    run(batch, 0)  # same batch id: nothing is written again
+    assert log.events("requests").select("ticket_id").distinct().count() == log.events("requests").count()
     run(batch, 1)  # same rows under a new id: the seq-aware merge changes nothing
-    assert _rows(store.read()) == first
+    assert _rows(log.tickets()) == first
 
 
 def test_review_stream_equals_batch_review(spark, sf001, scratch):
@@ -117,13 +122,11 @@ def test_review_stream_equals_batch_review(spark, sf001, scratch):
     expected = _rows(tops.apply_reviews(tickets, tops.valid_only(tops.validate_reviews(reviews))))
     incoming = f"{scratch}/reviews"
     _split_files(f"{sf001}/ticket_reviews.parquet", incoming, 4, [2, 0, 3, 1], replay=True)
-    store = stream_store(spark, f"{scratch}/store", num_buckets=8)
-    seed_store(store, tickets)
-    q = review_stream.start(review_stream.review_stream_source(spark, incoming, max_files_per_trigger=2),
-                            store, f"{scratch}/ckpt", f"{scratch}/rejects")
-    q.awaitTermination()
-    assert _rows(store.read()) == expected
-    rejects = spark.read.parquet(f"{scratch}/rejects")
+    log = _log(spark, f"{scratch}/store", tickets)
+    rows = arriving(spark, incoming, max_files_per_trigger=2, schema=TICKET_REVIEWS)
+    run_stream(rows, review_stream.process_batch(log, f"{scratch}/rejects"), f"{scratch}/ckpt").awaitTermination()
+    assert _rows(log.tickets()) == expected
+    rejects = spark.read.parquet(f"{scratch}/rejects/reviews")
     unknown = tops.unmatched_reviews(reviews, tickets)
     valid_unknown = tops.valid_only(tops.validate_reviews(unknown))
     got_unknown = rejects.where(F.col("reject_reason") == "unknown_ticket").select("seq").distinct().count()
@@ -145,39 +148,86 @@ def test_stream_results_equal_batch_analysis(spark, sf001, scratch):
                 for r in analysis_results(scored, qv, index).collect()}
     incoming = f"{scratch}/incoming"
     _split_files(f"{sf001}/ticket_requests.parquet", incoming, 2, [1, 0], replay=False)
-    store = stream_store(spark, f"{scratch}/store", num_buckets=4)
-    seed_store(store, tickets)
-    q = analyze_stream.start(analyze_stream.request_stream(spark, incoming, max_files_per_trigger=1),
-                             model, store, f"{scratch}/ckpt", f"{scratch}/rejects",
-                             results_root=f"{scratch}/results", query_vectors=qv, index=index)
-    q.awaitTermination()
+    log = _log(spark, f"{scratch}/store", tickets)
+    each = analyze_stream.process_batch(log, model, f"{scratch}/rejects", f"{scratch}/results", qv, index)
+    run_stream(arriving(spark, incoming, max_files_per_trigger=1), each, f"{scratch}/ckpt").awaitTermination()
     got = {r["seq"]: (r["predicted_category"], round(r["predicted_confidence"], 9),
                       [(h["rank"], h["chunk_id"]) for h in r["hits"]])
            for r in spark.read.parquet(f"{scratch}/results").collect()}
     assert got == expected
-    assert _rows(store.read()) == _rows(tops.upsert_tickets(tickets, scored_changes(spark, sf001, model)))
+    assert _rows(log.tickets()) == _rows(tops.upsert_tickets(tickets, scored_changes(spark, sf001, model)))
 
 
 def test_review_before_its_ticket_is_rejected_then_applies(spark, sf001, scratch):
     import datetime as dt
 
-    from triagekit.schemas import TICKET_REQUESTS, TICKET_REVIEWS
-
     t0 = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
     tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
     model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
-    store = stream_store(spark, f"{scratch}/store", num_buckets=4)
-    seed_store(store, tickets)
-    reviews = review_stream.process_batch(store, f"{scratch}/review_rejects")
-    requests = analyze_stream.process_batch(store, model, f"{scratch}/request_rejects")
+    log = _log(spark, f"{scratch}/store", tickets)
+    reviews = review_stream.process_batch(log, f"{scratch}/rejects")
+    requests = analyze_stream.process_batch(log, model, f"{scratch}/rejects")
     # Made-up ticket id and texts for the test.
     early = spark.createDataFrame([("T-NEW", "Network", t0, 900_001)], TICKET_REVIEWS)
     reviews(early, 0)
-    assert spark.read.parquet(f"{scratch}/review_rejects").first()["reject_reason"] == "unknown_ticket"
+    assert spark.read.parquet(f"{scratch}/rejects/reviews").first()["reject_reason"] == "unknown_ticket"
     request = spark.createDataFrame([("T-NEW", "VPN drops", "High", "hotel wifi", t0, 900_002)], TICKET_REQUESTS)
     requests(request, 0)
     late = spark.createDataFrame([("T-NEW", "Network", t0 + dt.timedelta(hours=1), 900_003)], TICKET_REVIEWS)
     reviews(late, 1)
-    row = store.read().where("ticket_id = 'T-NEW'").first()
+    row = log.tickets().where("ticket_id = 'T-NEW'").first()
     assert row["confirmed_category"] == "Network" and row["source"] == "Production"
     assert row["reviewed_at"] is not None and row["used_for_training"] is False
+
+
+def _replay(tickets, scored, reviews):
+    """The ticket table after one pass over all calls in order, on plain dictionaries."""
+    table = {r["ticket_id"]: r.asDict() for r in tickets.collect()}
+    calls = {(r["seq"], 0): r for r in scored.collect()} | {(r["seq"], 1): r for r in reviews.collect()}
+    refused = set()
+    for (seq, kind), r in sorted(calls.items(), key=lambda x: x[0]):
+        row = table.get(r["ticket_id"])
+        if kind == 0:
+            if row is None:
+                row = dict.fromkeys(TICKET_COLUMNS) | {"ticket_id": r["ticket_id"], "source": "Production", "created_at": r["submitted_at"],
+                                                      "used_for_training": False}
+                table[r["ticket_id"]] = row
+            row.update({c: r[c] for c in ("subcategory", "priority", "description", "predicted_category", "predicted_confidence")})
+        elif row is None:
+            refused.add(seq)
+        else:
+            row.update(confirmed_category=r["confirmed_category"], reviewed_at=r["reviewed_at"])
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in (r[c] for c in TICKET_COLUMNS)) for r in table.values()), refused
+
+
+def test_service_stream_equals_a_replay_in_order(spark, sf001, scratch):
+    # A third of the stored tickets is left out, so that many reviews name tickets that a request creates.
+    tickets = spark.read.parquet(f"{sf001}/tickets.parquet").where("crc32(ticket_id) % 3 > 0")
+    requests, reviews = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("ticket_requests", "ticket_reviews"))
+    model = classifier.load_model(spark.read.parquet(f"{sf001}/model_weights.parquet"))
+    want, refused = _replay(tickets, score_requests(tops.valid_requests(requests), model), tops.valid_only(tops.validate_reviews(reviews)))
+    assert len(refused) > 10
+
+    # One file a batch, in turn from both folders and against the order of the calls, with replays and a restart.
+    _split_files(f"{sf001}/ticket_requests.parquet", f"{scratch}/requests", 4, [3, 1, 2, 0], replay=True)
+    _split_files(f"{sf001}/ticket_reviews.parquet", f"{scratch}/reviews", 4, [2, 0, 3, 1], replay=True)
+    log = _log(spark, f"{scratch}/store", tickets)
+    os.makedirs(f"{scratch}/held")
+    os.rename(f"{scratch}/requests/part-003.parquet", f"{scratch}/held/part-003.parquet")
+    for _ in range(2):
+        both = service_stream.calls(arriving(spark, f"{scratch}/requests", max_files_per_trigger=2),
+                                    arriving(spark, f"{scratch}/reviews", max_files_per_trigger=2, schema=TICKET_REVIEWS))
+        each = service_stream.process_batch(log, model, f"{scratch}/rejects")
+        run_stream(both, each, f"{scratch}/ckpt").awaitTermination()
+        if os.path.exists(f"{scratch}/held/part-003.parquet"):
+            os.rename(f"{scratch}/held/part-003.parquet", f"{scratch}/requests/part-003.parquet")
+    got = _rows(log.tickets())
+    assert got == want, _diff(got, want)
+
+    # Everything in one batch: now the refused reviews are known at once.
+    whole = _log(spark, f"{scratch}/whole", tickets)
+    call = service_stream.calls(requests, reviews)
+    service_stream.process_batch(whole, model, f"{scratch}/whole_rejects")(call, 0)
+    assert _rows(whole.tickets()) == want
+    rejects = spark.read.parquet(f"{scratch}/whole_rejects/reviews").where("reject_reason = 'unknown_ticket'")
+    assert {r["seq"] for r in rejects.collect()} == refused

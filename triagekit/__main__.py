@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.plans import datasets, evaluation, feedback, knowledge, retrieval, tickets, training
 from triagekit.session import build_session
-from triagekit.streaming import analyze_stream, review_stream
+from triagekit.streaming import analyze_stream, review_stream, service_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +30,7 @@ def jobs() -> dict[str, Job]:
             found[name] = getattr(module, name)
     found["analyze_stream"] = analyze_stream.analyze_stream_job
     found["review_stream"] = review_stream.review_stream_job
+    found["service_stream"] = service_stream.service_stream_job
     return found
 
 

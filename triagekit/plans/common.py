@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triagekit.schemas import KB_CHUNKS, MODEL_WEIGHTS, TICKET_COLUMNS, TICKETS
-from triagekit.sources.bucketed import BucketedStore, buckets_for
 from triagekit.session import fresh_store
 from triagekit.sources.store import VersionedStore
 from triagekit.sources.tables import load_table
@@ -15,19 +14,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
-def ticket_store_like(spark: SparkSession, root: str, tickets: DataFrame) -> BucketedStore:
-    """A ticket store whose bucket count follows the size of ``tickets`` (the table being changed).
-
-    Counting a stored table reads file metadata only, so sizing costs no pass
-    over the merge result that is about to be written.
-    """
-    return ticket_store(spark, root, num_buckets=buckets_for(tickets.count()))
-
-
-def ticket_store(spark: SparkSession, root: str, num_buckets: int | None = None) -> BucketedStore:
-    """Ticket-table versions, bucketed by ticket_id (a change touching few tickets rewrites few
-    buckets); the bucket count follows the table's size unless given. Version ids are counters."""
-    return BucketedStore(spark, f"{root}/tickets", key="ticket_id", schema=TICKETS, num_buckets=num_buckets)
+def ticket_store(spark: SparkSession, root: str) -> VersionedStore:
+    """Ticket-table versions (Parquet), numbered from 0."""
+    return VersionedStore(spark, f"{root}/tickets", schema=TICKETS)
 
 
 def index_store(spark: SparkSession, root: str) -> VersionedStore:
@@ -45,13 +34,6 @@ def run_root(spark: SparkSession, job: str) -> str:
     return fresh_store(spark, job)
 
 
-def commit_tickets(store: BucketedStore, tickets: DataFrame, meta: dict | None = None,
-                   buckets: set[int] | None = None) -> DataFrame:
-    """Write the next ticket-table version and return it as read back from storage.
-
-    ``tickets`` is the whole table, or, with ``buckets``, all rows of just those
-    buckets (every other bucket carries over from the current version).
-    """
-    rows = tickets.select(*TICKET_COLUMNS)
-    version = store.write_all(rows, meta) if buckets is None else store.write_buckets(rows, buckets, meta)
-    return store.read(version)
+def commit_tickets(store: VersionedStore, tickets: DataFrame, meta: dict | None = None) -> DataFrame:
+    """Write the next ticket-table version and return it as read back from storage."""
+    return store.read(store.write_version(tickets.select(*TICKET_COLUMNS), store.next_counter(), meta))

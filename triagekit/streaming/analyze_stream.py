@@ -1,110 +1,37 @@
-"""Continuous ticket analysis: arriving requests are validated, scored and merged into the ticket table.
-
-Each micro-batch (``foreachBatch``) validates its requests, writes the
-rejected ones with their reason, scores the latest request per ticket id with
-the model fixed at start-up, and writes the next ticket-table version tagged
-with the batch id. Only the hash buckets holding the batch's ticket ids are
-read and rewritten, so a batch costs in proportion to its own size, not the
-table's. The query's checkpoint records which input was consumed; a batch
-already committed (its id is in the current version's metadata) is skipped on
-replay, and the seq-aware merge makes re-applying one harmless anyway.
-"""
+"""Continuous ticket analysis: arriving requests are scored, matched with articles and put into the ticket table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark import StorageLevel
-from pyspark.sql.streaming import StreamingQuery
 
 from triagekit.operators import classifier
 from triagekit.operators import tickets as tops
 from triagekit.plans.common import run_root, table
 from triagekit.plans.retrieval import analysis_results, score_requests
-from triagekit.schemas import TICKET_REQUESTS
-from triagekit.sources.bucketed import BucketedStore
-from triagekit.streaming.state import (
-    commit_batch, last_batch, merge_requests, seed_store, stream_store, tickets_of,
-)
-
-KIND = "analyze_stream"
-
-
-def batch_changes(batch: DataFrame, model: classifier.TextModel) -> tuple[DataFrame, DataFrame]:
-    """(rejected requests, one scored change per ticket id) for one micro-batch."""
-    latest = tops.latest_requests(tops.valid_requests(batch), with_first_seq=True)
-    carry = [c for c in latest.columns if c != "ticket_id"]
-    return tops.rejected_requests(batch), classifier.predict(latest, model, key="ticket_id",
-                                                             clustered=True, carry=carry)
-
+from triagekit.streaming.service_stream import add_requests, arriving, run_stream, write_once
+from triagekit.streaming.ticket_log import TicketLog
 
-def process_batch(store: BucketedStore, model: classifier.TextModel, rejects_root: str,
-                  results_root: str | None = None, query_vectors: DataFrame | None = None,
-                  index: DataFrame | None = None):
-    """The per-batch function: rejects, optional analysis results, then the ticket-table merge.
 
-    With ``results_root`` every valid request is scored and its hits (from the
-    stored ``query_vectors`` against ``index``) are written per batch; the
-    ticket table then takes each id's latest scored request.
-    """
+def process_batch(log: TicketLog, model: classifier.TextModel, rejects_root: str, results_root: str | None = None,
+                  query_vectors: DataFrame | None = None, index: DataFrame | None = None) -> Callable[[DataFrame, int], None]:
+    """The per-batch function. With ``results_root``, each batch's predictions are also written there, together
+    with the chunks of ``index`` nearest to the requests' ``query_vectors``."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(store, KIND):
-            return
-        if results_root is None:
-            rejected, changes = batch_changes(batch, model)
-        else:
-            rejected = tops.rejected_requests(batch)
-            scored = score_requests(tops.valid_requests(batch), model).persist(StorageLevel.MEMORY_AND_DISK)
-            analysis_results(scored, query_vectors, index).write.mode("overwrite") \
-                .parquet(f"{results_root}/batch_id={batch_id}")
-            changes = tops.latest_requests(scored, carry=("predicted_category", "predicted_confidence"),
-                                           with_first_seq=True)
-        rejected.write.mode("overwrite").parquet(f"{rejects_root}/batch_id={batch_id}")
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            buckets = store.touched(changes)
-            state = store.read(buckets=buckets)
-            commit_batch(store, merge_requests(state, changes), buckets, KIND, batch_id)
-        finally:
-            changes.unpersist()
-            if results_root is not None:
-                scored.unpersist()
+        if results_root is not None:
+            scored = score_requests(tops.valid_requests(batch), model)
+            write_once(log, analysis_results(scored, query_vectors, index), results_root, batch_id)
+        add_requests(log, model, batch, "analyze", batch_id, rejects_root)
     return run
 
 
-def start(requests: DataFrame, model: classifier.TextModel, store: BucketedStore, checkpoint: str,
-          rejects_root: str, available_now: bool = True, processing_time: str | None = None,
-          results_root: str | None = None, query_vectors: DataFrame | None = None,
-          index: DataFrame | None = None) -> StreamingQuery:
-    """Start the analysis stream over a streaming DataFrame of requests.
-
-    ``store`` must already hold a version (see :func:`seed_store`). Give
-    ``results_root``, ``query_vectors`` and ``index`` to also write each
-    batch's predictions and nearest chunks.
-    """
-    run = process_batch(store, model, rejects_root, results_root, query_vectors, index)
-    writer = requests.writeStream.foreachBatch(run) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
-
-
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests arriving in ``folder`` as Parquet files, or as folders of part files."""
-    reader = spark.readStream.schema(TICKET_REQUESTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder}/{file_glob}")
-
-
 def analyze_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's requests into its ticket table; return the final table."""
-    root = run_root(spark, KIND)
-    store = stream_store(spark, root)
-    seed_store(store, table(spark, tables_dir, "tickets"))
+    root = run_root(spark, "analyze_stream")
+    log = TicketLog(spark, f"{root}/tickets")
+    log.seed(table(spark, tables_dir, "tickets"))
     model = classifier.load_model(table(spark, tables_dir, "model_weights"))
-    stream = request_stream(spark, tables_dir, "ticket_requests.parquet*")
-    query = start(stream, model, store, f"{root}/checkpoint", f"{root}/rejected_requests")
-    query.awaitTermination()
-    return tickets_of(store.read())
+    run_stream(arriving(spark, tables_dir, "ticket_requests.parquet*"), process_batch(log, model, f"{root}/rejects"),
+               f"{root}/checkpoint").awaitTermination()
+    return log.tickets()

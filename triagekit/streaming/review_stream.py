@@ -1,75 +1,27 @@
-"""Continuous review intake: arriving reviews update the ticket table; unknown ids are rejected.
-
-Invalid reviews (category not one of the five) and reviews of ids absent from
-the ticket table go to a rejects folder with their reason. For known ids the
-review with the greatest seq wins, across batches too, because the table keeps
-the seq of the review it last applied.
-"""
+"""Continuous review intake: arriving reviews update the ticket table; those of unknown tickets are rejected."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark import StorageLevel
-from pyspark.sql.streaming import StreamingQuery
 
-from triagekit.operators import tickets as tops
 from triagekit.plans.common import run_root, table
 from triagekit.schemas import TICKET_REVIEWS
-from triagekit.sources.bucketed import BucketedStore
-from triagekit.streaming.state import (
-    commit_batch, last_batch, merge_reviews, seed_store, stream_store, tickets_of,
-)
-
-KIND = "review_stream"
-
-
-def process_batch(store: BucketedStore, rejects_root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(store, KIND):
-            return
-        validated = tops.validate_reviews(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # Only the buckets holding the reviewed ids are read, checked and rewritten.
-            buckets = store.touched(validated)
-            state = store.read(buckets=buckets)
-            known = state.select("ticket_id", F.lit(True).alias("_known"))
-            tagged = validated.join(known, "ticket_id", "left").withColumn(
-                "reject_reason",
-                F.coalesce(F.col("reject_reason"),
-                           F.when(F.col("_known").isNull(), F.lit("unknown_ticket"))),
-            ).drop("_known")
-            tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite") \
-                .parquet(f"{rejects_root}/batch_id={batch_id}")
-            last = tops.latest_reviews(tagged.where(F.col("reject_reason").isNull()))
-            commit_batch(store, merge_reviews(state, last), buckets, KIND, batch_id)
-        finally:
-            validated.unpersist()
-    return run
-
-
-def start(reviews: DataFrame, store: BucketedStore, checkpoint: str, rejects_root: str,
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    writer = reviews.writeStream.foreachBatch(process_batch(store, rejects_root)) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
-    return writer.start()
+from triagekit.streaming.service_stream import add_reviews, arriving, run_stream
+from triagekit.streaming.ticket_log import TicketLog
 
 
-def review_stream_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TICKET_REVIEWS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder}/{file_glob}")
+def process_batch(log: TicketLog, rejects_root: str) -> Callable[[DataFrame, int], None]:
+    """The per-batch function."""
+    return lambda batch, batch_id: add_reviews(log, batch, "review", batch_id, rejects_root)
 
 
 def review_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's reviews into its ticket table; return the final table."""
-    root = run_root(spark, KIND)
-    store = stream_store(spark, root)
-    seed_store(store, table(spark, tables_dir, "tickets"))
-    stream = review_stream_source(spark, tables_dir, "ticket_reviews.parquet*")
-    query = start(stream, store, f"{root}/checkpoint", f"{root}/rejected_reviews")
-    query.awaitTermination()
-    return tickets_of(store.read())
+    root = run_root(spark, "review_stream")
+    log = TicketLog(spark, f"{root}/tickets")
+    log.seed(table(spark, tables_dir, "tickets"))
+    stream = arriving(spark, tables_dir, "ticket_reviews.parquet*", schema=TICKET_REVIEWS)
+    run_stream(stream, process_batch(log, f"{root}/rejects"), f"{root}/checkpoint").awaitTermination()
+    return log.tickets()
