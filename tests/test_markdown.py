@@ -107,8 +107,14 @@ def test_reads_article_files_from_a_folder(spark, scratch):
         fh.write("# VPN drops\r\n## Symptoms\r\nDisconnects hourly.\r\n")
     with open(f"{scratch}/kb/net/notes.txt", "w", encoding="utf-8") as fh:
         fh.write("ignored")
-    rows = read_article_files(spark, f"{scratch}/kb").collect()
-    assert [r["file_name"] for r in rows] == ["vpn drops.md"]
+    os.makedirs(f"{scratch}/kb/_old")
+    for name in ("_draft 1.md", ".note.md", "_old/x.md"):
+        with open(f"{scratch}/kb/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(f"# é {name}\r\n")
+    rows = sorted(read_article_files(spark, f"{scratch}/kb").collect(), key=lambda r: r["file_name"] != "vpn drops.md")
+    assert {r["file_name"]: r["content"] for r in rows[1:]} == {
+        "_draft 1.md": "# é _draft 1.md\n", ".note.md": "# é .note.md\n", "x.md": "# é _old/x.md\n"}
+    assert rows[1]["file_path"].split("/kb/")[0] == rows[0]["file_path"].split("/kb/")[0]
     assert rows[0]["file_path"].endswith("/kb/net/vpn drops.md")
     assert rows[0]["content"] == "# VPN drops\n## Symptoms\nDisconnects hourly.\n"
 

@@ -123,6 +123,40 @@ def predict(docs: DataFrame, model: TextModel, key: str, text_col: str | None =
     )
 
 
+def predict_versions(docs: DataFrame, weights: DataFrame, key: str, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """``(key, *carry, model_version, predicted_category)``: every document scored by every saved model.
+
+    As :func:`predict`, with each version's own terms, idf, coefficients and classes. The models are one
+    table with a row for each term, so the documents are read, split into terms and joined once. Names of
+    versions and classes and the intercepts come to Spark's driver, the terms don't. ``key`` must be unique.
+    """
+    heads = weights.groupBy("model_version", "category").agg(
+        F.coalesce(F.max(F.when(F.col("term").isNull(), F.col("coefficient"))), F.lit(0.0)).alias("b")).collect()
+    intercept = {(r["model_version"], r["category"]): r["b"] for r in heads}
+    versions, classes = (sorted({pair[i] for pair in intercept}) for i in (0, 1))
+    if not versions:
+        raise ValueError("the weights table holds no model")
+    by_term = (weights.where("term is not null").groupBy("term", "model_version")
+               .agg(F.max("idf").alias("idf"), F.map_from_entries(F.collect_list(F.struct("category", "coefficient"))).alias("by_class"))
+               .select("term", "model_version", "idf", F.array(*[F.coalesce(F.try_element_at("by_class", F.lit(c)), F.lit(0.0)) for c in classes]).alias("coefs"))
+               .groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("model_version", F.struct("idf", "coefs")))).alias("models")))
+    model = F.try_element_at("models", F.col("model_version"))
+    counted = (term_counts(docs, key, keep_empty=True, carry=carry).join(checked_broadcast(by_term), "term", "left")
+               .withColumn("model_version", F.explode(F.array(*[F.lit(v) for v in versions])))
+               .withColumns({"idf": model["idf"], "coefs": model["coefs"]})
+               .withColumn("_raw", F.when(F.col("idf").isNotNull(), raw_weight())))
+    sums = counted.groupBy(key, "model_version").agg(
+        F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"),
+        F.array(*[F.sum(F.col("_raw") * F.col("coefs")[i]) for i in range(len(classes))]).alias("_dots"),
+        *[F.max(c).alias(c) for c in carry])
+    # A class that a version doesn't know can't win there.
+    start = F.create_map(*[x for v in versions for x in (F.lit(v), F.array(*[F.lit(float(intercept.get((v, c), -math.inf))) for c in classes]))])
+    scores = F.zip_with(start[F.col("model_version")], "_dots", lambda b, d: b + F.when(F.col("_norm") > 0, d / F.col("_norm")).otherwise(0.0))
+    return sums.withColumn("_s", scores).select(
+        key, *carry, "model_version", F.element_at(F.array(*[F.lit(c) for c in classes]), F.array_position("_s", F.array_max("_s")).cast("int"))
+        .alias("predicted_category"))
+
+
 # Training rows per partition: enough work per task to outweigh the coefficient
 # broadcast and gradient merge of each pass, while large inputs still spread out.
 ROWS_PER_TRAINING_PARTITION = 4096

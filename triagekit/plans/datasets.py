@@ -130,6 +130,18 @@ def validate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings
 
 
+def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every CSV export on its own; write the findings and a summary with a row for each file, clean or not."""
+    files = table(spark, tables_dir, "dataset_csv")
+    headers, root = csv_exports.csv_headers(files), run_root(spark, "validate_exports")
+    checks.validate_files(headers, csv_exports.ingest_dataset_csv(files)).write.parquet(f"{root}/findings")
+    findings = spark.read.parquet(f"{root}/findings")
+    counts = findings.groupBy("file_path").agg(F.count_if(F.col("severity") == "error").alias("errors"),
+                                               F.count_if(F.col("severity") == "warning").alias("warnings"))
+    headers.select("file_path").join(counts, "file_path", "left").fillna(0).write.parquet(f"{root}/files")
+    return findings
+
+
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected columns missing from each CSV export's header."""
     return checks.missing_columns(csv_exports.csv_headers(table(spark, tables_dir, "dataset_csv")))
@@ -226,6 +238,7 @@ def dataset_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
+    "validate_exports",
     "ingest_dataset_csv",
     "dataset_combine",
     "classifier_text",

@@ -101,6 +101,37 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def approve_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a candidate, compare it with the production model on unused reviewed tickets, and promote it if it is no worse."""
+    store = model_store(spark, run_root(spark, "approve_model"))
+    weights = table(spark, tables_dir, "model_weights")
+    production = classifier.load_model(weights)
+    store.write_version(weights.where(F.col("model_version") == production.version), production.version, meta={"kind": "model"})
+    split = split_for_training(combined_dataset(spark, tables_dir))
+    candidate = classifier.fit(split.where(F.col("split") == "train"), "row_key", "text", "category")
+    unused = table(spark, tables_dir, "tickets").where("confirmed_category is not null and used_for_training is not true")
+    return promote(store, candidate, unused)
+
+
+def promote(store: VersionedStore, candidate: classifier.TextModel, tickets: DataFrame) -> DataFrame:
+    """Save ``candidate`` as a new version; make it the current one if it is no less accurate than that on ``tickets``.
+
+    Returns one row: ``tickets, production_accuracy, candidate_accuracy, promoted``. Without tickets nothing is promoted.
+    """
+    production, version = store.current_version(), store.next_stamp()
+    store.write_version(candidate.weights_table(version), version, meta={"kind": "model", "compared_with": production}, move_pointer=False)
+    weights = store.read(production).unionByName(store.read(version))
+    scored = classifier.predict_versions(tickets, weights, "ticket_id", carry=["confirmed_category"])
+    right = F.avg((F.col("predicted_category") == F.col("confirmed_category")).cast("double"))
+    found = {r["model_version"]: (r["n"], r["accuracy"])
+             for r in scored.groupBy("model_version").agg(F.count("*").alias("n"), right.alias("accuracy")).collect()}
+    (n, before), (_, after) = (found.get(v, (0, None)) for v in (production, version))
+    if n and after >= before:
+        store.publish(version)
+    return store.spark.createDataFrame([(n, before, after, bool(n and after >= before))],
+                                       "tickets long, production_accuracy double, candidate_accuracy double, promoted boolean")
+
+
 def model_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and publish a model version; return the production weights read back from the pointer."""
     root = run_root(spark, "model_publish")
@@ -123,6 +154,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Jobs of this module, each a function (spark, tables_dir) -> DataFrame.
 JOBS = (
+    "approve_model",
     "text_ngrams",
     "vocabulary_fit",
     "tfidf_transform",

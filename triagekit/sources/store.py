@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,19 @@ class HadoopFiles:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs(p).listStatus(self._path(p)))
 
+    def files_below(self, root: str) -> Iterator[str]:
+        """Places below ``root`` of all files there, whatever their names."""
+        fs = self._fs(root)
+        start = len(fs.makeQualified(self._path(root)).toString()) + 1
+        found = fs.listFiles(self._path(root), True)
+        while found.hasNext():
+            yield found.next().getPath().toString()[start:]
+
+    def address(self, p: str) -> tuple[str, str]:
+        """A path with its file system, as Spark's readers show it and as an encoded address."""
+        path = self._fs(p).makeQualified(self._path(p))
+        return path.toString(), path.toUri().toString()
+
     def write_text(self, p: str, text: str, overwrite: bool = False) -> None:
         out = self._fs(p).create(self._path(p), overwrite)
         try:
