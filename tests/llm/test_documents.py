@@ -25,9 +25,10 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_repeated_passages(docs, no_docs, rows):
+@pytest.mark.parametrize("sketch_bits", [27, 10])  # the small sketch lets most windows through
+def test_repeated_passages(docs, no_docs, rows, sketch_bits):
     seen = Counter(tuple(w[i:i + 35]) for _, t, *_ in rows for w in [words(t)] for i in range(len(w) - 34))
-    got = {r["doc_id"]: r for r in remove_repeated_passages(docs).collect()}
+    got = {r["doc_id"]: r for r in remove_repeated_passages(docs, sketch_bits=sketch_bits).collect()}
     for i, text, lang, source, _ in rows:
         w = words(text)
         gone = {j for s in range(len(w) - 34) if seen[tuple(w[s:s + 35])] > 1 for j in range(s, s + 35)}

@@ -6,16 +6,17 @@ covered by a window whose word sequence also starts anywhere else goes.
 The work takes two rounds, so that only few windows are ever compared exactly:
 
 1. *Prefilter.* Each window is represented by its anchor, the short run of words
-   with the smallest hash inside it; equal windows have equal anchors. Tasks
-   sketch the anchors they see, and the partial sketches are merged stripe by
-   stripe into a count-min sketch. Its counts can only be too high, so a window
-   whose anchor is estimated to occur once is unique for certain.
+   with the smallest hash inside it; equal windows have equal anchors. Each task
+   counts the anchors it sees in a count-min sketch of fixed size, and the sketches
+   are added up. The sum can only be too high, so a window whose anchor is
+   estimated to occur once is unique for certain.
 2. *Exact grouping.* Windows whose anchor is estimated to repeat are grouped by
    a 128-bit hash of all their words.
 
 Keys travel in blocks, one for each task part and stripe. A key found twice
 inside a part is settled there and sent on once, so a passage that a third of
-all documents share costs each stripe one key for each part.
+all documents share costs each stripe one key for each part. The windows of an anchor
+share a stripe, so a repeated passage comes back in few rows.
 """
 
 from __future__ import annotations
@@ -28,24 +29,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagekit.llm.text_hashing import Words, parts, read_words, run_hashes
+from triagekit.llm.text_hashing import Words, parts, read_words, run_hashes, scramble
 
 ANCHOR_WORDS = 8
-SKETCH_BITS = 44  # the sketch has 2^44 cells, of which only those touched are kept
+SKETCH_ROWS = 2
+SKETCH_BITS = 27  # each row has 2^27 counters; of the sum, one bit a counter is kept (32 MB in all)
+SHARES = 128  # each row is added up in so many places
+HELD_ANCHORS = 1 << 20  # counted by a task before it passes them on
 
+_COUNTS = "share int, cells binary, counts binary"
 _BLOCK = ("stripe int, key_a binary, key_b binary, owner binary, place binary, "
           "known_owner binary, known_place binary, rows binary")
 _PLACES = "row_a long, row_b long, places binary"
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                             window: int = 35) -> DataFrame:
+                             window: int = 35, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Return ``docs`` with ``text_col`` reduced to the kept words, joined by one space.
 
     Adds ``n_words`` (words before) and ``n_removed``; input columns of these names
     are replaced. Null texts count as empty and come back as empty texts. Equal rows are
     separate documents, so each one's windows repeat the other's. Documents shorter than
     a window lose nothing. Ids only help to find a row again and may be null.
+
+    ``sketch_bits`` sets the size of the prefilter. One that is too small for the corpus changes no
+    result; more windows are then grouped exactly.
     """
     if window < ANCHOR_WORDS:
         raise ValueError(f"window must have at least {ANCHOR_WORDS} words")
@@ -55,31 +63,20 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
     keyed = out.withColumns({"_row_a": _hash(F.col(id_col)), "_row_b": _hash(texts)})
     slim = keyed.select("_row_a", "_row_b", texts.alias("_text"))
 
-    anchors = _repeated(slim.mapInArrow(_anchor_blocks(window, stripes), _BLOCK))
-    # The same rows meet the places twice, so Spark shuffles the texts once for both.
-    suspects = _with_places(keyed, anchors)
-    windows = _repeated(suspects.mapInArrow(_window_blocks(text_col, window, stripes), _BLOCK))
+    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(slim.select("_text"), window, sketch_bits))
+    found = (slim.mapInArrow(_window_blocks(sketch, window, stripes, sketch_bits), _BLOCK).groupBy("stripe").applyInArrow(_merge, _PLACES)
+             .groupBy("row_a", "row_b").agg(F.collect_list("places").alias("_places")))
 
     schema = T.StructType([*out.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return _with_places(keyed, windows).mapInArrow(_cut(text_col, window, schema.names), schema)
+    same = (keyed["_row_a"] == found["row_a"]) & (keyed["_row_b"] == found["row_b"])
+    return keyed.join(found, same, "left").drop("row_a", "row_b").mapInArrow(_cut(text_col, window, schema.names), schema)
 
 
 def _hash(column: Column) -> Column:
     return F.xxhash64(column.cast("string"))
 
 
-def _repeated(blocks: DataFrame) -> DataFrame:
-    """Merge the blocks of each stripe; per row, the places whose key occurs at least twice."""
-    found = blocks.groupBy("stripe").applyInArrow(_merge, _PLACES)
-    return found.groupBy("row_a", "row_b").agg(F.collect_list("places").alias("_places"))
-
-
-def _with_places(rows: DataFrame, found: DataFrame) -> DataFrame:
-    same = (rows["_row_a"] == found["row_a"]) & (rows["_row_b"] == found["row_b"])
-    return rows.join(found, same, "left").drop("row_a", "row_b")
-
-
 def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all windows, the start of each one's anchor, and the hashes of anchor-sized runs."""
     runs = run_hashes(words.hashes, ANCHOR_WORDS)
@@ -98,76 +95,107 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, (best[starts] & low).astype(np.int64), runs
 
 
-def _anchor_blocks(window: int, stripes: int):
+def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The counter of each anchor hash in each row of the sketch."""
+    return [(scramble(anchors + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.int64) for row in range(SKETCH_ROWS)]
+
+
+def _repeated_cells(texts: DataFrame, window: int, bits: int) -> np.ndarray:
+    """The added-up sketch of all anchors: per row, one bit for each counter that reached two."""
+    share_size = (1 << bits) // SHARES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for part in parts(batch, "_text"):
+                _, anchor, runs = _anchors(read_words(part.column("_text")), window)
+                held.append(runs[np.unique(anchor)])
+                if sum(map(len, held)) > HELD_ANCHORS:
+                    yield _sketch(np.concatenate(held), bits)
+                    held = []
+        if held:
+            yield _sketch(np.concatenate(held), bits)
+
+    def add_up(share: pa.Table) -> pa.Table:
+        counters = np.zeros(share_size, np.int64)
+        for cells, counts in zip(share["cells"], share["counts"], strict=True):
+            counters[np.frombuffer(cells.as_py(), np.uint32)] += np.frombuffer(counts.as_py(), np.uint8)
+        return pa.table({"share": share["share"][:1], "bits": pa.array([np.packbits(counters > 1, bitorder="little").tobytes()], pa.binary())})
+
+    sketch = np.zeros((SKETCH_ROWS * SHARES, share_size // 8), np.uint8)
+    for share, found in texts.mapInArrow(count, _COUNTS).groupBy("share").applyInArrow(add_up, "share int, bits binary").collect():
+        sketch[share] = np.frombuffer(found, np.uint8)
+    return sketch.reshape(SKETCH_ROWS, -1)
+
+
+def _sketch(anchors: np.ndarray, bits: int) -> pa.RecordBatch:
+    """The touched counters of one task's sketch, by share; counts stop at two, which is all that is asked."""
+    share_size = (1 << bits) // SHARES
+    rows: list[tuple[int, bytes, bytes]] = []
+    for row, cells in enumerate(_cells(anchors, bits)):
+        touched, counts = np.unique(cells, return_counts=True)
+        edges = np.searchsorted(touched, np.arange(SHARES + 1) * share_size)
+        for share, (start, stop) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if stop > start:
+                rows.append((row * SHARES + share, (touched[start:stop] - share * share_size).astype(np.uint32).tobytes(),
+                             np.minimum(counts[start:stop], 2).astype(np.uint8).tobytes()))
+    shares, cells, counts = zip(*rows, strict=True) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(shares, pa.int32()), pa.array(cells, pa.binary()), pa.array(counts, pa.binary())],
+                                      names=["share", "cells", "counts"])
+
+
+def _window_blocks(sketch, window: int, stripes: int, bits: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "_text"):
                 words = read_words(part.column("_text"))
-                _, anchor, runs = _anchors(words, window)
-                anchor = np.unique(anchor)
-                cells = runs[anchor] & ~np.uint64((1 << (64 - SKETCH_BITS)) - 1)
-                yield from _deal(cells, None, words, anchor, part, stripes)
+                starts, anchor, runs = _anchors(words, window)
+                suspect = np.ones(len(starts), dtype=bool)
+                for flags, cells in zip(sketch.value, _cells(runs[anchor], bits), strict=True):
+                    suspect &= (flags[cells >> 3] >> (cells & 7) & 1).astype(bool)
+                starts, anchor = starts[suspect], runs[anchor[suspect]]
+                if len(starts):
+                    other = read_words(part.column("_text"), seed=1)
+                    yield _deal(run_hashes(words.hashes, window)[starts], run_hashes(other.hashes, window)[starts], anchor,
+                                words, starts, part, stripes)
     return blocks
 
 
-def _window_blocks(text_col: str, window: int, stripes: int):
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch.column("_places").is_valid())
-            for part in parts(batch, text_col):
-                words = read_words(part.column(text_col))
-                starts, anchor, _ = _anchors(words, window)
-                starts = starts[_marks(part, words)[anchor]]
-                other = read_words(part.column(text_col), seed=1)
-                yield from _deal(run_hashes(words.hashes, window)[starts],
-                                 run_hashes(other.hashes, window)[starts], words, starts, part, stripes)
-    return blocks
-
+def _deal(key_a: np.ndarray, key_b: np.ndarray, anchor: np.ndarray, words: Words, at: np.ndarray, part: pa.RecordBatch,
+          stripes: int) -> pa.RecordBatch:
+    """Cut the keys of one part into a block for each stripe.
 
-def _marks(part: pa.RecordBatch, words: Words) -> np.ndarray:
-    """One flag for each word: whether it is among its row's places."""
-    marks = np.zeros(len(words.hashes) + 1, dtype=bool)
-    for first, chunks in zip(words.first, part.column("_places").to_pylist(), strict=False):
-        for chunk in chunks or ():
-            marks[first + np.frombuffer(chunk, np.int32)] = True
-    return marks
-
-
-def _deal(key_a: np.ndarray, key_b: np.ndarray | None, words: Words, at: np.ndarray,
-          part: pa.RecordBatch, stripes: int) -> Iterator[pa.RecordBatch]:
-    """Sort the keys of one part and cut them into one block for each stripe."""
-    if not len(key_a):
-        return
-    order = np.argsort(key_a) if key_b is None else np.lexsort((key_b, key_a))
-    key_a, at = key_a[order], at[order]
-    new = np.append(True, key_a[1:] != key_a[:-1])
-    if key_b is not None:
-        key_b = key_b[order]
-        new[1:] |= key_b[1:] != key_b[:-1]
+    A key goes to the stripe of its anchor. Places of keys that repeat within the part are known to be repeated;
+    they only pass through, in the stripe of their row.
+    """
+    order = np.lexsort((key_b, key_a))
+    key_a, key_b, anchor, at = key_a[order], key_b[order], anchor[order], at[order]
+    new = np.append(True, (key_a[1:] != key_a[:-1]) | (key_b[1:] != key_b[:-1]))
+    known = ~(new & np.append(new[1:], True))
+    row_ids = np.stack([part.column(c).to_numpy(zero_copy_only=False) for c in ("_row_a", "_row_b")], axis=1)
     owner = words.text_of[at].astype(np.int32)
     place = (at - words.first[owner]).astype(np.int32)
-    alone = new & np.append(new[1:], True)
-    row_ids = np.stack([part.column(c).to_numpy(zero_copy_only=False) for c in ("_row_a", "_row_b")], axis=1)
-    stripe = ((key_a >> np.uint64(32)) * np.uint64(stripes)) >> np.uint64(32)
-    cuts = [0, *(np.flatnonzero(np.diff(stripe)) + 1), len(stripe)]
-    columns: list[list] = [[] for _ in range(8)]
-    for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
-        here = slice(start, stop)
-        used, owners = np.unique(owner[here], return_inverse=True)
-        owners = owners.astype(np.int32)
-        sent, known = new[here], ~alone[here]
-        values = (int(stripe[start]), key_a[here][sent], key_b[here][sent] if key_b is not None else b"",
-                  np.where(known, np.int32(-1), owners)[sent], place[here][sent],
-                  owners[known], place[here][known], row_ids[used])
-        for column, value in zip(columns, values, strict=True):
-            column.append(value.tobytes() if isinstance(value, np.ndarray) else value)
-    types = [pa.int32(), *[pa.binary()] * 7]
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                     names=[f.split()[0] for f in _BLOCK.split(", ")])
+    key_stripe = (scramble(anchor) % np.uint64(stripes)).astype(np.int32)[new]
+    row_stripe = (scramble(row_ids[:, 1].view(np.uint64)) % np.uint64(stripes)).astype(np.int32)[owner[known]]
+    by_key, by_row = np.argsort(key_stripe, kind="stable"), np.argsort(row_stripe, kind="stable")
+    sent = [x[new][by_key] for x in (key_a, key_b, np.where(known, np.int32(-1), owner), place)]
+    passed = [x[known][by_row] for x in (owner, place)]
+    used = np.union1d(key_stripe, row_stripe).astype(np.int32)
+    key_cuts, row_cuts = (np.searchsorted(np.sort(x), [used, used + 1]).T for x in (key_stripe, row_stripe))
+    columns: list[list[bytes]] = [[] for _ in range(7)]
+    for (a, b), (c, d) in zip(key_cuts, row_cuts, strict=True):
+        keys, others = [x[a:b] for x in sent], [x[c:d] for x in passed]
+        named = np.unique(np.concatenate([keys[2][keys[2] >= 0], others[0]]))
+        keys[2] = np.where(keys[2] >= 0, np.searchsorted(named, keys[2]), -1).astype(np.int32)
+        others[0] = np.searchsorted(named, others[0]).astype(np.int32)
+        for column, value in zip(columns, [*keys, *others, row_ids[named]], strict=True):
+            column.append(value.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(c, pa.binary()) for c in columns]],
+                                      names=[f.split()[0] for f in _BLOCK.split(", ")])
 
 
 def _merge(stripe: pa.Table) -> pa.Table:
-    """Add up the counts of one stripe and return the places of keys that occur at least twice."""
+    """Return the places of one stripe's keys that occur at least twice."""
     blocks = stripe.to_pydict()
 
     def joined(name: str, kind: type) -> np.ndarray:
@@ -175,14 +203,11 @@ def _merge(stripe: pa.Table) -> pa.Table:
 
     key_a, owner, place = joined("key_a", np.uint64), joined("owner", np.int32), joined("place", np.int32)
     key_b = joined("key_b", np.uint64)
-    order = np.lexsort((key_b, key_a)) if len(key_b) else np.argsort(key_a)
-    a = key_a[order]
-    new = np.append(True, a[1:] != a[:-1])
-    if len(key_b):
-        b = key_b[order]
-        new[1:] |= b[1:] != b[:-1]
+    order = np.lexsort((key_b, key_a))
+    a, b = key_a[order], key_b[order]
+    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)]
     repeated = np.zeros(len(key_a), dtype=bool)
-    repeated[order] = ~(new & np.append(new[1:], True))
+    repeated[order] = ~(new & np.append(new[1:], True)[:len(a)])
     repeated &= owner >= 0
     rows, places = [], []
     start = 0
