@@ -201,6 +201,20 @@ def test_token_files_round_trip(docs, no_docs, rows, scratch):
     assert read_token_files(write_token_files(no_docs, f"file://{scratch}/none", path, end_id=2)).count() == 0
 
 
+def test_token_ids_of_awkward_texts(spark, scratch):
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts with special tokens, and with white space of all kinds at every place.
+    texts = ["a<|endoftext|>b", "x <|endoftext|> y", " lead", "trail ", "two  blanks", "tab\t next", "a \n b", "no\u00a0break \u00a0here", "don't  \n\n", "x", " ",
+             "中文 中文 é👍🏽 x", "word word Word", "word", "\n", "a\n b\n\n c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["ids_crc32"] for r in read_token_files(write_token_files(docs, f"file://{scratch}/t", path, end_id=2)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == zlib.crc32(np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4").tobytes()), text
+
+
 def test_elias_fano():
     for ends in ([], [0], [5], [1, 1, 1], np.cumsum(np.random.default_rng(0).integers(1, 900, 2000))):
         ends = np.array(ends, np.int64)

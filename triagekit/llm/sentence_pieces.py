@@ -46,7 +46,7 @@ class PieceModel:
         self.beginnings = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.apart = lru_cache(maxsize=1 << 20)(self._apart)
         self.whole = cache(lambda piece: self._merged(piece) == [piece])
-        self.words = WordEncoder(self.encode_words, lambda w: not w)
+        self.words = WordEncoder(self.encode_words, leading_blank=True)
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by rank, leftmost first, until none can be merged."""
@@ -86,8 +86,8 @@ class PieceModel:
                 last.append(char)
                 self.codes[char] = np.array([self.byte_ids[b] for b in char.encode()], np.int32).tobytes()
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids (32 bits each) of marked words or texts."""
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of words or texts, each with the blank before it."""
         marked = [w.replace(" ", MARK) for w in words]
         codes: dict[str, bytes] = {}
         before, last, reach = "", [""], [0]
@@ -104,11 +104,11 @@ class PieceModel:
                 found.append(self.codes[last[end]])
                 end -= len(last[end])
             codes[word] = b"".join(reversed(found))
-        return [codes[w] for w in marked]
+        return [np.frombuffer(codes[w], np.uint32) for w in marked]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of whole texts; a blank is put before each text that isn't empty."""
-        return self.words([" " + t if t else "" for t in texts])
+        return self.words(texts)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
@@ -144,15 +144,14 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     """
     def convert(texts: pa.Array) -> list[pa.Array]:
         model = piece_model(model_file)
-        given = [t or "" for t in texts.to_pylist()]
-        codes = model.encode(given)
-        offsets = np.append(0, np.cumsum([len(c) // 4 for c in codes])).astype(np.int32)
-        values = pa.array(np.frombuffer(b"".join(codes), np.int32))
+        codes = model.encode(texts)
+        offsets = np.append(0, np.cumsum([len(c) for c in codes])).astype(np.int32)
+        values = pa.array(np.concatenate([np.zeros(0, np.uint32), *codes]).view(np.int32))
         missing = texts.is_null().to_numpy(zero_copy_only=False)
         ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array(missing))
         if restored_col is None:
             return [ids]
-        return [ids, pa.array([model.decode(np.frombuffer(c, np.int32)) == t for c, t in zip(codes, given, strict=True)], pa.bool_())]
+        return [ids, pa.array([model.decode(c) == (t.as_py() or "") for c, t in zip(codes, texts, strict=True)], pa.bool_())]
 
     added = {ids_col: T.ArrayType(T.IntegerType()), **({restored_col: T.BooleanType()} if restored_col else {})}
     return _with_columns(docs, added, text_col, convert, lambda b: parts(b, text_col))

@@ -29,6 +29,7 @@ from triagekit.llm.word_pieces import WordEncoder
 from triagekit.session import checkpoint_dir
 
 MARK = 0x31464549444B5454
+READ_IDS = 4 << 20
 SAMPLED = 256  # one in so many ends has its place in the unary code stored
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id
 
@@ -74,18 +75,18 @@ class EliasFano:
 def _word_encoder(tokenizer_file: str) -> tuple[WordEncoder, int]:
     """An encoder of texts by their words, and the size of the vocabulary.
 
-    A word that is empty or starts with white space belongs to a longer run of white space,
-    which the tokenizer treats as a whole.
+    A word that starts with white space belongs to a longer run of white space, which the tokenizer
+    treats as a whole. It also finds its special tokens anywhere in a text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordEncoder(encode, lambda w: not w or w[0].isspace()), tokenizer.get_vocab_size()
+    special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return WordEncoder(encode, lambda word: word[0].isspace(), special=special), tokenizer.get_vocab_size()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, text_col: str = "text",
@@ -112,8 +113,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             for part in parts(batch, "_text"):
                 out = out or store.open_output_stream(f"{root}/{name}")
-                for code in encode([t or "" for t in part.column("_text").to_pylist()]):
-                    ids = np.append(np.frombuffer(code, "<u4"), end_id).astype(kind)
+                for code in encode(part.column("_text")):
+                    ids = np.append(code, np.uint32(end_id)).astype(kind)
                     lengths.append(len(ids))
                     out.write(ids.tobytes())
                 doc_ids.append(part.column("_id").fill_null(NO_ID).to_numpy())
@@ -156,6 +157,15 @@ class TokenFile:
         """The ids from ``start`` to ``stop`` of the whole file."""
         return np.frombuffer(self.file.read_at(self.width * (stop - start), self.width * start), f"<u{self.width}")
 
+    def documents(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of neighbouring documents, read ``READ_IDS`` or one document at a time."""
+        i = 0
+        while i < len(starts):
+            stop = max(i + 1, int(np.searchsorted(ends, starts[i] + READ_IDS, side="right")))
+            block = self.read(int(starts[i]), int(ends[stop - 1]))
+            yield from (block[a:b] for a, b in zip(starts[i:stop] - starts[i], ends[i:stop] - starts[i], strict=True))
+            i = stop
+
     def document(self, i: int) -> np.ndarray:
         return self.read(self.ends.select(i - 1) if i else 0, self.ends.select(i))
 
@@ -169,7 +179,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 file = TokenFile(row["path"])
                 ends = file.ends.values()
                 starts = np.append(0, ends[:-1])
-                sums = [zlib.crc32(file.read(a, b).astype("<u4").tobytes()) for a, b in zip(starts, ends, strict=True)]
+                sums = [zlib.crc32(ids.astype("<u4").tobytes()) for ids in file.documents(starts, ends)]
                 ids = pa.array(file.doc_ids, mask=file.doc_ids == NO_ID)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(starts + row["start"]), pa.array(ends - starts),
                                                   pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
