@@ -156,6 +156,13 @@ def test_cards_next_to_other_numbers(spark):
     assert got[-2][1] == 1 and got[-2][0] != texts[-2]
 
 
+def test_cards_far_into_a_row_of_numbers(spark):
+    # Made-up tables of numbers with a well-known test card number near their thousandth place.
+    texts = ["5 " * n + "4111 1111 1111 1111" + " 5" * 40 for n in range(990, 1003)]
+    got = pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k").collect()
+    assert all("4111 1111 1111 1111" not in r["text"] and re.sub(r"\d", "0", r["text"]) == re.sub(r"\d", "0", texts[r["doc_id"]]) for r in got)
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, no_docs):
     table = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

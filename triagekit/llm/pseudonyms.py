@@ -20,10 +20,10 @@ _SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 _ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)"
 _DATE = r"(?<![\w./-])\d{4}-\d{2}-\d{2}(?![\w/-])"
 # Numbers in a row, up to where a value of another kind begins: cards are looked for inside, as an expiry date, a
-# security code or an order number may stand next to them. The bound keeps the work on tables of numbers linear.
+# security code or an order number may stand next to them.
 _NUMBER = r"\d++(?:-\d++)*+(?![\w-])"
 _NUMBERS = (rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_NUMBER}"
-            rf"(?: (?!{_DATE}|{_SOCIAL}|{_PHONE}|{_ADDRESS}){_NUMBER}){{0,999}}+")
+            rf"(?: (?!{_DATE}|{_SOCIAL}|{_PHONE}|{_ADDRESS}){_NUMBER})*+")
 _ANY = "|".join([_EMAIL, _DATE, _SOCIAL, _PHONE, _NUMBERS, _ADDRESS])
 
 # Card numbers as they are usually grouped, wherever one can begin; then any other grouping.
@@ -96,7 +96,7 @@ def _without_cards(numbers: Column, key: str) -> Column:
 
     readings = F.concat(*[F.regexp_extract_all(numbers, F.lit(p), F.lit(1)) for p in (_USUAL_CARD, _OTHER_CARD)])
     valid = F.filter(readings, lambda card: _check_digit(body(card)) == F.substring(card, -1, 1))
-    return F.aggregate(valid, F.struct(numbers.alias("new"), F.lit(0).alias("n")), step)
+    return F.aggregate(F.array_distinct(valid), F.struct(numbers.alias("new"), F.lit(0).alias("n")), step)
 
 
 def pseudonym(value: Column, key: str) -> Column:
