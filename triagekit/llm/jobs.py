@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,14 @@ PSEUDONYM_KEY_CONF = "triagekit.pseudonym.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key of the pseudonyms, from the session's settings."""
-    return spark.conf.get(PSEUDONYM_KEY_CONF, "change-me")
+    """The secret key of the pseudonyms, from the session's settings.
+
+    Without that setting a random key is drawn for this session. Set it to link values across
+    sessions or to undo the pseudonyms later.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY_CONF, ""):
+        spark.conf.set(PSEUDONYM_KEY_CONF, secrets.token_hex(16))
+    return spark.conf.get(PSEUDONYM_KEY_CONF)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
