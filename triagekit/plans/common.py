@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triagekit.schemas import KB_CHUNKS, MODEL_WEIGHTS, TICKET_COLUMNS, TICKETS
+from triagekit.schemas import KB_CHUNKS, MODEL_WEIGHTS, TICKET_COLUMNS, TICKETS, WORD_VECTORS
 from triagekit.session import fresh_store
 from triagekit.sources.store import VersionedStore
 from triagekit.sources.tables import load_table
@@ -29,6 +29,11 @@ def model_store(spark: SparkSession, root: str) -> VersionedStore:
     return VersionedStore(spark, f"{root}/models", schema=MODEL_WEIGHTS)
 
 
+def encoder_store(spark: SparkSession, root: str) -> VersionedStore:
+    """Versions of the learned text encoder, named by UTC stamp; data is its word vectors."""
+    return VersionedStore(spark, f"{root}/encoders", schema=WORD_VECTORS)
+
+
 def run_root(spark: SparkSession, job: str) -> str:
     """A fresh store root under the session's shared folder for one run of ``job``."""
     return fresh_store(spark, job)

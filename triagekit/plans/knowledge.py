@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagekit.functions.markdown import embedding_text as embedding_text_expr
+from triagekit.functions.text import classifier_text
 from triagekit.operators import knowledge as ops
+from triagekit.operators import word_vectors
 from triagekit.operators.embeddings import Encoder, default_encoder, embed_column, embed_texts
-from triagekit.plans.common import index_store, run_root, table
+from triagekit.plans.common import encoder_store, index_store, run_root, table
 from triagekit.schemas import INDEX_COLUMNS
+from triagekit.session import checkpoint_dir
 from triagekit.sources.markdown import markdown_scan as scan
 from triagekit.sources.store import VersionedStore
 
@@ -56,6 +59,17 @@ def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embed_texts(embedding_text(spark, tables_dir), "chunk_id", "text")
 
 
+def train_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn an encoder from all tickets and articles and save it; returns each word's number of texts and embedding."""
+    tickets = table(spark, tables_dir, "labelled_tickets").select(classifier_text().alias("text"))
+    texts = tickets.unionByName(embedding_text(spark, tables_dir).select("text"))
+    checkpoint_dir(spark)
+    counts = word_vectors.texts_per_word(texts).checkpoint()
+    store = encoder_store(spark, run_root(spark, "train_encoder"))
+    version = word_vectors.save_encoder(store, word_vectors.learn_word_vectors(texts, counts))
+    return counts.withColumn("embedding", embed_column("term", word_vectors.saved_encoder(store, version)))
+
+
 def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk count and embedding dimension of the index; fails on an empty index."""
     return ops.index_summary(table(spark, tables_dir, "kb_chunks"))
@@ -121,6 +135,7 @@ JOBS = (
     "markdown_chunks",
     "embedding_text",
     "embed_chunks",
+    "train_encoder",
     "index_summary",
     "stale_chunks",
     "chunk_upsert",

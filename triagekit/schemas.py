@@ -89,6 +89,8 @@ MODEL_WEIGHTS = T.StructType([
     T.StructField("coefficient", T.DoubleType(), True),
 ])
 
+WORD_VECTORS = T.StructType([_s("term"), T.StructField("vector", T.ArrayType(T.FloatType(), True), True)])
+
 FINDINGS = T.StructType([_s("severity"), _s("rule"), _s("column"), _s("ticket_id"), _s("value")])
 
 HIT = T.StructType([
