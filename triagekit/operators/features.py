@@ -66,6 +66,17 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), *[F.max(c).alias(c) for c in carry])
 
 
+def unknown_words(docs: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
+    """``(key, words, unknown)``: each document's words, repeats included, and those that are no term of ``vocab``.
+
+    Documents without words give no row.
+    """
+    words = docs.select(key, F.explode(tokens(classifier_text())).alias("term"))
+    known = checked_broadcast(vocab.select("term", F.lit(True).alias("_known")))
+    return words.join(known, "term", "left").groupBy(key).agg(
+        F.count("*").alias("words"), F.count_if(F.col("_known").isNull()).alias("unknown"))
+
+
 def raw_weight(tf: str = "tf", idf: str = "idf"):
     return (F.lit(1.0) + F.log(F.col(tf))) * F.col(idf)
 

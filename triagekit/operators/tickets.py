@@ -9,7 +9,7 @@ shuffle, so an id that sends a large share of all requests stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import score_percent, utc_iso
@@ -168,6 +168,29 @@ def unmatched_reviews(reviews: DataFrame, tickets: DataFrame) -> DataFrame:
         .select("ticket_id", "confirmed_category", "reviewed_at", "seq")
 
 
+# Sequence numbers looked at together, so that no task gathers all rows of a busy ticket id.
+SEQ_BLOCK = 1 << 20
+
+
+def judged_requests(valid_requests: DataFrame, valid_reviews: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
+    """``(seq, confirmed_category)``: every request that a review judges, with the category of its last review.
+
+    A review judges the latest request of exactly its ticket id whose seq is not above its own; a review
+    without one counts for nothing. Both tables have one row per seq.
+    """
+    events = (valid_requests.select("ticket_id", "seq", F.col("seq").alias("request"), F.lit(None).cast("string").alias("confirmed_category"))
+              .unionByName(valid_reviews.select("ticket_id", "seq", F.lit(None).cast("long").alias("request"), "confirmed_category"))
+              .withColumn("block", F.floor(F.col("seq") / F.lit(block))))
+    blocks = Window.partitionBy("ticket_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (events.groupBy("ticket_id", "block").agg(F.max("request").alias("last"))
+               .select("ticket_id", "block", F.max("last").over(blocks).alias("before")))
+    latest = F.max("request").over(Window.partitionBy("ticket_id", "block").orderBy("seq"))
+    return (events.withColumn("latest", latest).where("confirmed_category is not null")
+            .join(earlier, ["ticket_id", "block"])
+            .select(F.coalesce("latest", "before").alias("seq"), F.col("seq").alias("review"), "confirmed_category")
+            .where("seq is not null").groupBy("seq").agg(F.max_by("confirmed_category", "review").alias("confirmed_category")))
+
+
 def lookup_tickets(tickets: DataFrame, ids: DataFrame) -> DataFrame:
     """For each distinct id of ``ids``: ``found`` and the stored ticket's columns (null if absent)."""
     wanted = ids.select("ticket_id").distinct()
