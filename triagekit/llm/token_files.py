@@ -13,6 +13,7 @@ A corpus is a set of files in ascending order of document id. Each file holds:
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -78,6 +79,8 @@ def _word_encoder(tokenizer_file: str) -> tuple[WordEncoder, int]:
     A word that starts with white space belongs to a longer run of white space, which the tokenizer
     treats as a whole. It also finds its special tokens anywhere in a text.
     """
+    # A task has one core; threads of the tokenizer's own cost more than they save on short words.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
