@@ -86,7 +86,9 @@ def _word_encoder(tokenizer_file: str) -> tuple[WordEncoder, int]:
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few at once: the library's results take many times the memory of their ids.
+        return [np.array(e.ids, np.uint32) for i in range(0, len(texts), 1000)
+                for e in tokenizer.encode_batch_fast(texts[i:i + 1000], add_special_tokens=False)]
 
     special = tuple(token.content for token in tokenizer.get_added_tokens_decoder().values())
     return WordEncoder(encode, lambda word: word[0].isspace(), special=special), tokenizer.get_vocab_size()
