@@ -46,3 +46,22 @@ def test_waiting_times_are_not_gathered_by_category(spark, sf001, capsys):
     for bits in (0, 4, 24):
         got = {r["g"]: (r["a"], r["b"]) for r in exact_quantiles(rows, "g", "v", {"a": 0.5, "b": 0.9}, bits).collect()}
         assert got.keys() == want.keys() and all(got[g] == pytest.approx(want[g]) for g in want)
+
+
+def test_nearest_chunks_are_found_without_shuffling_the_query_vectors(spark, capsys):
+    from triagekit.operators.retrieval import knn_join
+
+    vectors = spark.range(50).selectExpr("id AS seq", "string(id) AS chunk_id", "array(float(id), 1f) AS embedding")
+    plan = _plan(knn_join(vectors.select("seq", "embedding"), vectors.select("chunk_id", "embedding")), capsys)
+    # Chunks are dealt out twice, to fill blocks and to place them; the third exchange merges the hits.
+    assert "CoGroup" not in plan and plan.count("Exchange ") == 3
+
+
+def test_many_equally_near_chunks_are_ranked_by_id(spark):
+    from triagekit.operators.retrieval import knn_join
+
+    # Single precision cannot tell these distances apart.
+    chunks = spark.range(3000).selectExpr("lpad(id, 4, '0') AS chunk_id", "array(1f, float(if(id = 2900, 0, 0.0001 + id % 2 * 0.0001))) AS embedding")
+    query = spark.createDataFrame([(1, [1.0, 0.0]), (2, [float("nan"), 1.0])], "seq long, embedding array<float>")
+    hits = knn_join(query, chunks, k=3, block_rows=1000, sub_chunks=300).orderBy("seq", "rank").collect()
+    assert [(r["seq"], r["rank"], r["chunk_id"]) for r in hits] == [(1, 1, "2900"), (1, 2, "0000"), (1, 3, "0002")]
