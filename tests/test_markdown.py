@@ -131,3 +131,13 @@ def test_ticket_constraints_fail_loudly(spark):
     assert enforce_constraints(spark.createDataFrame([good], TICKETS)).count() == 1
     with pytest.raises(Exception):
         enforce_constraints(spark.createDataFrame([good, bad], TICKETS)).collect()
+
+
+def test_an_article_is_split_into_lines_once_for_each_section(spark):
+    from triagekit.functions.markdown import section_body
+
+    body = section_body("content", "Symptoms")
+    assert str(body).count("split(") == 1
+    # Made-up articles: with the section, without it, and without any text below it.
+    articles = spark.createDataFrame([("# A\n## Symptoms\n\n no link \n### more\nx\n## Notes\ny",), ("# A\nSymptoms",), ("## Symptoms",)], "content string")
+    assert [r[0] for r in articles.coalesce(1).select(body).collect()] == ["no link \n### more\nx", "", ""]
