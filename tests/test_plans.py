@@ -65,3 +65,11 @@ def test_many_equally_near_chunks_are_ranked_by_id(spark):
     query = spark.createDataFrame([(1, [1.0, 0.0]), (2, [float("nan"), 1.0])], "seq long, embedding array<float>")
     hits = knn_join(query, chunks, k=3, block_rows=1000, sub_chunks=300).orderBy("seq", "rank").collect()
     assert [(r["seq"], r["rank"], r["chunk_id"]) for r in hits] == [(1, 1, "2900"), (1, 2, "0000"), (1, 3, "0002")]
+
+
+def test_texts_stay_spread_out_while_their_terms_are_counted(spark, capsys):
+    from triagekit.operators.features import term_counts
+
+    docs = spark.range(100).selectExpr("id", "concat('printer jam ', id) AS text")
+    assert "REPARTITION_BY_NUM" in _plan(term_counts(docs, "id", "text"), capsys)
+    assert term_counts(docs, "id", "text").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -56,7 +56,8 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     text = F.col(text_col) if text_col else classifier_text()
     part = docs.select(key, text.alias("_text"), *carry)
     if not clustered:
-        part = part.repartition(key)
+        # Texts grow many times over as terms. With a fixed number Spark doesn't merge partitions by the size of the texts.
+        part = part.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     # Tokenize once per document; the n-grams reuse the projected tokens.
     toks = part.select(key, tokens(F.col("_text")).alias("_tok"), *carry)
     explode = F.posexplode_outer if keep_empty else F.posexplode
