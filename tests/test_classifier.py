@@ -84,6 +84,19 @@ def test_two_classes_and_a_bound_on_the_rows(spark, train_df):
         classifier.fit(train_df.where("category = 'Access'"), "row_key", "text", "category", min_df=1, max_df=1.0)
 
 
+@pytest.mark.parametrize("classes", [3, 2])
+def test_a_model_too_large_for_the_driver_is_fitted_on_the_cluster(spark, train_df, classes, monkeypatch):
+    rows = train_df if classes == 3 else train_df.where("category != 'Access'")
+    monkeypatch.setattr(classifier, "ROWS_PER_TRAINING_PARTITION", 6)
+    settings = {"min_df": 1, "max_df": 1.0, "tol": 1e-6}
+    here = classifier.fit(rows, "row_key", "text", "category", **settings)
+    monkeypatch.setattr(classifier, "fit_softmax", None)  # would send every gradient to the driver
+    spread = classifier.fit(rows, "row_key", "text", "category", driver_weights=0, **settings)
+    a, b = ({r["term"]: r["coefs"] for r in m.terms.collect()} for m in (here, spread))
+    assert a.keys() == b.keys() and all(np.allclose(a[t], b[t], atol=1e-4) for t in a)
+    assert np.allclose(np.diff(spread.intercepts), np.diff(here.intercepts), atol=1e-4)
+
+
 def test_published_model_reloads_and_predicts_the_same(spark, train_df, scratch):
     model = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0)
     store = model_store(spark, scratch)
