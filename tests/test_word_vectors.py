@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from triagekit.operators import word_vectors
 from triagekit.operators.embeddings import embed_texts
@@ -36,6 +37,21 @@ def test_counts_words_of_two_texts_or_more(saved):
     assert {r["term"]: r["texts"] for r in saved[0].collect()} == {w: n for w, n in expected.items() if n > 1}
 
 
+def test_each_pass_sends_the_driver_one_matrix(spark, monkeypatch):
+    texts = spark.createDataFrame([(t,) for t in TEXTS], "text string").repartition(3)
+    counts, sent, collect = word_vectors.texts_per_word(texts), [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sent.append(sum(a.size for f in found for a in (f if isinstance(f, tuple) else [f]) if isinstance(a, np.ndarray)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    word_vectors.learn_word_vectors(texts, counts, dimension=2)
+    words = counts.count()
+    assert [n for n in sent if n] == [words * min(words, 3 + word_vectors.SPARE_COLUMNS)] * (word_vectors.PASSES + 1)
+
+
 def test_related_words_lie_close(spark, saved):
     words = ["vpn", "tunnel", "printer", "toner"]
     rows = embed_texts(spark.createDataFrame([(w,) for w in words], "text string"), "text", "text", saved[1]).collect()

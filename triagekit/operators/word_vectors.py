@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, StorageLevel, cloudpickle
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +119,12 @@ def _image(blocks: Iterator, basis: Broadcast) -> Iterator[np.ndarray]:
     yield total
 
 
+def _total(parts: RDD, slices: int) -> np.ndarray:
+    """Sum of matrices over the cluster. Each task adds up some of the rows, so the driver gets a single matrix."""
+    sums = parts.flatMap(lambda part: enumerate(np.array_split(part, slices))).reduceByKey(operator.add, slices).collect()
+    return np.vstack([rows for _, rows in sorted(sums, key=lambda s: s[0])])
+
+
 def learn_word_vectors(texts: DataFrame, counts: DataFrame, text_col: str = "text", dimension: int = EMBEDDING_DIM,
                        max_words: int = 20_000, seed: int = 0) -> DataFrame:
     """``(term, vector)`` for the ``max_words`` most frequent words of ``counts`` (see :func:`texts_per_word`).
@@ -140,7 +146,7 @@ def learn_word_vectors(texts: DataFrame, counts: DataFrame, text_col: str = "tex
 
         def image(basis: np.ndarray) -> np.ndarray:
             sent = context.broadcast(basis)
-            total = blocks.mapPartitions(lambda part: _image(part, sent)).treeReduce(operator.add)
+            total = _total(blocks.mapPartitions(lambda part: _image(part, sent)), blocks.getNumPartitions())
             sent.destroy()
             return total
 
