@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from triagekit.operators import retrieval
@@ -161,3 +164,14 @@ def test_reencoding_gives_every_row_a_vector_of_one_encoder(spark, scratch):
     assert got["a"]["embedding"] == got["b"]["embedding"] != got["c"]["embedding"]
     again = {r["chunk_id"]: r for r in reencode(store, store.read()).collect()}
     assert again == got
+
+
+def test_few_pairs_are_held_in_double_precision():
+    rng = np.random.default_rng(3)
+    queries, chunks = (rng.standard_normal((2048, 384)).astype(np.float32) for _ in range(2))
+    block = retrieval._QueryBlock(pa.array(range(2048)), pa.array(["t"] * 2048), queries, 5)
+    tracemalloc.start()
+    block.compare(pa.array([f"c{i:04}" for i in range(2048)]), chunks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
