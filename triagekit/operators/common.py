@@ -13,6 +13,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from triagekit.session import checkpoint_dir
 # Rows a side may hold and still be broadcast to every executor (a term table of
 # this size with its coefficients is about 100 MB).
 BROADCAST_ROW_LIMIT = 1_000_000
+# Texts that one task splits into terms and counts.
+TEXTS_PER_PARTITION = 20_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -33,6 +37,12 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def text_partitions(docs: DataFrame) -> int:
+    """Partitions for ``docs`` before their texts are split into terms: more for larger tables, so that no task's share grows."""
+    fewest = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(fewest, math.ceil(docs.count() / TEXTS_PER_PARTITION))
+
+
 def latest_by(df: DataFrame, key: str, order_col: str, columns: list[str], alias: str = "_latest") -> DataFrame:
     """One row per ``key``: the values of ``columns`` from the row with the greatest ``order_col``."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import score_percent, utc_iso
-from triagekit.operators.common import latest_by, with_position
+from triagekit.operators.common import latest_by, text_partitions, with_position
 from triagekit.schemas import CATEGORIES, PRIORITIES, TICKET_COLUMNS
 
 REQUEST_FIELDS = ["subcategory", "priority", "description"]
@@ -44,9 +44,11 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     """Valid requests, one per distinct ``seq``, hash-partitioned by ``seq``.
 
     Replays are exact copies, so rows are checked before de-duplication and only
-    valid rows are shuffled.
+    valid rows are shuffled. Larger tables get more partitions, as scoring splits
+    the texts where they are.
     """
-    return requests.where(request_reject_reason().isNull()).dropDuplicates(["seq"])
+    valid = requests.where(request_reject_reason().isNull())
+    return valid.repartition(text_partitions(requests), "seq").dropDuplicates(["seq"])
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
