@@ -73,3 +73,13 @@ def test_texts_stay_spread_out_while_their_terms_are_counted(spark, capsys):
     docs = spark.range(100).selectExpr("id", "concat('printer jam ', id) AS text")
     assert "REPARTITION_BY_NUM" in _plan(term_counts(docs, "id", "text"), capsys)
     assert term_counts(docs, "id", "text").rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_larger_tables_get_more_partitions_for_their_terms(spark, monkeypatch):
+    from triagekit.operators import common
+    from triagekit.operators.features import term_counts
+
+    monkeypatch.setattr(common, "TEXTS_PER_PARTITION", 5)
+    requests = spark.range(100).selectExpr("id AS seq", "string(id) AS ticket_id", "'jam' AS subcategory", "'Low' AS priority", "'' AS description")
+    assert term_counts(requests, "seq").rdd.getNumPartitions() == 20
+    assert term_counts(tops.valid_requests(requests), "seq", clustered=True).rdd.getNumPartitions() == 20

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagekit.functions.text import classifier_text, ngrams_of, tokens
-from triagekit.operators.common import checked_broadcast, require_rows, with_position
+from triagekit.operators.common import checked_broadcast, require_rows, text_partitions, with_position
 
 
 def text_ngrams(df: DataFrame, key: str = "ticket_id") -> DataFrame:
@@ -57,7 +57,7 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     part = docs.select(key, text.alias("_text"), *carry)
     if not clustered:
         # Texts grow many times over as terms. With a fixed number Spark doesn't merge partitions by the size of the texts.
-        part = part.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+        part = part.repartition(text_partitions(docs), key)
     # Tokenize once per document; the n-grams reuse the projected tokens.
     toks = part.select(key, tokens(F.col("_text")).alias("_tok"), *carry)
     explode = F.posexplode_outer if keep_empty else F.posexplode
