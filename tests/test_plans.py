@@ -80,6 +80,8 @@ def test_larger_tables_get_more_partitions_for_their_terms(spark, monkeypatch):
     from triagekit.operators.features import term_counts
 
     monkeypatch.setattr(common, "TEXTS_PER_PARTITION", 5)
-    requests = spark.range(100).selectExpr("id AS seq", "string(id) AS ticket_id", "'jam' AS subcategory", "'Low' AS priority", "'' AS description")
+    requests = spark.range(100).selectExpr("id AS seq", "string(id) AS ticket_id", "'jam' AS subcategory", "'Low' AS priority", "'' AS description",
+                                               "timestamp_seconds(id) AS submitted_at")
     assert term_counts(requests, "seq").rdd.getNumPartitions() == 20
     assert term_counts(tops.valid_requests(requests), "seq", clustered=True).rdd.getNumPartitions() == 20
+    assert term_counts(tops.latest_to_score(requests), "ticket_id", clustered=True).rdd.getNumPartitions() == 20

@@ -90,6 +90,16 @@ def latest_requests(valid_requests: DataFrame, carry: list[str] | tuple[str, ...
     )
 
 
+def latest_to_score(requests: DataFrame, with_first_seq: bool = False) -> DataFrame:
+    """:func:`latest_requests` of the valid ``requests``, hash-partitioned by ``ticket_id`` for scoring.
+
+    The aggregate leaves its rows in a fixed number of partitions. Larger tables get more here, so that
+    no task's share of the texts grows when they are split into terms.
+    """
+    latest = latest_requests(valid_requests(requests), with_first_seq=with_first_seq)
+    return latest.repartition(text_partitions(requests), "ticket_id")
+
+
 NOT_NULL_COLUMNS = ["ticket_id", "subcategory", "priority", "predicted_category", "source", "created_at"]
 
 

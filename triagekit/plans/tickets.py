@@ -38,8 +38,8 @@ def scored_changes(spark: SparkSession, tables_dir: str, model: classifier.TextM
     """One change per ticket id: its latest valid request scored by the production model."""
     if model is None:
         model = classifier.load_model(table(spark, tables_dir, "model_weights"))
-    latest = ops.latest_requests(ops.valid_requests(table(spark, tables_dir, "ticket_requests")))
-    # ``latest`` comes from an aggregate on ticket_id: scoring adds no shuffle and
+    latest = ops.latest_to_score(table(spark, tables_dir, "ticket_requests"))
+    # ``latest`` is partitioned by ticket_id: scoring adds no shuffle and
     # carries the request columns along, so nothing is joined back.
     carry = [c for c in latest.columns if c != "ticket_id"]
     return classifier.predict(latest, model, key="ticket_id", clustered=True, carry=carry)

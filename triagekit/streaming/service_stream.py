@@ -37,7 +37,7 @@ def add_requests(log: TicketLog, model: classifier.TextModel, requests: DataFram
                  rejects_root: str) -> None:
     """Reject invalid requests; score each ticket's latest valid one and append it."""
     write_once(log, tops.rejected_requests(requests), f"{rejects_root}/requests", batch_id)
-    latest = tops.latest_requests(tops.valid_requests(requests), with_first_seq=True)
+    latest = tops.latest_to_score(requests, with_first_seq=True)
     carry = [c for c in latest.columns if c != "ticket_id"]
     log.append("requests", stream, batch_id, classifier.predict(latest, model, key="ticket_id", clustered=True, carry=carry))
 
