@@ -97,6 +97,15 @@ def test_a_model_too_large_for_the_driver_is_fitted_on_the_cluster(spark, train_
     assert np.allclose(np.diff(spread.intercepts), np.diff(here.intercepts), atol=1e-4)
 
 
+def test_gradients_of_many_passes_stay_small_on_the_driver(spark, monkeypatch):
+    # 6 classes with 3,600 terms of their own each: 130,000 weights, 1 MB for each pass.
+    rows = spark.range(6).selectExpr(
+        "id AS row_key", "string(id) AS category", "array_join(transform(sequence(1, 1800), i -> concat('w', id, 'x', i)), ' ') AS text")
+    monkeypatch.setattr(classifier, "fit_softmax", None)  # would send every gradient to the driver
+    model = classifier.fit(rows, "row_key", "text", "category", min_df=1, max_df=1.0, max_iter=2)
+    assert model.terms.count() == 6 * (1800 + 1799)
+
+
 def test_published_model_reloads_and_predicts_the_same(spark, train_df, scratch):
     model = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0)
     store = model_store(spark, scratch)
