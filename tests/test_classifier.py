@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import regex
 from triagekit.operators import classifier, evaluation, features
+from triagekit.operators.spread_solver import fit_spread
 from triagekit.plans.common import model_store
 from triagekit.plans.training import publish_model
 
@@ -106,6 +107,23 @@ def test_gradients_of_many_passes_stay_small_on_the_driver(spark, monkeypatch):
     assert model.terms.count() == 6 * (1800 + 1799)
 
 
+@pytest.mark.parametrize("fitted", [fit_spread])
+def test_a_pass_has_no_more_tasks_for_more_partitions_of_rows(spark, fitted):
+    data = spark.range(60).selectExpr("array(int(id % 5), int(5 + id % 3)) AS indices", "array(0.6D, 0.8D) AS values",
+                                      "int(id % 3) AS label").repartition(12)
+    context = spark.sparkContext
+    context.setJobGroup(fitted.__name__, "counts the tasks of a fit")
+    try:
+        fitted(data, 3, 8, 1.0, 1e-9, 8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup(fitted.__name__) for i in tracker.getJobInfo(job).stageIds}
+    done = [found.numCompletedTasks for i in stages if (found := tracker.getStageInfo(i))]
+    # Only what is done once may have a task for each partition: dealing out, first sums and shares of the classes.
+    assert len(done) > 16 and sum(n > context.defaultParallelism for n in done) <= 4
+
+
 def test_published_model_reloads_and_predicts_the_same(spark, train_df, scratch):
     model = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0)
     store = model_store(spark, scratch)
