@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from triagekit.operators import classifier, evaluation, features
 from triagekit.operators.spread_solver import fit_spread
 from triagekit.plans.common import model_store
@@ -124,6 +125,14 @@ def test_a_pass_has_no_more_tasks_for_more_partitions_of_rows(spark, fitted):
     assert len(done) > 16 and sum(n > context.defaultParallelism for n in done) <= 4
 
 
+def test_a_fit_learns_from_every_row_of_a_large_table(spark):
+    rows = spark.range(600_000).selectExpr(
+        "id AS row_key", "string(id % 2) AS category", "concat(if(id < 2, 'rare', 'usual'), id % 2) AS text")
+    model = classifier.fit(rows.withColumn("text", F.regexp_replace("text", "rare.", "rare")), "row_key", "text", "category", max_iter=1)
+    idf = {r["term"]: r["idf"] for r in model.terms.collect()}
+    assert idf["rare"] == pytest.approx(math.log(600_001 / 3) + 1, abs=1e-12)
+
+
 def test_published_model_reloads_and_predicts_the_same(spark, train_df, scratch):
     model = classifier.fit(train_df, "row_key", "text", "category", min_df=1, max_df=1.0)
     store = model_store(spark, scratch)
