@@ -9,6 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 from triagekit.operators import classifier, evaluation, features
+from triagekit.operators.solver import fit_softmax
 from triagekit.operators.spread_solver import fit_spread
 from triagekit.plans.common import model_store
 from triagekit.plans.training import publish_model
@@ -108,7 +109,7 @@ def test_gradients_of_many_passes_stay_small_on_the_driver(spark, monkeypatch):
     assert model.terms.count() == 6 * (1800 + 1799)
 
 
-@pytest.mark.parametrize("fitted", [fit_spread])
+@pytest.mark.parametrize("fitted", [fit_softmax, fit_spread])
 def test_a_pass_has_no_more_tasks_for_more_partitions_of_rows(spark, fitted):
     data = spark.range(60).selectExpr("array(int(id % 5), int(5 + id % 3)) AS indices", "array(0.6D, 0.8D) AS values",
                                       "int(id % 3) AS label").repartition(12)
