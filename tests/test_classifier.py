@@ -172,3 +172,28 @@ def test_vocabulary_bounds(spark):
     assert "bb" not in vocab  # only once
     with pytest.raises(ValueError):
         features.vocabulary_fit(spark.createDataFrame([("solo",)], "text string"), "text")
+
+
+def test_words_that_the_model_does_not_know_are_dropped_before_counting(spark, monkeypatch, capsys):
+    terms = spark.createDataFrame([("vpn", 1.5, [0.2, 0.9]), ("vpn drops", 2.0, [-0.1, 0.4]), ("laptop", 1.2, [1.1, -0.3])],
+                                  "term string, idf double, coefs array<double>")
+    model = classifier.TextModel("v1", ["Hardware", "Network"], [0.3, 0.1], terms)
+    # Made-up texts; the fifth id comes twice.
+    texts = ["vpn drops and vpn drops", "the laptop", "nothing known here", "", None, "vpn", "vpn", "again laptop laptop vpn"]
+    docs = spark.createDataFrame([(min(i, 5) if i < 7 else i, t, f"note {min(i, 5) if i < 7 else i}") for i, t in enumerate(texts)],
+                                 "id long, text string, note string")
+
+    def scored():
+        return classifier.predict(docs, model, "id", "text", carry=["note"]).withColumn("predicted_confidence", F.round("predicted_confidence", 9))
+
+    counted = features.term_counts(docs, "id", "text", keep_empty=True, carry=["note"], known=terms)
+    assert {(r["id"], r["term"], r["tf"]) for r in counted.collect() if r["term"]} == {
+        (0, "vpn", 2), (0, "vpn drops", 2), (1, "laptop", 1), (5, "vpn", 2), (7, "laptop", 2), (7, "vpn", 1)}
+    scored().explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("BroadcastHashJoin") > plan.rindex("partial_count(1)")  # the lower step runs first
+    few = {r["id"]: r.asDict() for r in scored().drop("probabilities").collect()}
+    assert len(few) == 7 and all(r["note"] == f"note {i}" for i, r in few.items())
+    # A model that is too large for a broadcast gives the same.
+    monkeypatch.setattr(classifier, "checked_broadcast", lambda df: df)
+    assert {r["id"]: r.asDict() for r in scored().drop("probabilities").collect()} == few

analysis_hits_view: drop words that the model doesn't know before counting them

Symptom: scoring the requests' texts took most of the CPU time of the view.
Evidence: over 404,035 requests, the stage that scores them took 73 of the job's CPU seconds in the JVM. It sorted and counted every word and word pair, and about half of those are no terms of the model.
Fix: terms are looked up in the broadcast model before the sort and the count. Models that are too large for a broadcast are joined after the count, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1455 -> 1193 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 303 -> 236 MB; at 6 GB of input CPU 9302 -> 7338 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.15 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 303 -> 252 MB; with hot keys, at 1 GB of input CPU 1281 -> 1183 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 303 -> 236 MB.

@@ -97,8 +97,10 @@ def predict(docs: DataFrame, model: TextModel, key: str, text_col: str | None =
     as in :func:`triagekit.operators.features.term_counts`.
     """
     k = len(model.categories)
-    tf = term_counts(docs, key, text_col, keep_empty=True, clustered=clustered, carry=carry)
     voc = checked_broadcast(model.terms)
+    # A model too large for a broadcast would have every word of every text shuffled, so there all terms are counted first.
+    known = None if voc is model.terms else model.terms.select("term")
+    tf = term_counts(docs, key, text_col, keep_empty=True, clustered=clustered, carry=carry, known=known)
     joined = tf.join(voc, "term", "left").withColumn(
         "_raw", F.when(F.col("idf").isNotNull(), raw_weight()))
     sums = joined.groupBy(key).agg(

@@ -41,7 +41,7 @@ def vocabulary_fit(docs: DataFrame, text_col: str = "text", min_df: int = 2, max
 
 
 def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_empty: bool = False,
-                clustered: bool = False, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                clustered: bool = False, carry: list[str] | tuple[str, ...] = (), known: DataFrame | None = None) -> DataFrame:
     """``(key, term, tf, *carry)`` per document and term.
 
     With ``keep_empty`` a document without terms keeps one row with a null term.
@@ -52,6 +52,10 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     ``carry`` names document columns to bring along: each value rides only on
     the document's first term row (null elsewhere), so a long description is
     not repeated per term; take it back with ``max`` per document.
+
+    ``known`` (column ``term``, no term twice, small enough for a broadcast) limits the count to its terms.
+    Others are dropped before the sort and the count, which most of the time goes into; only a document's
+    first term row stays in any case, with a null term if its term isn't known.
     """
     text = F.col(text_col) if text_col else classifier_text()
     part = docs.select(key, text.alias("_text"), *carry)
@@ -63,7 +67,10 @@ def term_counts(docs: DataFrame, key: str, text_col: str | None = None, keep_emp
     explode = F.posexplode_outer if keep_empty else F.posexplode
     terms = toks.select(key, explode(ngrams_of("_tok")).alias("_pos", "term"), *carry)
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    terms = terms.select(key, "term", *[F.when(first, F.col(c)).alias(c) for c in carry])
+    if known is not None:
+        terms = terms.join(F.broadcast(known.select("term", F.lit(True).alias("_known"))), "term", "left").where(first | F.col("_known"))
+    term = F.col("term") if known is None else F.when(F.col("_known"), F.col("term")).alias("term")
+    terms = terms.select(key, term, *[F.when(first, F.col(c)).alias(c) for c in carry])
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"), *[F.max(c).alias(c) for c in carry])
 
 
