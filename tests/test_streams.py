@@ -231,3 +231,22 @@ def test_service_stream_equals_a_replay_in_order(spark, sf001, scratch):
     assert _rows(whole.tickets()) == want
     rejects = spark.read.parquet(f"{scratch}/whole_rejects/reviews").where("reject_reason = 'unknown_ticket'")
     assert {r["seq"] for r in rejects.collect()} == refused
+
+
+def test_service_stream_reads_its_model_once_and_counts_each_batch_once(spark, sf001, monkeypatch):
+    held, counts = [], []
+    partitions, each = tops.text_partitions, service_stream.process_batch
+
+    def watched(log, model, *args):
+        run = each(log, model, *args)
+
+        def batch(rows, batch_id):
+            run(rows, batch_id)
+            held.append((model, model.terms.storageLevel.useMemory))
+        return batch
+
+    monkeypatch.setattr(tops, "text_partitions", lambda docs: counts.append(1) or partitions(docs))
+    monkeypatch.setattr(service_stream, "process_batch", watched)
+    assert service_stream.service_stream_job(spark, sf001).count() > 0
+    assert held and all(kept for _, kept in held) and len(counts) == len(held)
+    assert not held[0][0].terms.storageLevel.useMemory  # given back when the stream ends

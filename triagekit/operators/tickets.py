@@ -40,15 +40,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["seq"]).withColumn("reject_reason", request_reject_reason())
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
+def valid_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
     """Valid requests, one per distinct ``seq``, hash-partitioned by ``seq``.
 
     Replays are exact copies, so rows are checked before de-duplication and only
     valid rows are shuffled. Larger tables get more partitions, as scoring splits
-    the texts where they are.
+    the texts where they are; give ``partitions`` if their number is known, to save a count.
     """
     valid = requests.where(request_reject_reason().isNull())
-    return valid.repartition(text_partitions(requests), "seq").dropDuplicates(["seq"])
+    return valid.repartition(partitions or text_partitions(requests), "seq").dropDuplicates(["seq"])
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
@@ -96,8 +96,9 @@ def latest_to_score(requests: DataFrame, with_first_seq: bool = False) -> DataFr
     The aggregate leaves its rows in a fixed number of partitions. Larger tables get more here, so that
     no task's share of the texts grows when they are split into terms.
     """
-    latest = latest_requests(valid_requests(requests), with_first_seq=with_first_seq)
-    return latest.repartition(text_partitions(requests), "ticket_id")
+    partitions = text_partitions(requests)
+    latest = latest_requests(valid_requests(requests, partitions), with_first_seq=with_first_seq)
+    return latest.repartition(partitions, "ticket_id")
 
 
 NOT_NULL_COLUMNS = ["ticket_id", "subcategory", "priority", "predicted_category", "source", "created_at"]

@@ -98,5 +98,10 @@ def service_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = classifier.load_model(table(spark, tables_dir, "model_weights"))
     both = calls(arriving(spark, tables_dir, "ticket_requests.parquet*"),
                  arriving(spark, tables_dir, "ticket_reviews.parquet*", schema=TICKET_REVIEWS))
-    run_stream(both, process_batch(log, model, f"{root}/rejects"), f"{root}/checkpoint").awaitTermination()
+    # The model stays the same, so its terms are read and put together once, not several times for each batch.
+    terms = model.terms.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_stream(both, process_batch(log, model, f"{root}/rejects"), f"{root}/checkpoint").awaitTermination()
+    finally:
+        terms.unpersist()
     return log.tickets()
