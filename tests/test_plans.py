@@ -85,3 +85,20 @@ def test_larger_tables_get_more_partitions_for_their_terms(spark, monkeypatch):
     assert term_counts(requests, "seq").rdd.getNumPartitions() == 20
     assert term_counts(tops.valid_requests(requests), "seq", clustered=True).rdd.getNumPartitions() == 20
     assert term_counts(tops.latest_to_score(requests), "ticket_id", clustered=True).rdd.getNumPartitions() == 20
+
+
+def test_texts_of_latest_requests_are_not_gathered_by_ticket(spark, scratch, capsys):
+    from triagekit.plans.tickets import latest_requests
+    from triagekit.schemas import TICKET_REQUESTS
+
+    # Made-up requests: one busy ticket, copies of some rows, empty and missing fields.
+    rows = spark.range(400).selectExpr(
+        "if(id % 3 = 0, 'T-1', if(id % 50 = 7, null, concat('T-', id % 40))) AS ticket_id", "if(id % 31 = 5, null, if(id % 7 = 0, '', 'jam')) AS subcategory",
+        "if(id % 29 = 3, 'Urgent', 'Low') AS priority", "if(id % 11 = 2, null, concat('note ', id)) AS description",
+        "timestamp_seconds(5000 - id) AS submitted_at", "id * 7 % 400 AS seq")
+    rows.unionByName(rows.where("id % 5 = 0")).select(*TICKET_REQUESTS.fieldNames()).write.parquet(f"{scratch}/ticket_requests.parquet")
+    found = latest_requests(spark, scratch)
+    assert "max_by" not in _plan(found, capsys)
+    want = tops.latest_requests(tops.valid_requests(spark.read.parquet(f"{scratch}/ticket_requests.parquet")))
+    assert found.columns == want.columns
+    assert {r["ticket_id"]: r for r in found.collect()} == {r["ticket_id"]: r for r in want.collect()} and found.count() == want.count() > 30

@@ -69,12 +69,22 @@ def valid_only(validated: DataFrame) -> DataFrame:
 
 
 def latest_requests(valid_requests: DataFrame, carry: list[str] | tuple[str, ...] = (),
-                    with_first_seq: bool = False) -> DataFrame:
+                    with_first_seq: bool = False, stored: DataFrame | None = None) -> DataFrame:
     """Per ticket id: the greatest-seq valid request, its first ``submitted_at`` and request count.
 
     ``carry`` names extra columns (e.g. predictions) taken from the same latest request;
     ``with_first_seq`` adds the seq of the first valid request.
+
+    ``stored`` is for requests read from a table: give that table, copies included, and no other option.
+    Texts are then looked up there and shuffled once; only ids, times and seqs are gathered by ticket.
     """
+    if stored is not None:
+        latest = valid_requests.groupBy("ticket_id").agg(
+            F.max("seq").alias("seq"), F.min_by("submitted_at", "seq").alias("first_submitted_at"), F.count(F.lit(1)).alias("requests"))
+        fields = stored.where(request_reject_reason().isNull()).select("ticket_id", "seq", *REQUEST_FIELDS, "submitted_at")
+        # Copies have the same id and seq. Joining by both keeps the rows of a busy ticket spread out.
+        return (latest.join(fields, ["ticket_id", "seq"], "left").dropDuplicates(["ticket_id", "seq"])
+                .select("ticket_id", *REQUEST_FIELDS, "submitted_at", "seq", "first_submitted_at", "requests"))
     cols = REQUEST_FIELDS + ["submitted_at", "seq"] + list(carry)
     return (
         valid_requests.groupBy("ticket_id")

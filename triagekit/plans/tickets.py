@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triagekit.functions.text import clean_category as clean_category_expr
 from triagekit.functions.text import score_percent as score_percent_expr
 from triagekit.operators import classifier, tickets as ops
+from triagekit.operators.common import text_partitions
 from triagekit.plans.common import commit_tickets, run_root, table, ticket_store
 from triagekit.plans.training import predict_sql
 
@@ -31,7 +32,11 @@ def review_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticket id's most recent valid request, its first submission time and request count."""
-    return ops.latest_requests(ops.valid_requests(table(spark, tables_dir, "ticket_requests")))
+    requests = table(spark, tables_dir, "ticket_requests")
+    partitions = text_partitions(requests)
+    # Dealt out as the look-up needs them, so that no task's share of the texts grows with the table.
+    stored = requests.repartition(partitions, "ticket_id", "seq")
+    return ops.latest_requests(ops.valid_requests(requests, partitions), stored=stored)
 
 
 def scored_changes(spark: SparkSession, tables_dir: str, model: classifier.TextModel | None = None) -> DataFrame:
